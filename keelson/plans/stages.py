@@ -60,10 +60,14 @@ def discretize(df: DataFrame, spec: PipelineSpec,
     """Replace each category column by its index (``<col>_discrete``).
 
     Fits the vocabularies on ``df`` unless an ``indexer`` is given.  Null and
-    unseen values take the vocabulary size.
+    unseen values take the vocabulary size.  The index columns carry no nominal
+    metadata.
     """
     indexer = indexer or fit_vocabularies(df, spec)
-    return indexer.transform(df).drop(*spec.categories), indexer
+    indexed = indexer.transform(df).drop(*spec.categories)
+    # Plain doubles: the indexes are used as ordered numbers, not nominal values.
+    plain = {c: F.col(c).alias(c, metadata={}) for c in spec.index_cols}
+    return indexed.withColumns(plain), indexer
 
 
 def feature_pipeline(indexer: StringIndexerModel, spec: PipelineSpec) -> PipelineModel:
