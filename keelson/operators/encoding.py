@@ -4,15 +4,16 @@ A vocabulary ranks a column's non-null values by descending row count, ties by
 ascending value (Spark compares strings by code point), from 0.  It is computed
 with one aggregation over all category columns at once -- partial aggregation
 collapses hot values before the shuffle -- and only the vocabulary itself, whose
-size is checked first, reaches the driver.  Encoding then uses Spark ML's
-``StringIndexerModel`` so the fitted vocabularies can be saved inside a
-``PipelineModel`` and reused by later scoring jobs.
+size is checked first, reaches the driver.  Encoding then uses one Spark ML
+``StringIndexerModel`` per column, so the fitted vocabularies can be saved
+inside a ``PipelineModel`` and reused by later scoring jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,43 +50,45 @@ def fit_index(
     cols: Sequence[str],
     output_cols: Sequence[str],
     max_categories: int = 1_000_000,
-) -> StringIndexerModel:
-    """Fit one frequency-rank vocabulary per column as a ``StringIndexerModel``.
-
-    Null and unseen values map to one extra index equal to the vocabulary size.
-    Raises if a column has more than ``max_categories`` distinct values: such a
-    column (an id, say) does not belong in a driver-side vocabulary.
+) -> PipelineModel:
+    """Fit one frequency-rank vocabulary per column; one ``StringIndexerModel`` each.
+
+    Null and unseen values map to one extra index equal to that column's
+    vocabulary size.  Raises if a column has more than ``max_categories``
+    distinct values: such a column (an id, say) does not belong in a
+    driver-side vocabulary.  The vocabularies are computed together in one
+    aggregation; the result is a ``PipelineModel`` of per-column indexers, so
+    each column keeps its own extra index.
     """
     bounded = vocabulary(df, cols).where(F.col("idx") <= max_categories)
     rows = bounded.select("feature", "category", "idx").collect()
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
     for r in rows:
         labels[r["feature"]].append((r["idx"], r["category"]))
-    arrays = []
-    for c in cols:
+    stages = []
+    for c, out in zip(cols, output_cols):
         entries = sorted(labels[c])
         if len(entries) > max_categories:
             raise ValueError(f"column {c!r} has more than {max_categories} categories")
-        arrays.append([v for _, v in entries])
-    return StringIndexerModel.from_arrays_of_labels(
-        arrays, inputCols=list(cols), outputCols=list(output_cols), handleInvalid="keep"
-    )
+        stages.append(StringIndexerModel.from_labels(
+            [v for _, v in entries], inputCol=c, outputCol=out, handleInvalid="keep"))
+    return PipelineModel(stages=stages)
 
 
-def vocabulary_of(model: StringIndexerModel) -> DataFrame:
+def vocabulary_of(model: PipelineModel) -> DataFrame:
     """The vocabularies held by a fitted indexer: ``feature, category, idx``."""
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
     rows = [
-        (c, label, i)
-        for c, labels in zip(model.getInputCols(), model.labelsArray)
-        for i, label in enumerate(labels)
+        (stage.getInputCol(), label, i)
+        for stage in model.stages
+        for i, label in enumerate(stage.labels)
     ]
     return spark.createDataFrame(rows, "feature string, category string, idx int")
 
 
-def apply_index(df: DataFrame, model: StringIndexerModel) -> DataFrame:
+def apply_index(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Add each ``<output col>`` as the category's index (a double)."""
     return model.transform(df)
 

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.plans import stages
@@ -57,7 +56,7 @@ class Manifests:
         return stages.clean(self.merged, self.spec)
 
     @cached_property
-    def indexer(self) -> StringIndexerModel:
+    def indexer(self) -> PipelineModel:
         return stages.fit_vocabularies(self.clean, self.spec)
 
     @property

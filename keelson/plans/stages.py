@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +49,13 @@ def clean(df: DataFrame, spec: PipelineSpec) -> DataFrame:
     return derive(df, spec.derived(df), drop=spec.consumed)
 
 
-def fit_vocabularies(df: DataFrame, spec: PipelineSpec) -> StringIndexerModel:
+def fit_vocabularies(df: DataFrame, spec: PipelineSpec) -> PipelineModel:
     """Frequency-rank vocabularies of the category columns of a clean table."""
     return fit_index(df, spec.categories, spec.index_cols, spec.max_categories)
 
 
 def discretize(df: DataFrame, spec: PipelineSpec,
-               indexer: StringIndexerModel | None = None) -> tuple[DataFrame, StringIndexerModel]:
+               indexer: PipelineModel | None = None) -> tuple[DataFrame, PipelineModel]:
     """Replace each category column by its index (``<col>_discrete``).
 
     Fits the vocabularies on ``df`` unless an ``indexer`` is given.  Null and
@@ -70,7 +69,7 @@ def discretize(df: DataFrame, spec: PipelineSpec,
     return indexed.withColumns(plain), indexer
 
 
-def feature_pipeline(indexer: StringIndexerModel, spec: PipelineSpec) -> PipelineModel:
+def feature_pipeline(indexer: PipelineModel, spec: PipelineSpec) -> PipelineModel:
     """Clean rows -> ``features`` vector: indexing, numeric fill and assembly."""
     return PipelineModel(stages=[
         indexer, numeric_fill(spec.features, spec.fill), vector_assembler(spec.features),
@@ -110,7 +109,7 @@ class TrainResult:
     report: DataFrame
 
 
-def train(clean_df: DataFrame, indexer: StringIndexerModel, spec: PipelineSpec,
+def train(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
           model_path: str | None = None, report_path: str | None = None) -> TrainResult:
     """Tune a tree over ``spec.grid`` by keyed-fold cross-validated AUC and refit the winner.
 
@@ -145,7 +144,7 @@ def train(clean_df: DataFrame, indexer: StringIndexerModel, spec: PipelineSpec,
     return TrainResult(model, search, report)
 
 
-def fit_fixed(clean_df: DataFrame, indexer: StringIndexerModel, spec: PipelineSpec,
+def fit_fixed(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
               impurity: str, max_bins: int, max_depth: int) -> tuple[PipelineModel, DataFrame]:
     """Fit one tree with fixed settings on all labelled rows; return the pipeline and its points."""
     features = feature_pipeline(indexer, spec)
