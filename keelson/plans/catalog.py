@@ -395,3 +395,13 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seen = category_counts(records, m.spec.categories).select("feature", F.col("category").alias("value"), "n")
     return seen.join(vocab, ["feature", "value"], "left_anti")
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the tuned tree's total impurity decrease credited to each feature, largest first."""
+    m = Manifests(spark, data_dir)
+    tree = stages.tree_of(tuned_model(m).load())
+    weights = tree.featureImportances.toArray()
+    rows = [(name, float(w)) for name, w in zip(m.spec.features, weights)]
+    # One row per feature of the model: a fixed, small table.
+    return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")
