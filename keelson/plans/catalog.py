@@ -19,7 +19,7 @@ from keelson.operators import profiling
 from keelson.operators import tree_nodes
 from keelson.operators.encoding import feature_array, vocabulary
 from keelson.operators.evaluation import auc, error_rate
-from keelson.operators.trees import cv_results, fit_tree, leaf_counts, tree_shape
+from keelson.operators.trees import fit_tree, leaf_counts, tree_shape
 from keelson.plans import stages
 from keelson.plans.manifests import BOARDING, CSV_LINES, Manifests, TunedModel, train_and_save, tuned_model
 from keelson.plans.spec import TITLE_GROUPS
@@ -193,21 +193,10 @@ def train_tuned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_save(Manifests(spark, data_dir)).report(spark)
 
 
-def _search(m: Manifests):
-    spec = m.spec_with_grid()
-    features = stages.feature_pipeline(m.indexer, spec)
-    points = stages.training_points(m.clean, features, spec).cache()
-    from keelson.operators.trees import grid_search
-
-    try:
-        return grid_search(points, spec.grid, "fold", spec.folds, spec.seed, spec.parallelism)
-    finally:
-        points.unpersist()
-
-
 def cv_grid_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and spread of the four-fold AUC of every grid point, with its rank."""
-    return cv_results(spark, _search(Manifests(spark, data_dir)))
+    """Mean and spread of the four-fold AUC of every grid point, with its rank (1 = chosen)."""
+    m = Manifests(spark, data_dir)
+    return spark.read.parquet(tuned_model(m).grid_path)
 
 
 def best_grid_point(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,10 @@ class TunedModel:
     def report_path(self) -> str:
         return f"{self.folder}/report"
 
+    @property
+    def grid_path(self) -> str:
+        return f"{self.folder}/grid"
+
     @property
     def tree_data_path(self) -> str:
         tree = self.load().stages[stages.TREE_STAGE]
@@ -106,9 +110,10 @@ def _model_key(data_dir: str) -> str:
 
 
 def train_and_save(m: Manifests) -> TunedModel:
-    """Tune, refit and save the pipeline and its report; replaces any earlier model."""
+    """Tune, refit and save the pipeline, its report and grid results; replaces any earlier model."""
     target = TunedModel(keyed_dir(m.spark, "tuned", _model_key(m.data_dir)))
-    stages.train(m.clean, m.indexer, m.spec_with_grid(), target.model_path, target.report_path)
+    stages.train(m.clean, m.indexer, m.spec_with_grid(), target.model_path, target.report_path,
+                 target.grid_path)
     m.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{target.folder}/_complete")
     return target
 

@@ -24,7 +24,7 @@ from keelson.functions import keyed_fold, keyed_split_label
 from keelson.operators.encoding import fit_index, numeric_fill, vector_assembler
 from keelson.operators.evaluation import error_rate
 from keelson.operators.frames import add_null_column, derive, to_submission, union_by_name
-from keelson.operators.trees import GridSearch, fit_tree, grid_search
+from keelson.operators.trees import GridSearch, cv_results, fit_tree, grid_search
 from keelson.plans.spec import PipelineSpec
 from keelson.sources.csv_files import write_csv
 from keelson.sources.models import load_model, save_model
@@ -110,13 +110,15 @@ class TrainResult:
 
 
 def train(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
-          model_path: str | None = None, report_path: str | None = None) -> TrainResult:
+          model_path: str | None = None, report_path: str | None = None,
+          grid_path: str | None = None) -> TrainResult:
     """Tune a tree over ``spec.grid`` by keyed-fold cross-validated AUC and refit the winner.
 
     The report has one row: the winning settings, ``mean_auc``, ``n_train`` and
     ``resubstitution_error`` (the refitted tree's error on its own training rows).
     With ``model_path`` the whole pipeline is saved, replacing any earlier model;
-    with ``report_path`` the report is written there as Parquet.
+    with ``report_path`` the report is written there as Parquet, and with
+    ``grid_path`` the cross-validated AUC of every grid point.
     """
     spark = clean_df.sparkSession
     features = feature_pipeline(indexer, spec)
@@ -141,6 +143,8 @@ def train(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
     if report_path:
         report.write.mode("overwrite").parquet(report_path)
         report = spark.read.parquet(report_path)
+    if grid_path:
+        cv_results(spark, search).write.mode("overwrite").parquet(grid_path)
     return TrainResult(model, search, report)
 
 
@@ -173,12 +177,13 @@ def run(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, spec: Pipe
         out_dir: str) -> DataFrame:
     """Raw labelled and unlabelled tables -> submission, in one application.
 
-    Writes ``model`` (the tuned pipeline with its vocabularies), ``report`` and
-    ``submission`` under ``out_dir``; a rerun replaces them whole.
+    Writes ``model`` (the tuned pipeline with its vocabularies), ``report``,
+    ``grid`` (every grid point's AUC) and ``submission`` under ``out_dir``; a
+    rerun replaces them whole.
     """
     merged = merge(train_df, test_df, spec)
     cleaned = clean(merged, spec)
     indexer = fit_vocabularies(cleaned, spec)
-    result = train(cleaned, indexer, spec, f"{out_dir}/model", f"{out_dir}/report")
+    train(cleaned, indexer, spec, f"{out_dir}/model", f"{out_dir}/report", f"{out_dir}/grid")
     model = load_model(f"{out_dir}/model")
     return write_submission(score_unlabelled(cleaned, model, spec), f"{out_dir}/submission")
