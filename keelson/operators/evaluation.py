@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import keyed_unit
+from keelson.workspace import checkpoint_root
 
 
 def split(
@@ -69,11 +70,16 @@ def running_total_before(
 
     ``order_col`` must be unique within a group (aggregate first).  The rows are
     range-partitioned on (group, order); each partition sums locally and adds
-    the totals of the partitions before it.
+    the totals of the partitions before it.  The range-partitioned rows are
+    checkpointed (to ``spark.checkpoint.dir``), so the input is computed once
+    for both uses and the partition numbers stay fixed if a task is retried.
+    This runs a job when called.
     """
     group_cols = list(group_cols)
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*group_cols, order_col)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
     local_w = (Window.partitionBy("_part", *group_cols).orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(local_w), F.lit(0)))
