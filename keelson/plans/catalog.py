@@ -24,9 +24,11 @@ from keelson.plans import stages
 from keelson.plans.manifests import BOARDING, CSV_LINES, Manifests, TunedModel, train_and_save, tuned_model
 from keelson.plans.spec import TITLE_GROUPS
 from keelson.sources import csv_lines
+from keelson.sources.csv_files import read_csv, write_csv
 from keelson.streaming import boarding
 from keelson.workspace import fresh_dir
 
+CSV_NULL = "\\N"
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
 
@@ -61,6 +63,18 @@ def discretize_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
+def manifest_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged manifest exported as CSV files with a header, then read back with its schema.
+
+    Nulls are written as ``\\N`` so that empty strings survive the trip.
+    """
+    m = Manifests(spark, data_dir)
+    merged = m.merged
+    path = fresh_dir(spark, "manifest_csv_export")
+    write_csv(merged, path, null_value=CSV_NULL)
+    return read_csv(spark, path, merged.schema, multi_line=True, null_value=CSV_NULL)
+
+
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-rank vocabulary of each category column over all merged rows."""
     m = Manifests(spark, data_dir)

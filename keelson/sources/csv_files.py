@@ -6,24 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             multi_line: bool = False, null_value: str | None = None) -> DataFrame:
     """Read CSV with a header; quoted fields may hold commas and doubled quotes.
 
     Give ``schema`` in production: inference costs an extra pass over the data.
-    Empty fields come back as null.
+    Empty fields come back as null, quoted empty fields as empty strings.
+    ``multi_line`` allows line breaks inside quoted fields (each file is then
+    read by one task).  ``null_value`` names the text that stands for null;
+    without it an empty field, quoted or not, is read as null.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("escape", '"')
+              .option("multiLine", multi_line))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error",
+              null_value: str | None = None) -> None:
     """Write CSV with a header, in parallel unless ``single_file`` is asked for.
 
     ``single_file`` adds one shuffle into one task: use it only for small outputs.
     ``mode`` follows ``DataFrameWriter.mode`` ("error" refuses an existing path).
+    Spaces are kept.  ``null_value`` writes nulls as that text, so that empty
+    strings and nulls stay apart when the file is read back.
     """
     out = df.repartition(1) if single_file else df
-    (out.write.mode(mode).option("header", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path))
+    writer = (out.write.mode(mode).option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path)

@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, duck
 
 CASES = {
     "merge_manifests": (catalog.merge_manifests, X.MERGE_MANIFESTS),
+    "manifest_csv_round_trip": (catalog.manifest_csv_round_trip, X.MERGE_MANIFESTS),
     "clean_manifest": (catalog.clean_manifest, X.CLEAN_MANIFEST),
     "discretize_manifest": (catalog.discretize_manifest, X.DISCRETIZE_MANIFEST),
     "category_vocabulary": (catalog.category_vocabulary, X.CATEGORY_VOCABULARY),
