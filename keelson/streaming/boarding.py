@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 
 from keelson.plans import stages
 from keelson.plans.spec import PipelineSpec
-from keelson.streaming.first_records import (
-    FirstRecordSink,
-    earliest_per_key,
-    read_table,
-    run_to_completion,
-)
+from keelson.streaming.first_records import earliest_per_key, read_table, run_to_completion
 
 DELIVERY_ORDER = ("received_at", "delivery_id")
 
@@ -39,7 +34,7 @@ def kept_records(feed: DataFrame, spec: PipelineSpec) -> DataFrame:
 
 def ingest(stream: DataFrame, table: str, checkpoint: str, spec: PipelineSpec) -> None:
     """Append each new passenger's earliest delivery to ``table``; resumable."""
-    run_to_completion(stream, FirstRecordSink(table, spec.id_col, DELIVERY_ORDER), checkpoint)
+    run_to_completion(stream, spec.id_col, DELIVERY_ORDER, table, checkpoint)
 
 
 def scorer(model: PipelineModel, spec: PipelineSpec):
@@ -53,8 +48,7 @@ def scorer(model: PipelineModel, spec: PipelineSpec):
 def score_stream(stream: DataFrame, model: PipelineModel, table: str, checkpoint: str,
                  spec: PipelineSpec) -> None:
     """Score each new passenger's earliest delivery once and append it to ``table``; resumable."""
-    sink = FirstRecordSink(table, spec.id_col, DELIVERY_ORDER, scorer(model, spec))
-    run_to_completion(stream, sink, checkpoint)
+    run_to_completion(stream, spec.id_col, DELIVERY_ORDER, table, checkpoint, scorer(model, spec))
 
 
 def read_ingested(spark: SparkSession, table: str, like: DataFrame | None = None) -> DataFrame:
