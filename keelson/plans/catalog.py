@@ -109,16 +109,19 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- profiles ---------------------------------------------------------------
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged rows, labelled rows, survivors and rows still to score."""
     m = Manifests(spark, data_dir)
     return profiling.label_balance(m.merged, m.spec.label)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every merged column (empty strings are values, not nulls)."""
     m = Manifests(spark, data_dir)
     return profiling.null_profile(m.merged)
 
 
 def duplicate_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger numbers on more than one merged row, with how many of those rows differ."""
     m = Manifests(spark, data_dir)
     return profiling.duplicate_keys(m.merged, m.spec.id_col, m.spec.label)
 
@@ -138,6 +141,7 @@ def ticket_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors and survival rate per value of each categorical feature, over labelled rows."""
     m = Manifests(spark, data_dir)
     cols = ("Pclass", "Sex", "Embarked", "Title", "TicketCode", "Deck", "FamilySize", "NumCabins")
     labelled = m.clean.where(F.col(m.spec.label).isNotNull())
@@ -145,26 +149,31 @@ def survival_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, labelled rows and survivors per ticket: shared bookings and their skew."""
     m = Manifests(spark, data_dir)
     return profiling.group_sizes(m.merged, "Ticket", m.spec.label, out_key="ticket")
 
 
 def category_frequency_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category value, labelled and unlabelled row counts: values the model never trained on."""
     m = Manifests(spark, data_dir)
     return profiling.frequency_by_split(m.clean, m.spec.categories, m.spec.label)
 
 
 def top_ticket_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent ticket codes of the merged manifest."""
     m = Manifests(spark, data_dir)
     return profiling.top_values(m.clean, "TicketCode", 10, out="ticket_code")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of Age and Fare, as a split-candidate preview (rank error under 1%)."""
     m = Manifests(spark, data_dir)
     return profiling.approx_quantiles(m.merged, ("Age", "Fare"), DECILES)
 
 
 def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct tickets (HyperLogLog++, about 1% error)."""
     m = Manifests(spark, data_dir)
     return profiling.approx_distinct(m.merged, "Ticket", 0.01)
 
@@ -194,6 +203,7 @@ def gender_baseline_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gender_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the sex-only rule on labelled rows: the bar a tree has to beat."""
     m = Manifests(spark, data_dir)
     rows = m.labelled.select(m.spec.label, equals_flag("Sex", "female").alias("__rule"))
     return error_rate(rows, m.spec.label, "__rule").select(
@@ -266,12 +276,14 @@ def training_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows the tuned tree gets wrong."""
     pred = _predictions(Manifests(spark, data_dir))
     return (pred.where(F.col("label").isNotNull() & (F.col("label") != F.col("prediction")))
             .select(pred.columns[0], F.col("label").cast("int").alias("label"), "prediction"))
 
 
 def training_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows by true and predicted class under the tuned tree, all four cells present."""
     pred = _predictions(Manifests(spark, data_dir)).where(F.col("label").isNotNull())
     return profiling.confusion_matrix(pred, "label", "prediction")
 
@@ -346,10 +358,12 @@ def ingest_manifest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV data line that is not valid, with the first reason it fails."""
     return csv_lines.rejected_rows(_classified(Manifests(spark, data_dir)))
 
 
 def csv_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV export file: header, label column, line ending and valid/rejected line counts."""
     return csv_lines.batch_report(_classified(Manifests(spark, data_dir)))
 
 
