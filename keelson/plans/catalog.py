@@ -315,6 +315,7 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of unlabelled rows the tuned tree predicts to survive, per class and sex."""
     m = Manifests(spark, data_dir)
     model = tuned_model(m).load()
     scored = model.transform(m.clean.where(F.col(m.spec.label).isNull()))
