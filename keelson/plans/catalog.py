@@ -58,7 +58,7 @@ def discretize_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m = Manifests(spark, data_dir)
     out = fresh_dir(spark, "discrete")
-    m.indexer.write().overwrite().save(f"{out}/vocabularies")
+    m.indexer.write().save(f"{out}/vocabularies")
     m.discrete.write.mode("error").parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
 

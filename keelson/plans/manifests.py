@@ -112,8 +112,9 @@ def _model_key(data_dir: str) -> str:
 def train_and_save(m: Manifests) -> TunedModel:
     """Tune, refit and save the pipeline, its report and grid results; replaces any earlier model."""
     target = TunedModel(keyed_dir(m.spark, "tuned", _model_key(m.data_dir)))
+    # The folder belongs to this application; a second tuning replaces the first.
     stages.train(m.clean, m.indexer, m.spec_with_grid(), target.model_path, target.report_path,
-                 target.grid_path)
+                 target.grid_path, overwrite=True)
     m.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{target.folder}/_complete")
     return target
 

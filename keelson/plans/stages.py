@@ -111,14 +111,15 @@ class TrainResult:
 
 def train(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
           model_path: str | None = None, report_path: str | None = None,
-          grid_path: str | None = None) -> TrainResult:
+          grid_path: str | None = None, overwrite: bool = False) -> TrainResult:
     """Tune a tree over ``spec.grid`` by keyed-fold cross-validated AUC and refit the winner.
 
     The report has one row: the winning settings, ``mean_auc``, ``n_train`` and
     ``resubstitution_error`` (the refitted tree's error on its own training rows).
     With ``model_path`` the whole pipeline is saved, replacing any earlier model;
     with ``report_path`` the report is written there as Parquet, and with
-    ``grid_path`` the cross-validated AUC of every grid point.
+    ``grid_path`` the cross-validated AUC of every grid point.  Existing output
+    paths are replaced only with ``overwrite``.
     """
     spark = clean_df.sparkSession
     features = feature_pipeline(indexer, spec)
@@ -138,13 +139,14 @@ def train(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
         )
     finally:
         points.unpersist()
+    mode = "overwrite" if overwrite else "error"
     if model_path:
-        save_model(model, model_path)
+        save_model(model, model_path, overwrite)
     if report_path:
-        report.write.mode("overwrite").parquet(report_path)
+        report.write.mode(mode).parquet(report_path)
         report = spark.read.parquet(report_path)
     if grid_path:
-        cv_results(spark, search).write.mode("overwrite").parquet(grid_path)
+        cv_results(spark, search).write.mode(mode).parquet(grid_path)
     return TrainResult(model, search, report)
 
 
@@ -166,24 +168,28 @@ def score_unlabelled(clean_df: DataFrame, model: PipelineModel, spec: PipelineSp
     return score(clean_df.where(F.col(spec.label).isNull()), model, spec)
 
 
-def write_submission(df: DataFrame, path: str) -> DataFrame:
-    """Write a submission as CSV with a header, replacing earlier output; read it back."""
-    write_csv(df, path, mode="overwrite")
+def write_submission(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write a submission as CSV with a header and read it back.
+
+    An existing ``path`` is replaced only with ``overwrite``.
+    """
+    write_csv(df, path, mode="overwrite" if overwrite else "error")
     spark = df.sparkSession
     return (spark.read.option("header", True).schema(df.schema).csv(path))
 
 
 def run(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, spec: PipelineSpec,
-        out_dir: str) -> DataFrame:
+        out_dir: str, overwrite: bool = False) -> DataFrame:
     """Raw labelled and unlabelled tables -> submission, in one application.
 
     Writes ``model`` (the tuned pipeline with its vocabularies), ``report``,
-    ``grid`` (every grid point's AUC) and ``submission`` under ``out_dir``; a
-    rerun replaces them whole.
+    ``grid`` (every grid point's AUC) and ``submission`` under ``out_dir``.  With
+    ``overwrite`` a rerun into the same folder replaces them whole; without it an
+    existing output is an error.
     """
     merged = merge(train_df, test_df, spec)
     cleaned = clean(merged, spec)
     indexer = fit_vocabularies(cleaned, spec)
-    train(cleaned, indexer, spec, f"{out_dir}/model", f"{out_dir}/report", f"{out_dir}/grid")
+    train(cleaned, indexer, spec, f"{out_dir}/model", f"{out_dir}/report", f"{out_dir}/grid", overwrite)
     model = load_model(f"{out_dir}/model")
-    return write_submission(score_unlabelled(cleaned, model, spec), f"{out_dir}/submission")
+    return write_submission(score_unlabelled(cleaned, model, spec), f"{out_dir}/submission", overwrite)
