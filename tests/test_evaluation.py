@@ -60,3 +60,10 @@ def test_keyed_split_is_disjoint_complete_and_repeatable(spark):
     assert 0.67 < na / 20000 < 0.73
     a2, _ = split(df.repartition(7), (0.7, 0.3), key="k")
     assert a2.exceptAll(a).count() == 0 and a.exceptAll(a2).count() == 0
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    df = spark.range(0, 5000)
+    a, b = split(df, (0.7, 0.3), seed=1)
+    assert a.count() + b.count() == 5000
+    assert a.join(b, "id").count() == 0

@@ -84,3 +84,14 @@ def test_feature_matrix_equals_assembled_vectors(spark, sf0001):
     assert arrays.select("features").exceptAll(vectors).count() == 0
     assert vectors.exceptAll(arrays.select("features")).count() == 0
     assert arrays.where(F.size("features") != 10).count() == 0
+
+
+def test_training_and_scoring_points(spark):
+    from keelson.operators.encoding import scoring_points, training_points
+
+    df = spark.createDataFrame([(7, 1, None, 2.0), (8, None, 3.0, None)], "id bigint, y int, a double, b double")
+    train = training_points(df, "y", ["a", "b"], keep=["id"])
+    assert train.dtypes[:2] == [("id", "bigint"), ("label", "double")]
+    assert [(r.id, r.label, list(r.features)) for r in train.collect()] == [(7, 1.0, [0.0, 2.0])]
+    score = scoring_points(df, "id", ["a", "b"])
+    assert score.dtypes[0] == ("id", "bigint") and score.count() == 2
