@@ -95,8 +95,8 @@ class TunedModel:
 
     @property
     def tree_data_path(self) -> str:
-        tree = self.load().stages[stages.TREE_STAGE]
-        return f"{self.model_path}/stages/{stages.TREE_STAGE}_{tree.uid}/data"
+        """Node table of the saved tree (a path pattern: stage folders end in the stage's uid)."""
+        return f"{self.model_path}/stages/{stages.TREE_STAGE}_*/data"
 
     def load(self) -> PipelineModel:
         return load_model(self.model_path)
