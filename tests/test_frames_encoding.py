@@ -95,3 +95,17 @@ def test_training_and_scoring_points(spark):
     assert [(r.id, r.label, list(r.features)) for r in train.collect()] == [(7, 1.0, [0.0, 2.0])]
     score = scoring_points(df, "id", ["a", "b"])
     assert score.dtypes[0] == ("id", "bigint") and score.count() == 2
+
+
+def test_vocabulary_indexes_have_no_gaps(spark, odd):
+    from keelson.plans import catalog
+
+    by_feature = {}
+    for r in catalog.category_vocabulary(spark, odd).collect():
+        by_feature.setdefault(r.feature, []).append((r.idx, r.n, r.category))
+    assert set(by_feature) == set(PASSENGERS.categories)
+    for rows in by_feature.values():
+        rows.sort()
+        assert [r[0] for r in rows] == list(range(len(rows)))
+        for (_, n_a, cat_a), (_, n_b, cat_b) in zip(rows, rows[1:]):
+            assert n_a > n_b or (n_a == n_b and cat_a < cat_b)

@@ -113,6 +113,10 @@ def py_token_count(c):
     return 0 if t == "" else len(t.split(" "))
 
 
+def py_leading_char(c):
+    return c[0] if c else None
+
+
 def py_ticket_class(t):
     if t is None:
         return None
@@ -131,6 +135,7 @@ _TEXT = st.one_of(st.none(), st.text(alphabet="abcCAPSOTNmrM., /-'\"0123456789é
 def test_text_rules_match_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = df.select(_title(F.col("v")), letter_code("v"), token_count("v"),
-                    keyword_class("v", TICKET_CLASS_RULES, "NA")).collect()
+                    keyword_class("v", TICKET_CLASS_RULES, "NA"), leading_char("v")).collect()
     for v, row in zip(values, got):
-        assert tuple(row) == (py_title(v), py_letter_code(v), py_token_count(v), py_ticket_class(v)), v
+        want = (py_title(v), py_letter_code(v), py_token_count(v), py_ticket_class(v), py_leading_char(v))
+        assert tuple(row) == want, v
