@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.encoding import stack_columns
+from keelson.operators.frames import semi_join_checked
+from keelson.workspace import checkpoint_root
 
 
 def _sql_str(s: str) -> str:
@@ -41,20 +43,26 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         .select("column_name", "n_rows", "n_null")
 
 
-def duplicate_keys(df: DataFrame, key: str, label: str) -> DataFrame:
+def duplicate_keys(df: DataFrame, key: str, label: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Keys found on two or more rows: ``n_rows``, ``n_labelled``, ``n_distinct``.
 
     ``n_distinct`` counts distinct rows over all columns, nulls equal to each
-    other.  Two aggregations -- by whole row, then by key -- so a key with very
-    many rows is pre-aggregated rather than sent to one task.
+    other.  Keys on several rows are found first with a key-only count (partial
+    aggregation keeps that shuffle small) and checkpointed; only their rows are
+    then compared whole -- the repeated keys are broadcast to the scan when
+    there are at most ``max_broadcast_rows`` of them.  Whole rows are grouped
+    before keys, so a key with very many rows is pre-aggregated rather than sent
+    to one task.
     """
-    cols = df.columns
-    by_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__c"))
+    checkpoint_root(df.sparkSession)
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") >= 2).select(key).checkpoint(eager=True))
+    rows = semi_join_checked(df, repeated, key, max_broadcast_rows)
+    by_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
     return (by_row.groupBy(key)
             .agg(F.sum("__c").alias("n_rows"),
                  F.sum(F.when(F.col(label).isNotNull(), F.col("__c")).otherwise(F.lit(0))).alias("n_labelled"),
                  F.count(F.lit(1)).alias("n_distinct"))
-            .where(F.col("n_rows") >= 2)
             .select(key, F.col("n_rows").cast("bigint"), F.col("n_labelled").cast("bigint"),
                     F.col("n_distinct").cast("bigint")))
 

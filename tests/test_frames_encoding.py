@@ -109,3 +109,24 @@ def test_vocabulary_indexes_have_no_gaps(spark, odd):
         assert [r[0] for r in rows] == list(range(len(rows)))
         for (_, n_a, cat_a), (_, n_b, cat_b) in zip(rows, rows[1:]):
             assert n_a > n_b or (n_a == n_b and cat_a < cat_b)
+
+
+def test_semi_join_checked_both_paths(spark):
+    from keelson.operators.frames import semi_join_checked
+
+    df = spark.createDataFrame([(i % 7, i) for i in range(100)], "k int, v int")
+    keys = spark.createDataFrame([(1,), (3,)], "k int")
+    for limit in (0, 10):
+        kept = semi_join_checked(df, keys, "k", max_broadcast_rows=limit)
+        assert sorted({r.k for r in kept.collect()}) == [1, 3]
+        dropped = semi_join_checked(df, keys, "k", max_broadcast_rows=limit, anti=True)
+        assert kept.count() + dropped.count() == 100
+
+
+def test_duplicate_keys_with_a_hot_key(spark):
+    from keelson.operators.profiling import duplicate_keys
+
+    rows = [(1, None, "a")] * 300 + [(1, 1, "a"), (1, None, None), (2, 0, "b"), (3, None, "c"), (3, None, "c")]
+    df = spark.createDataFrame(rows, "k int, y int, s string").repartition(6)
+    got = {r.k: (r.n_rows, r.n_labelled, r.n_distinct) for r in duplicate_keys(df, "k", "y", 1).collect()}
+    assert got == {1: (302, 1, 3), 3: (2, 0, 1)}
