@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -77,8 +77,6 @@ def fit_index(
 
 def vocabulary_of(model: PipelineModel) -> DataFrame:
     """The vocabularies held by a fitted indexer: ``feature, category, idx``."""
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.getActiveSession()
     rows = [
         (stage.getInputCol(), label, i)

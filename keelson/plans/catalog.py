@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keelson.functions import equals_flag, extract_title, keyed_fold, keyed_split_label, recode
 from keelson.operators import profiling
 from keelson.operators import tree_nodes
-from keelson.operators.encoding import feature_array, vocabulary
+from keelson.operators.encoding import category_counts, feature_array, vocabulary
 from keelson.operators.evaluation import auc, error_rate
 from keelson.operators.trees import fit_tree, leaf_counts, tree_shape
 from keelson.plans import stages
@@ -409,8 +409,6 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Manifests(spark, data_dir)
     records = stages.clean(boarding.kept_records(m.table(BOARDING), m.spec), m.spec)
     vocab = vocabulary(m.clean, m.spec.categories).select("feature", F.col("category").alias("value"))
-    from keelson.operators.encoding import category_counts
-
     seen = category_counts(records, m.spec.categories).select("feature", F.col("category").alias("value"), "n")
     return seen.join(vocab, ["feature", "value"], "left_anti")
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import hashlib
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.plans import stages
-from keelson.plans.spec import PASSENGERS, PipelineSpec
+from keelson.plans.spec import PASSENGERS, GridPoint, PipelineSpec
 from keelson.sources.models import load_model
 from keelson.sources.tables import read_table
 from keelson.workspace import keyed_dir, path_exists
@@ -64,16 +64,15 @@ class Manifests:
         return stages.discretize(self.clean, self.spec, self.indexer)[0]
 
     def grid(self):
-        """The tuning grid from the ``tree_grid`` table, in ``grid_id`` order."""
-        from keelson.plans.spec import GridPoint
+        """The tuning grid from the ``tree_grid`` table, in ``grid_id`` order.
 
+        The grid is a fixed table of a few dozen settings, so it is read on the driver.
+        """
         rows = self.table(GRID).orderBy("grid_id").collect()
         return tuple(GridPoint(int(r["grid_id"]), r["impurity"], int(r["max_bins"]), int(r["max_depth"]))
                      for r in rows)
 
     def spec_with_grid(self) -> PipelineSpec:
-        from dataclasses import replace
-
         return replace(self.spec, grid=self.grid())
 
 
