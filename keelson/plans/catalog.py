@@ -21,12 +21,14 @@ from keelson.operators.encoding import category_counts, feature_array, vocabular
 from keelson.operators.evaluation import auc, error_rate
 from keelson.operators.trees import fit_tree, leaf_counts, tree_shape
 from keelson.plans import stages
-from keelson.plans.manifests import BOARDING, CSV_LINES, Manifests, TunedModel, train_and_save, tuned_model
+from keelson.plans.manifests import (
+    BOARDING, CSV_LINES, Manifests, TunedModel, data_key, train_and_save, tuned_model,
+)
 from keelson.plans.spec import TITLE_GROUPS
 from keelson.sources import csv_lines
 from keelson.sources.csv_files import read_csv, write_csv
 from keelson.streaming import boarding
-from keelson.workspace import fresh_dir
+from keelson.workspace import fresh_dir, keyed_dir
 
 CSV_NULL = "\\N"
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
@@ -333,10 +335,14 @@ def baseline_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge, clean, discretize, tune, save and score in one application."""
+    """Merge, clean, discretize, tune, save and score in one application.
+
+    Model, tuning report, grid results and submission go to one folder per
+    application and data folder; a rerun in the same application replaces them.
+    """
     m = Manifests(spark, data_dir)
-    out = fresh_dir(spark, "end_to_end")
-    return stages.run(spark, m.labelled, m.unlabelled, m.spec_with_grid(), out)
+    out = keyed_dir(spark, "end_to_end", data_key(data_dir))
+    return stages.run(spark, m.labelled, m.unlabelled, m.spec_with_grid(), out, overwrite=True)
 
 
 # --- raw CSV exports --------------------------------------------------------
@@ -369,13 +375,20 @@ def csv_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the saved tree for every valid CSV line, written as a table."""
+    """Predictions of the saved tree for every valid CSV line; rejected lines are quarantined."""
     m = Manifests(spark, data_dir)
-    rows = csv_lines.valid_rows(_classified(m))
     model = tuned_model(m).load()
-    scored = model.transform(stages.clean(rows, m.spec)).select(
-        "batch_id", "line_no", m.spec.id_col, F.col("prediction").cast("int").alias(m.spec.label))
-    return _written(scored, "csv_scores")
+    out = fresh_dir(spark, "csv_scores")
+    classified = _classified(m).persist()
+    try:
+        csv_lines.rejected_rows(classified).write.mode("error").parquet(f"{out}/quarantine")
+        rows = csv_lines.valid_rows(classified)
+        scored = model.transform(stages.clean(rows, m.spec)).select(
+            "batch_id", "line_no", m.spec.id_col, F.col("prediction").cast("int").alias(m.spec.label))
+        scored.write.mode("error").parquet(f"{out}/predictions")
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(f"{out}/predictions")
 
 
 # --- boarding feed ----------------------------------------------------------

@@ -104,13 +104,14 @@ class TunedModel:
         return spark.read.parquet(self.report_path)
 
 
-def _model_key(data_dir: str) -> str:
+def data_key(data_dir: str) -> str:
+    """Short stable name for a data folder, used to name its outputs."""
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
 
 
 def train_and_save(m: Manifests) -> TunedModel:
     """Tune, refit and save the pipeline, its report and grid results; replaces any earlier model."""
-    target = TunedModel(keyed_dir(m.spark, "tuned", _model_key(m.data_dir)))
+    target = TunedModel(keyed_dir(m.spark, "tuned", data_key(m.data_dir)))
     # The folder belongs to this application; a second tuning replaces the first.
     stages.train(m.clean, m.indexer, m.spec_with_grid(), target.model_path, target.report_path,
                  target.grid_path, overwrite=True)
@@ -120,7 +121,7 @@ def train_and_save(m: Manifests) -> TunedModel:
 
 def tuned_model(m: Manifests) -> TunedModel:
     """The tuned model for ``m``'s data folder, training it if this application has none yet."""
-    target = TunedModel(keyed_dir(m.spark, "tuned", _model_key(m.data_dir)))
+    target = TunedModel(keyed_dir(m.spark, "tuned", data_key(m.data_dir)))
     if path_exists(m.spark, f"{target.folder}/_complete/_SUCCESS"):
         return target
     return train_and_save(m)

@@ -68,8 +68,22 @@ def test_scoring_queries(spark, data):
     assert scored_csv.count() == catalog.ingest_manifest_csv(spark, data_dir).count()
 
 
-def test_end_to_end_equals_saved_model_scoring(spark, data):
+def test_end_to_end_equals_saved_model_scoring_and_reruns_in_place(spark, data):
     data_dir, _ = data
     e2e = catalog.end_to_end_submission(spark, data_dir)
     sub = catalog.score_unlabelled(spark, data_dir)
     assert e2e.exceptAll(sub).count() == 0 and sub.exceptAll(e2e).count() == 0
+    files = set(e2e.inputFiles())
+    again = catalog.end_to_end_submission(spark, data_dir)
+    assert again.exceptAll(sub).count() == 0 and sub.exceptAll(again).count() == 0
+    assert {f.rsplit("/", 2)[0] for f in again.inputFiles()} == {f.rsplit("/", 2)[0] for f in files}
+
+
+def test_submissions_are_headed_csv(spark, data):
+    data_dir, _ = data
+    for job in (catalog.gender_baseline_submission, catalog.score_unlabelled):
+        files = [f for f in job(spark, data_dir).inputFiles() if f.endswith(".csv")]
+        assert files
+        with open(files[0].removeprefix("file://")) as fh:
+            assert fh.readline().rstrip("\r\n") == "PassengerId,Survived"
+
