@@ -15,9 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators.evaluation import running_total_before
+
 
 def stack_columns(df: DataFrame, cols: Sequence[str], name: str = "feature",
                   value: str = "value", value_type: str = "string") -> DataFrame:
@@ -37,12 +39,14 @@ def vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Frequency-rank vocabulary of each column: ``feature, category, idx, n``.
 
     ``idx`` runs 0..k-1 per feature by descending ``n``, ties by ascending
-    category.  Nulls get no entry.
+    category.  Nulls get no entry.  The rank is a distributed running count
+    over the counted categories, so no feature's vocabulary is sorted in a
+    single task; this runs a job when called.
     """
-    rank = Window.partitionBy("feature").orderBy(F.desc("n"), F.asc("category"))
-    return (category_counts(df, cols)
-            .withColumn("idx", (F.row_number().over(rank) - 1).cast("int"))
-            .select("feature", "category", "idx", "n"))
+    order = F.struct((-F.col("n")).alias("neg_n"), F.col("category").alias("category"))
+    counts = category_counts(df, cols).withColumn("__order", order).withColumn("__one", F.lit(1))
+    ranked = running_total_before(counts, ["feature"], "__order", "__one", "idx")
+    return ranked.select("feature", "category", F.col("idx").cast("int").alias("idx"), "n")
 
 
 def fit_index(

@@ -421,7 +421,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values of kept boarding records that the fitted vocabularies have never seen."""
     m = Manifests(spark, data_dir)
     records = stages.clean(boarding.kept_records(m.table(BOARDING), m.spec), m.spec)
-    vocab = vocabulary(m.clean, m.spec.categories).select("feature", F.col("category").alias("value"))
+    vocab = category_counts(m.clean, m.spec.categories).select("feature", F.col("category").alias("value"))
     seen = category_counts(records, m.spec.categories).select("feature", F.col("category").alias("value"), "n")
     return seen.join(vocab, ["feature", "value"], "left_anti")
 

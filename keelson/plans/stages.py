@@ -29,6 +29,7 @@ from keelson.plans.spec import PipelineSpec
 from keelson.sources.csv_files import write_csv
 from keelson.sources.models import load_model, save_model
 
+# Position of the tree in a saved pipeline: indexers, numeric fill, assembler, tree.
 TREE_STAGE = 3
 
 
