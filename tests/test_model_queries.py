@@ -87,3 +87,14 @@ def test_submissions_are_headed_csv(spark, data):
         with open(files[0].removeprefix("file://")) as fh:
             assert fh.readline().rstrip("\r\n") == "PassengerId,Survived"
 
+
+
+def test_scoring_dirty_tables(spark, odd):
+    unlabelled = spark.read.parquet(f"{odd}/manifest_unlabelled.parquet").count()
+    sub = catalog.score_unlabelled(spark, odd)
+    assert sub.count() == unlabelled
+    assert sub.where(F.col("Survived").isNull() | ~F.col("Survived").isin(0, 1)).count() == 0
+    passengers = spark.read.parquet(f"{odd}/boarding_feed.parquet").select("PassengerId").distinct().count()
+    streamed = catalog.stream_score_boarding(spark, odd)
+    assert streamed.count() == streamed.select("PassengerId").distinct().count() == passengers
+    assert streamed.where(F.col("Survived").isNull()).count() == 0
