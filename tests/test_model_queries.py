@@ -98,3 +98,14 @@ def test_scoring_dirty_tables(spark, odd):
     streamed = catalog.stream_score_boarding(spark, odd)
     assert streamed.count() == streamed.select("PassengerId").distinct().count() == passengers
     assert streamed.where(F.col("Survived").isNull()).count() == 0
+
+
+def test_feature_importances(spark, data):
+    from keelson.plans.spec import PASSENGERS
+
+    data_dir, _ = data
+    rows = catalog.feature_importances(spark, data_dir).collect()
+    assert sorted(r.feature for r in rows) == sorted(PASSENGERS.features)
+    assert all(r.importance >= 0 for r in rows)
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)
