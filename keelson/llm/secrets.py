@@ -101,7 +101,7 @@ def labelled_strings(df: DataFrame, text: str, sample_rows: int) -> DataFrame:
     return sample.select(F.inline(F.concat(caught, words)))
 
 
-def find_secrets(df: DataFrame, text: str = "text", sample_rows: int = 5000, least_ratio: float = 0.3) -> DataFrame:
+def find_secrets(df: DataFrame, text: str = "text", sample_rows: int = 5000, least_ratio: float = 0.0) -> DataFrame:
     """``df`` with ``spans``: start, end (code points, end exclusive) and kind of every secret, by start.
 
     Null texts have none.  Spans of the fixed patterns may overlap each other;

@@ -42,7 +42,7 @@ def test_models_tell_random_strings_from_identifiers(spark):
     mixed = [(random_string(rng, 32), True) for _ in range(600)]
     ratios = secrets.train_models(spark.createDataFrame(ordinary[:400] + mixed[:400], "found string, random boolean"))
     held = spark.createDataFrame(ordinary[400:] + mixed[400:], "found string, random boolean")
-    judged = held.select("random", (secrets.likelihood_ratio(held.found, ratios) >= 0.3).alias("judged")).collect()
+    judged = held.select("random", (secrets.likelihood_ratio(held.found, ratios) >= 0.0).alias("judged")).collect()
     assert sum(r.random == r.judged for r in judged) / len(judged) > 0.97
 
 
