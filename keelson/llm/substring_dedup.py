@@ -38,9 +38,9 @@ _NULL_KEY = -2**63
 _DOC = np.dtype([("key", "<i8"), ("text_hash", "<i8")])
 _RUN = np.dtype([("anchor", "<u8"), ("doc", "<u4"), ("at", "<u4"), ("n", "<u4")])
 _SENT = pa.schema([("block", pa.int32()), ("docs", pa.binary()), ("runs", pa.binary()), ("windows", pa.binary()),
-                   ("key", pa.int64()), ("text_hash", pa.int64()), ("spans", pa.list_(pa.int32()))])
-_SENT_DDL = "block int, docs binary, runs binary, windows binary, key long, text_hash long, spans array<int>"
-_SPANS_DDL = "key long, text_hash long, spans array<int>"
+                   ("key", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+_SENT_DDL = "block int, docs binary, runs binary, windows binary, key long, text_hash long, start int, stop int"
+_SPANS_DDL = "key long, text_hash long, start int, stop int"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -66,18 +66,12 @@ def _smallest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - span)], values[size - span:]) if size > span else values
 
 
-def _grouped_spans(docs: np.ndarray, doc: np.ndarray, at: np.ndarray, window: int) -> Iterator[tuple[int, int, list[int]]]:
-    """Per document, the word spans that windows at ``at`` cover: start and end by turns.  Sorted by document and place."""
-    if not len(doc):
-        return
+def _covered(docs: np.ndarray, doc: np.ndarray, at: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """Word spans that the windows at ``at`` cover, one for each unbroken stretch.  Sorted by document and place."""
     new = np.flatnonzero((np.diff(doc) != 0) | (np.diff(at.astype(np.int64)) > window)) + 1
-    first, last = np.r_[0, new], np.r_[new, len(doc)] - 1
-    spans = np.stack([at[first], at[last] + window], 1)
-    owners = doc[first]
-    cuts = np.r_[0, np.flatnonzero(np.diff(owners)) + 1, len(owners)]
-    for a, b in zip(cuts, cuts[1:]):
-        key, text_hash = docs[owners[a]]
-        yield int(key), int(text_hash), spans[a:b].ravel().tolist()
+    first, last = np.r_[0, new][:len(doc)], np.r_[new, len(doc)][:len(doc)] - 1
+    owner = docs[doc[first]]
+    return {"key": owner["key"], "text_hash": owner["text_hash"], "start": at[first].astype(np.int32), "stop": (at[last] + window).astype(np.int32)}
 
 
 def _chunk_rows(texts: dict[tuple[int, int], str], window: int, blocks: int) -> pa.RecordBatch:
@@ -108,8 +102,9 @@ def _chunk_rows(texts: dict[tuple[int, int], str], window: int, blocks: int) ->
         again[order[1:]] = np.diff(hashes[order]) == 0
         doc = owner[places]
         at = (places - begins[doc]).astype(np.uint32)
-        for i, (key, text_hash, spans) in enumerate(_grouped_spans(docs, doc[again], at[again], window)):
-            add(block=i % blocks, key=key, text_hash=text_hash, spans=spans)
+        found = {name: values.tolist() for name, values in _covered(docs, doc[again], at[again], window).items()}
+        for i, span in enumerate(zip(*found.values())):
+            add(block=i % blocks, **dict(zip(found, span)))
         places, doc, at, hashes, anchors = (x[~again] for x in (places, doc, at, hashes, anchors))
     else:
         places = np.empty(0, np.int64)
@@ -134,10 +129,10 @@ def _chunk_rows(texts: dict[tuple[int, int], str], window: int, blocks: int) ->
 
 def _parse_block(window: int):
     """Parse all runs of a reference block against each other; gives the spans that stand earlier."""
-    schema = pa.schema([_SENT.field(c) for c in ("key", "text_hash", "spans")])
+    schema = pa.schema([_SENT.field(c) for c in ("key", "text_hash", "start", "stop")])
 
     def parse(rows: pa.Table) -> pa.Table:
-        out = [rows.filter(pc.is_valid(rows["spans"])).select(schema.names).cast(schema)]
+        out = [rows.filter(pc.is_valid(rows["start"])).select(schema.names).cast(schema)]
         sent = {c: rows[c].drop_null().to_pylist() for c in ("docs", "runs", "windows")}
         if sent["runs"]:
             docs = [np.frombuffer(x, _DOC) for x in sent["docs"]]
@@ -155,18 +150,17 @@ def _parse_block(window: int):
             starts = np.r_[0, np.flatnonzero(np.diff(whole)) + 1]
             first = np.minimum.reduceat(place, starts)
             repeated = np.sort(place[place > np.repeat(first, np.diff(np.r_[starts, len(place)]))])
-            found = _grouped_spans(ranked, (repeated >> np.uint64(32)).astype(np.int64), (repeated & np.uint64(2**32 - 1)).astype(np.int64), window)
-            out.append(pa.Table.from_pylist([dict(zip(schema.names, x)) for x in found], schema))
+            found = _covered(ranked, (repeated >> np.uint64(32)).astype(np.int64), (repeated & np.uint64(2**32 - 1)).astype(np.int64), window)
+            out.append(pa.Table.from_pydict(found, schema))
         return pa.concat_tables(out)
 
     return parse
 
 
 def repeated_spans(df: DataFrame, window: int = 20) -> DataFrame:
-    """Per document ``key`` and ``text_hash`` of ``df``: ``spans`` of words whose windows stand earlier.
+    """Word spans ``start`` to ``stop`` (exclusive) whose windows stand earlier, by ``key`` and ``text_hash``.
 
-    ``df`` has the columns key, text_hash and text.  A document can have several
-    rows, whose spans may overlap.
+    ``df`` has the columns key, text_hash and text.  Spans of a document may overlap.
     """
     if window < _GROUP:
         raise ValueError(f"a window needs at least {_GROUP} words")
@@ -201,26 +195,27 @@ def remove_repeated(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     """
     inner = df.withColumns({"_key": F.coalesce(F.col(key).cast("bigint"), F.lit(_NULL_KEY)), "_hash": F.xxhash64(text)})
     spans = repeated_spans(inner.select(F.col("_key").alias("key"), F.col("_hash").alias("text_hash"), F.col(text).alias("text")), window)
-    spans = spans.groupBy(F.col("key").alias("_key"), F.col("text_hash").alias("_hash")).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+    spans = spans.groupBy(F.col("key").alias("_key"), F.col("text_hash").alias("_hash")).agg(
+        F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
         rows = []
-        for t, flat in zip(texts, marks):
+        for t, first, last in zip(texts, starts, stops):
             words, n = (t or "").encode().split(), 0
             total = len(words)
-            if flat is not None and len(flat):
+            if first is not None and len(first):
                 gone = np.zeros(total + 1, np.int64)
-                np.add.at(gone, flat[::2], 1)
-                np.add.at(gone, flat[1::2], -1)
+                np.add.at(gone, first, 1)
+                np.add.at(gone, last, -1)
                 gone = np.cumsum(gone[:-1]) > 0
                 n = int(gone.sum())
                 words = [w for w, g in zip(words, gone.tolist()) if not g]
             rows.append((total, n, b" ".join(words).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    joined = inner.join(spans, ["_key", "_hash"], "left").withColumn("_cut", cut(text, "_spans"))
-    return joined.withColumns({c: F.col("_cut")[c] for c in ("n_words", "n_removed", "kept")}).drop("_key", "_hash", "_spans", "_cut")
+    joined = inner.join(spans, ["_key", "_hash"], "left").withColumn("_cut", cut(text, "_starts", "_stops"))
+    return joined.withColumns({c: F.col("_cut")[c] for c in ("n_words", "n_removed", "kept")}).drop("_key", "_hash", "_starts", "_stops", "_cut")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,8 @@ def test_many_chunks_and_blocks_change_nothing():
     spans = {}
     for block in range(13):
         found = sd._parse_block(20)(sent.filter(pc.equal(sent["block"], block))).to_pydict()
-        for key, flat in zip(found["key"], found["spans"]):
-            spans.setdefault(key, set()).update(n for a, b in zip(flat[::2], flat[1::2]) for n in range(a, b))
+        for key, start, stop in zip(found["key"], found["start"], found["stop"]):
+            spans.setdefault(key, set()).update(range(start, stop))
     assert {i: len(spans.get(i, ())) for i, _ in rows} == {i: x[1] for i, x in plain_removal(rows).items()}
 
 
