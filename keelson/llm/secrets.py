@@ -91,9 +91,13 @@ def likelihood_ratio(token: Column, ratios: list[float]) -> Column:
 
 
 def labelled_strings(df: DataFrame, text: str, sample_rows: int) -> DataFrame:
-    """Strings of ``sample_rows`` texts: what the fixed patterns catch is random, other long words are ordinary."""
+    """Strings of about ``sample_rows`` texts: what the fixed patterns catch is random, other long words are ordinary.
+
+    The texts are drawn evenly from the whole table, in place, without a shuffle.
+    """
+    share = min(1.0, sample_rows / max(1, df.count()))
     content = F.coalesce(F.col(text), F.lit(""))
-    sample = df.limit(sample_rows).select(
+    sample = (df if share == 1.0 else df.sample(share, seed=0)).select(
         content.alias("_t"), F.concat(*[_places(content, *p) for p in PATTERNS]).alias("_s"))
     caught = F.transform("_s", lambda s: F.struct(s["found"].alias("found"), F.lit(True).alias("random")))
     rest = F.regexp_replace("_t", "|".join(p for _, p, _, _ in reversed(PATTERNS)), " ")
@@ -106,7 +110,7 @@ def find_secrets(df: DataFrame, text: str = "text", sample_rows: int = 5000, lea
 
     Null texts have none.  Spans of the fixed patterns may overlap each other;
     the models add ``random`` spans only where no pattern matched.  The models
-    are trained on at most ``sample_rows`` texts; every text is scanned whole.
+    are trained on about ``sample_rows`` texts; every text is scanned whole.
     """
     ratios = train_models(labelled_strings(df.select(text), text, sample_rows))
     content = F.coalesce(F.col(text), F.lit(""))
