@@ -1,7 +1,7 @@
-"""Column expressions: text features, numeric fills and keyed hashes."""
+"""Column expressions: text features, row sums and keyed hashes."""
 
 from keelson.functions.keyed_hash import keyed_fold, keyed_hash, keyed_split_label, keyed_unit
-from keelson.functions.numeric import row_sum, to_numeric
+from keelson.functions.numeric import row_sum
 from keelson.functions.text import (
     equals_flag,
     extract_title,
@@ -16,5 +16,5 @@ from keelson.functions.text import (
 __all__ = [
     "equals_flag", "extract_title", "keyed_fold", "keyed_hash", "keyed_split_label",
     "keyed_unit", "keyword_class", "leading_char", "letter_code", "letters", "recode",
-    "row_sum", "to_numeric", "token_count",
+    "row_sum", "token_count",
 ]

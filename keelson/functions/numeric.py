@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from keelson.functions.text import ColumnOrName, _col
 
@@ -13,13 +12,3 @@ from keelson.functions.text import ColumnOrName, _col
 def row_sum(*cols: ColumnOrName) -> Column:
     """Sum of the given columns in one row; null if any of them is null."""
     return reduce(lambda a, b: a + b, [_col(c) for c in cols])
-
-
-def to_numeric(value: ColumnOrName, fill: float = 0.0) -> Column:
-    """Widen to double and replace null with ``fill``.
-
-    Any column metadata (such as the nominal attributes a category encoder
-    attaches) is dropped, so downstream learners treat the value as an ordered
-    number.
-    """
-    return F.coalesce(_col(value).cast("double"), F.lit(float(fill)))

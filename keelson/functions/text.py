@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Text after the first comma, skipping exactly one character, up to the next period.
-_TITLE_PATTERN = r"^[^,]*,[^.]([^.]*)\."
+_TITLE_PATTERN = r"(?s)^[^,]*,.([^.]*)\."
 _NOT_A_LETTER = r"[^\p{L}]"
 
 

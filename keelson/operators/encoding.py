@@ -3,8 +3,8 @@
 A vocabulary ranks a column's non-null values by descending row count, ties by
 ascending value (Spark compares strings by code point), from 0.  It is computed
 with one aggregation over all category columns at once -- partial aggregation
-collapses hot values before the shuffle -- and only the vocabulary itself, whose
-size is checked first, reaches the driver.  Encoding then uses one Spark ML
+collapses hot values before the shuffle -- and only the vocabulary itself reaches
+the driver.  Encoding then uses one Spark ML
 ``StringIndexerModel`` per column, so the fitted vocabularies can be saved
 inside a ``PipelineModel`` and reused by later scoring jobs.
 """
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.evaluation import running_total_before
@@ -49,50 +49,19 @@ def vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return ranked.select("feature", "category", F.col("idx").cast("int").alias("idx"), "n")
 
 
-def fit_index(
-    df: DataFrame,
-    cols: Sequence[str],
-    output_cols: Sequence[str],
-    max_categories: int = 1_000_000,
-) -> PipelineModel:
+def fit_index(df: DataFrame, cols: Sequence[str], output_cols: Sequence[str]) -> PipelineModel:
     """Fit one frequency-rank vocabulary per column; one ``StringIndexerModel`` each.
 
     Null and unseen values map to one extra index equal to that column's
-    vocabulary size.  Raises if a column has more than ``max_categories``
-    distinct values: such a column (an id, say) does not belong in a
-    driver-side vocabulary.  The vocabularies are computed together in one
-    aggregation; the result is a ``PipelineModel`` of per-column indexers, so
-    each column keeps its own extra index.
+    vocabulary size.  The vocabularies are counted together in one aggregation.
+    Spark ML keeps them on the driver, so ``cols`` should be categories, not ids.
     """
-    bounded = vocabulary(df, cols).where(F.col("idx") <= max_categories)
-    rows = bounded.select("feature", "category", "idx").collect()
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
-    for r in rows:
-        labels[r["feature"]].append((r["idx"], r["category"]))
-    stages = []
-    for c, out in zip(cols, output_cols):
-        entries = sorted(labels[c])
-        if len(entries) > max_categories:
-            raise ValueError(f"column {c!r} has more than {max_categories} categories")
-        stages.append(StringIndexerModel.from_labels(
-            [v for _, v in entries], inputCol=c, outputCol=out, handleInvalid="keep"))
-    return PipelineModel(stages=stages)
-
-
-def vocabulary_of(model: PipelineModel) -> DataFrame:
-    """The vocabularies held by a fitted indexer: ``feature, category, idx``."""
-    spark = SparkSession.getActiveSession()
-    rows = [
-        (stage.getInputCol(), label, i)
-        for stage in model.stages
-        for i, label in enumerate(stage.labels)
-    ]
-    return spark.createDataFrame(rows, "feature string, category string, idx int")
-
-
-def apply_index(df: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each ``<output col>`` as the category's index (a double)."""
-    return model.transform(df)
+    for r in category_counts(df, cols).collect():
+        labels[r["feature"]].append((-r["n"], r["category"]))
+    return PipelineModel(stages=[
+        StringIndexerModel.from_labels([v for _, v in sorted(labels[c])], inputCol=c, outputCol=out, handleInvalid="keep")
+        for c, out in zip(cols, output_cols)])
 
 
 def numeric_fill(cols: Sequence[str], fill: float = 0.0, suffix: str = "__num") -> SQLTransformer:
@@ -113,25 +82,6 @@ def vector_assembler(cols: Sequence[str], output: str = "features", suffix: str
     return VectorAssembler(inputCols=[f"{c}{suffix}" for c in cols], outputCol=output)
 
 
-def assemble(df: DataFrame, cols: Sequence[str], fill: float = 0.0, output: str = "features") -> DataFrame:
-    """Add ``output`` as a dense vector of ``cols`` with nulls filled."""
-    filled = numeric_fill(cols, fill).transform(df)
-    return vector_assembler(cols, output).transform(filled).drop(*[f"{c}__num" for c in cols])
-
-
 def feature_array(cols: Sequence[str], fill: float = 0.0):
-    """Column: ``array<double>`` of ``cols`` with nulls filled (same values as :func:`assemble`)."""
+    """Column: ``array<double>`` of ``cols`` with nulls filled."""
     return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float(fill))) for c in cols])
-
-
-def training_points(df: DataFrame, label: str, cols: Sequence[str], fill: float = 0.0,
-                    keep: Sequence[str] = ()) -> DataFrame:
-    """``label`` (double) and ``features`` for labelled rows, plus any ``keep`` columns."""
-    rows = df.where(F.col(label).isNotNull())
-    points = assemble(rows, cols, fill)
-    return points.select(*keep, F.col(label).cast("double").alias("label"), "features")
-
-
-def scoring_points(df: DataFrame, id_col: str, cols: Sequence[str], fill: float = 0.0) -> DataFrame:
-    """The row id (keeping its own type) and ``features``."""
-    return assemble(df, cols, fill).select(id_col, "features")

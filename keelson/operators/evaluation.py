@@ -1,4 +1,4 @@
-"""Splits, counts, error rates and the area under the ROC curve.
+"""Counts, error rates and the area under the ROC curve.
 
 The AUC is exact, with ties counting one half.  It is computed from per-score
 class counts and a running count of negatives below each score.  The running
@@ -14,40 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions import keyed_unit
 from keelson.workspace import checkpoint_root
 
 
-def split(
-    df: DataFrame,
-    weights: Sequence[float] = (0.7, 0.3),
-    seed: int = 42,
-    key: str | None = None,
-) -> list[DataFrame]:
-    """Divide rows into disjoint parts of about the given weights.
-
-    With ``key``, a row's part depends only on a hash of its key, so equal keys
-    share a part and the result does not depend on partitioning or order.
-    Without it, ``DataFrame.randomSplit`` is used.
-    """
-    if key is None:
-        return df.randomSplit(list(weights), seed)
-    total = float(sum(weights))
-    bounds, acc = [], 0.0
-    for w in weights:
-        lo = acc
-        acc += w / total
-        bounds.append((lo, acc))
-    unit = keyed_unit(key, seed)
-    parts = []
-    for i, (lo, hi) in enumerate(bounds):
-        cond = unit >= F.lit(lo)
-        if i < len(bounds) - 1:
-            cond = cond & (unit < F.lit(hi))
-        parts.append(df.where(cond))
-    return parts
-
-
 def counts(df: DataFrame, predicate: Column) -> DataFrame:
     """One row: ``n_rows`` and ``n_matching`` (rows where ``predicate`` holds)."""
     return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(predicate).alias("n_matching"))
@@ -86,9 +55,8 @@ def running_total_before(
     totals = ranged.groupBy("_part", *group_cols).agg(F.sum(value_col).alias("_total"))
     offset_w = (Window.partitionBy(*group_cols).orderBy("_part")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    # One row per (partition, group): small by construction, so broadcast it.
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(offset_w), F.lit(0)))
-    joined = local.join(F.broadcast(offsets.drop("_total")), ["_part", *group_cols])
+    joined = local.join(offsets.drop("_total"), ["_part", *group_cols])
     return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_part", "_local", "_offset")
 
 

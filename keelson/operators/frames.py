@@ -32,7 +32,7 @@ def derive(
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """Stack tables by column name; the first table sets the column order.
 
-    Duplicates are kept.  Where the same column is text on one side and
+    Duplicates are kept.  A column that one table lacks is an error.  Where the same column is text on one side and
     something else on another, every side is cast to text first, so a
     mismatch never fails under ANSI mode or silently turns into a number.
     """
@@ -54,24 +54,10 @@ def union_by_name(*dfs: DataFrame) -> DataFrame:
 
     out = normalise(head)
     for df in dfs[1:]:
-        out = out.unionByName(normalise(df), allowMissingColumns=True)
+        out = out.unionByName(normalise(df))
     return out
 
 
-def semi_join_checked(df: DataFrame, keys: DataFrame, on: str | Sequence[str],
-                      max_broadcast_rows: int = 2_000_000, anti: bool = False) -> DataFrame:
-    """Rows of ``df`` whose key is (``anti``: is not) in ``keys``.
-
-    ``keys`` is counted first: at most ``max_broadcast_rows`` rows are broadcast
-    for a map-side join; a larger key set is joined by shuffling both sides.
-    ``keys`` should be materialized (checkpointed) when it is costly to compute,
-    since it is used twice.
-    """
-    how = "left_anti" if anti else "left_semi"
-    side = F.broadcast(keys) if keys.count() <= max_broadcast_rows else keys
-    return df.join(side, on, how)
-
-
 def labelled(df: DataFrame, label: str) -> DataFrame:
     """Rows that carry a label."""
     return df.where(F.col(label).isNotNull())

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.encoding import stack_columns
-from keelson.operators.frames import semi_join_checked
-from keelson.workspace import checkpoint_root
+from keelson.operators.evaluation import running_total_before
 
 
 def _sql_str(s: str) -> str:
@@ -43,28 +42,19 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         .select("column_name", "n_rows", "n_null")
 
 
-def duplicate_keys(df: DataFrame, key: str, label: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def duplicate_keys(df: DataFrame, key: str, label: str) -> DataFrame:
     """Keys found on two or more rows: ``n_rows``, ``n_labelled``, ``n_distinct``.
 
     ``n_distinct`` counts distinct rows over all columns, nulls equal to each
-    other.  Keys on several rows are found first with a key-only count (partial
-    aggregation keeps that shuffle small) and checkpointed; only their rows are
-    then compared whole -- the repeated keys are broadcast to the scan when
-    there are at most ``max_broadcast_rows`` of them.  Whole rows are grouped
-    before keys, so a key with very many rows is pre-aggregated rather than sent
-    to one task.
+    other.  Whole rows are grouped before keys, so a key with very many rows is
+    pre-aggregated rather than sent to one task.
     """
-    checkpoint_root(df.sparkSession)
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") >= 2).select(key).checkpoint(eager=True))
-    rows = semi_join_checked(df, repeated, key, max_broadcast_rows)
-    by_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+    by_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
     return (by_row.groupBy(key)
             .agg(F.sum("__c").alias("n_rows"),
                  F.sum(F.when(F.col(label).isNotNull(), F.col("__c")).otherwise(F.lit(0))).alias("n_labelled"),
                  F.count(F.lit(1)).alias("n_distinct"))
-            .select(key, F.col("n_rows").cast("bigint"), F.col("n_labelled").cast("bigint"),
-                    F.col("n_distinct").cast("bigint")))
+            .where(F.col("n_rows") >= 2))
 
 
 def rate_by_value(df: DataFrame, cols: Sequence[str], label: str, positive: int = 1) -> DataFrame:
@@ -143,3 +133,34 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str, classes: Sequen
     stack = ", ".join(f"{a}, {b}, __n{i}" for i, (a, b) in enumerate(pairs))
     return df.agg(*aggs).selectExpr(f"stack({len(pairs)}, {stack}) AS (label, prediction, n)") \
         .select(F.col("label").cast("int"), F.col("prediction").cast("int"), F.col("n").cast("bigint"))
+
+
+def cumulative_share(counts: DataFrame, value: str, n: str, out: str) -> DataFrame:
+    """Add ``out``: the share of ``n`` on rows up to this ``value``, out of all with a value.
+
+    ``counts`` has one row per ``value``; the row without one gets null.  The
+    running count is distributed, so any number of values will do.
+    """
+    known = counts.where(F.col(value).isNotNull())
+    total = known.agg(F.sum(n)).first()[0]
+    shared = running_total_before(known, [], value, n, "__before").withColumn(
+        out, (F.col("__before") + F.col(n)) / F.lit(total)).drop("__before")
+    return shared.unionByName(counts.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double")))
+
+
+def distribution_gap(df: DataFrame, key: str, value: str, in_a: Column) -> DataFrame:
+    """Per ``key``, rows in sample a and b (``n_a``, ``n_b``) and ``gap``, the largest difference of their shares up to any value.
+
+    This is the Kolmogorov-Smirnov distance.  It is summed in whole numbers, so
+    equal distributions give exactly 0; it is null if either sample is empty.
+    """
+    counts = df.groupBy(key, value).agg(F.count_if(in_a).alias("a"), F.count_if(~in_a).alias("b"))
+    totals = counts.groupBy(key).agg(F.sum("a").alias("n_a"), F.sum("b").alias("n_b"))
+    whole = "decimal(38,0)"
+    steps = counts.join(totals, key).withColumn("step", (
+        F.col("a").cast("decimal(19,0)") * F.col("n_b").cast("decimal(19,0)")
+        - F.col("b").cast("decimal(19,0)") * F.col("n_a").cast("decimal(19,0)")).cast(whole))
+    sums = running_total_before(steps, [key], value, "step", "before")
+    size = F.col("n_a").cast("double") * F.col("n_b").cast("double")
+    return sums.groupBy(key, "n_a", "n_b").agg(F.max(F.abs(F.col("before") + F.col("step"))).cast("double").alias("most")).select(
+        key, "n_a", "n_b", F.try_divide(F.col("most"), size).alias("gap"))

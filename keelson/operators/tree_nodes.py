@@ -62,22 +62,6 @@ def from_model(model) -> TreeNode:
     return walk(model._java_obj.rootNode())
 
 
-def from_rows(rows) -> TreeNode:
-    """Nodes from the rows of a saved tree's ``data`` folder (id, children, split, stats)."""
-    by_id = {r["id"]: r for r in rows}
-
-    def walk(i: int) -> TreeNode:
-        r = by_id[i]
-        counts = tuple(float(x) for x in r["impurityStats"])
-        if r["leftChild"] < 0:
-            return TreeNode(counts)
-        return TreeNode(counts, int(r["split"]["featureIndex"]),
-                        float(r["split"]["leftCategoriesOrThreshold"][0]),
-                        walk(r["leftChild"]), walk(r["rightChild"]))
-
-    return walk(min(by_id))
-
-
 def truncate(node: TreeNode, max_depth: int) -> TreeNode:
     """The tree a depth limit of ``max_depth`` would have grown: cut, then pruned."""
     if node.is_leaf or max_depth == 0:
@@ -118,11 +102,6 @@ def leaf_value_expr(node: TreeNode, features: Column, value) -> Column:
     ).otherwise(leaf_value_expr(node.right, features, value))
 
 
-def class_count_expr(node: TreeNode, features: Column, cls: int = 1) -> Column:
-    """The class-``cls`` training count of the row's leaf."""
-    return leaf_value_expr(node, features, lambda n: float(n.counts[cls])).cast("double")
-
-
 def leaf_index_expr(node: TreeNode, features: Column) -> Column:
     """The row's leaf, numbered from 0 left to right."""
     ids = {id(leaf): i for i, leaf in enumerate(node.leaves())}

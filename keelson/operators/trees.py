@@ -50,12 +50,13 @@ def auc_evaluator(score_col: str = "rawPrediction", label: str = "label") -> Bin
 class GridSearch:
     """Outcome of a cross-validated grid search.
 
-    ``fold_auc[i][k]`` is grid point ``i``'s AUC on fold ``k``; the best point has
-    the highest mean, ties going to the earliest point in ``grid``.
+    ``fold_auc[i][k]`` is grid point ``i``'s AUC on fold ``k``; ``fold_rows[k]`` is the
+    number of rows in fold ``k``.  The best point has the highest mean, ties going to the earliest point in ``grid``.
     """
 
     grid: tuple
     fold_auc: tuple
+    fold_rows: tuple
     best_index: int
     best_tree: DecisionTreeClassificationModel
 
@@ -65,7 +66,7 @@ class GridSearch:
 
     @property
     def mean_auc(self) -> list[float | None]:
-        return [_mean(a) for a in self.fold_auc]
+        return [mean_of(a) for a in self.fold_auc]
 
     @property
     def std_auc(self) -> list[float | None]:
@@ -80,7 +81,7 @@ class GridSearch:
         return out
 
 
-def _mean(values) -> float | None:
+def mean_of(values) -> float | None:
     vals = [x for x in values if x is not None]
     return sum(vals) / len(vals) if vals else None
 
@@ -109,32 +110,38 @@ def auc_from_counts(per_score: Sequence[tuple[float, int, int]]) -> float | None
 _PAIRS_PER_PASS = 6
 
 
-def grid_search(
+def fold_aucs(
     points: DataFrame,
     grid: Sequence,
     fold_col: str,
     folds: int,
     seed: int = 42,
-    parallelism: int = 8,
-) -> GridSearch:
-    """Score each grid point by its mean AUC over the folds in ``fold_col``.
+    parallelism: int = 4,
+    search_rows: int | None = None,
+) -> tuple[tuple, tuple]:
+    """AUC of each grid point on each fold in ``fold_col``, and the rows of each fold.
 
     Each fold is scored by a tree fitted on the other folds, ranking rows by
     their leaf's class-1 training count.  Per fold, only the deepest tree of
     each (impurity, bins) pair is fitted; shallower grid points are that tree
     cut and pruned (see :mod:`keelson.operators.tree_nodes`).  ``parallelism``
-    trees are fitted at a time.  All grid points of all folds are then scored
-    in a single pass, and only per-leaf class counts reach the driver.  The
-    winner is refitted on all points.
+    trees are fitted at a time.  All grid points of a fold are then scored
+    together, and only per-leaf class counts reach the driver.  ``search_rows``
+    bounds the rows that trees are fitted on, by an even sample; all rows are
+    scored.
     """
     grid = tuple(grid)
     pairs = sorted({(g.impurity, int(g.max_bins)) for g in grid})
     deepest = {p: max(int(g.max_depth) for g in grid if (g.impurity, int(g.max_bins)) == p) for p in pairs}
     tasks = [(k, p) for k in range(folds) for p in pairs]
 
+    sample = points
+    if search_rows is not None:
+        sample = points.sample(min(1.0, search_rows / max(1, points.count())), seed=seed)
+
     def fit(task):
         k, (impurity, bins) = task
-        train = points.where(F.col(fold_col) != F.lit(k))
+        train = sample.where(F.col(fold_col) != F.lit(k))
         return task, tree_nodes.from_model(fit_tree(train, impurity, bins, deepest[(impurity, bins)], seed))
 
     with ThreadPool(max(1, parallelism)) as pool:
@@ -143,7 +150,8 @@ def grid_search(
     # Score each fold's rows with the deep trees fitted without that fold: the
     # leaf each row reaches.  Shallower grid points are resolved from these
     # counts on the driver; the counts are bounded by folds x pairs x leaves.
-    feats = vector_to_array(F.col("features"))
+    values = points.select(fold_col, "label", vector_to_array("features").alias("values"))
+    feats = F.col("values")
     scored = None
     for k in range(folds):
         for start in range(0, len(pairs), _PAIRS_PER_PASS):
@@ -152,7 +160,7 @@ def grid_search(
                          tree_nodes.leaf_index_expr(trees[(k, pairs[j])], feats).alias("leaf"))
                 for j in range(start, min(start + _PAIRS_PER_PASS, len(pairs)))
             ]
-            part = (points.where(F.col(fold_col) == F.lit(k))
+            part = (values.where(F.col(fold_col) == F.lit(k))
                     .select(F.lit(k).alias("fold"), "label", F.inline(F.array(*leaves))))
             scored = part if scored is None else scored.unionByName(part)
     rows = (scored.groupBy("fold", "pair", "leaf")
@@ -175,11 +183,22 @@ def grid_search(
                 for leaf, pos, neg in by_tree.get((k, j), [])
             ]))
         fold_auc.append(tuple(aucs))
-    fold_auc = tuple(fold_auc)
-    best_index = _best_index([_mean(a) for a in fold_auc])
+    rows_of = tuple(sum(pos + neg for _, pos, neg in by_tree.get((k, 0), [])) for k in range(folds))
+    return tuple(fold_auc), rows_of
+
+
+def grid_search(points: DataFrame, grid: Sequence, fold_col: str, folds: int, seed: int = 42,
+                parallelism: int = 4, search_rows: int | None = None) -> GridSearch:
+    """Score each grid point by its mean AUC over the folds, and refit the winner on all points.
+
+    See :func:`fold_aucs` for the parameters.
+    """
+    grid = tuple(grid)
+    fold_auc, fold_rows = fold_aucs(points, grid, fold_col, folds, seed, parallelism, search_rows)
+    best_index = _best_index([mean_of(a) for a in fold_auc])
     best = grid[best_index]
     best_tree = fit_tree(points, best.impurity, best.max_bins, best.max_depth, seed)
-    return GridSearch(grid, fold_auc, best_index, best_tree)
+    return GridSearch(grid, fold_auc, fold_rows, best_index, best_tree)
 
 
 def cross_validate(
@@ -223,9 +242,11 @@ def cv_results(spark: SparkSession, search: GridSearch) -> DataFrame:
     )
 
 
-def predict(model, df: DataFrame) -> DataFrame:
-    """Add class counts (``rawPrediction``), ``probability`` and ``prediction``."""
-    return model.transform(df)
+def fold_results(spark: SparkSession, search: GridSearch) -> DataFrame:
+    """One row per grid point and fold: ``grid_id``, ``fold``, ``n_test`` and ``auc``."""
+    rows = [(int(g.grid_id), k, n, search.fold_auc[i][k])
+            for i, g in enumerate(search.grid) for k, n in enumerate(search.fold_rows)]
+    return spark.createDataFrame(rows, "grid_id int, fold int, n_test bigint, auc double")
 
 
 def leaf_counts(predictions: DataFrame, raw_col: str = "rawPrediction") -> DataFrame:

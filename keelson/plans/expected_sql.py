@@ -19,7 +19,7 @@ merged AS (
 
 _TITLED = r"""
 titled AS (
-  SELECT *, NULLIF(regexp_extract(Name, '^[^,]*,[^.]([^.]*)\.', 1), '') AS raw_title FROM merged
+  SELECT *, NULLIF(regexp_extract(Name, '(?s)^[^,]*,.([^.]*)\.', 1), '') AS raw_title FROM merged
 )"""
 
 _TITLE_GROUP = r"""CASE WHEN raw_title IN ('Capt', 'Col', 'Major') THEN 'Military'
@@ -37,7 +37,7 @@ def _clean_from(source: str, keep: str) -> str:
     NULLIF(substring(Cabin, 1, 1), '') AS Deck,
     CAST(CASE WHEN Cabin IS NULL OR rtrim(Cabin, ' ') = '' THEN 0
               ELSE len(string_split(rtrim(Cabin, ' '), ' ')) END AS INTEGER) AS NumCabins
-  FROM (SELECT *, NULLIF(regexp_extract(Name, '^[^,]*,[^.]([^.]*)\.', 1), '') AS raw_title FROM {source})"""
+  FROM (SELECT *, NULLIF(regexp_extract(Name, '(?s)^[^,]*,.([^.]*)\.', 1), '') AS raw_title FROM {source})"""
 
 
 _CLEAN = f"""
@@ -211,8 +211,8 @@ _CSV_TYPES = (("PassengerId", "BIGINT"), ("Survived", "INTEGER"), ("Pclass", "IN
               ("Sex", "VARCHAR"), ("Age", "DOUBLE"), ("SibSp", "INTEGER"), ("Parch", "INTEGER"),
               ("Ticket", "VARCHAR"), ("Fare", "DOUBLE"), ("Cabin", "VARCHAR"), ("Embarked", "VARCHAR"))
 
-_FIELDS = r"""list_transform(regexp_extract_all(',' || {body}, ',("(?:[^"]|"")*"|[^,"]*)', 1),
-      lambda f: CASE WHEN f LIKE '"%' AND length(f) >= 2 THEN replace(substring(f, 2, length(f) - 2), '""', '"')
+_FIELDS = r"""list_transform(regexp_extract_all(',' || {body}, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1),
+      lambda f: CASE WHEN regexp_full_match(f, '"([^"]|"")*"') THEN replace(substring(f, 2, length(f) - 2), '""', '"')
                 WHEN f = '' THEN NULL ELSE f END)"""
 
 

@@ -1,16 +1,13 @@
 """Loading the manifest tables and the tuned model they produce.
 
 :class:`Manifests` reads the labelled and unlabelled manifests of one data
-folder and derives the merged, clean and discretized tables from them lazily.
-:func:`tuned_model` trains the tuned pipeline once per application and data
-folder, saves it, and hands later jobs the saved copy -- scoring jobs load it
-from storage exactly as a separate application would.
+folder, as Parquet or CSV, and derives the merged, clean and discretized tables
+from them lazily.  :func:`tuned_model` hands jobs the newest model saved for the
+folder, also by another application, and trains one only if there is none.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -19,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.plans import stages
 from keelson.plans.spec import PASSENGERS, GridPoint, PipelineSpec
+from keelson.sources.csv_files import read_named_csv
+from keelson.sources.csv_lines import MANIFEST_TYPES
 from keelson.sources.models import load_model
-from keelson.sources.tables import read_table
-from keelson.workspace import keyed_dir, path_exists
+from keelson.sources.tables import read_table, table_path
+from keelson.workspace import latest_version, new_version, path_exists, path_key, publish, shared_dir
 
 LABELLED = "manifest_labelled"
 UNLABELLED = "manifest_unlabelled"
@@ -39,13 +38,23 @@ class Manifests:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _has(self, name: str) -> bool:
+        return path_exists(self.spark, table_path(self.data_dir, name))
+
+    def _manifest(self, name: str) -> DataFrame:
+        """The Parquet table ``name``, or else the CSV file or folder ``<name>.csv`` with a header."""
+        as_csv = f"{self.data_dir.rstrip('/')}/{name}.csv"
+        if not self._has(name) and path_exists(self.spark, as_csv):
+            return read_named_csv(self.spark, as_csv, MANIFEST_TYPES)
+        return self.table(name)
+
     @property
     def labelled(self) -> DataFrame:
-        return self.table(LABELLED)
+        return self._manifest(LABELLED)
 
     @property
     def unlabelled(self) -> DataFrame:
-        return self.table(UNLABELLED)
+        return self._manifest(UNLABELLED)
 
     @property
     def merged(self) -> DataFrame:
@@ -64,10 +73,12 @@ class Manifests:
         return stages.discretize(self.clean, self.spec, self.indexer)[0]
 
     def grid(self):
-        """The tuning grid from the ``tree_grid`` table, in ``grid_id`` order.
+        """The tuning grid from the ``tree_grid`` table, in ``grid_id`` order; without one, the preset's.
 
         The grid is a fixed table of a few dozen settings, so it is read on the driver.
         """
+        if not self._has(GRID):
+            return self.spec.grid
         rows = self.table(GRID).orderBy("grid_id").collect()
         return tuple(GridPoint(int(r["grid_id"]), r["impurity"], int(r["max_bins"]), int(r["max_depth"]))
                      for r in rows)
@@ -93,9 +104,8 @@ class TunedModel:
         return f"{self.folder}/grid"
 
     @property
-    def tree_data_path(self) -> str:
-        """Node table of the saved tree (a path pattern: stage folders end in the stage's uid)."""
-        return f"{self.model_path}/stages/{stages.TREE_STAGE}_*/data"
+    def folds_path(self) -> str:
+        return f"{self.folder}/folds"
 
     def load(self) -> PipelineModel:
         return load_model(self.model_path)
@@ -104,24 +114,19 @@ class TunedModel:
         return spark.read.parquet(self.report_path)
 
 
-def data_key(data_dir: str) -> str:
-    """Short stable name for a data folder, used to name its outputs."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+def _models(m: Manifests) -> str:
+    return shared_dir(m.spark, "tuned", path_key(m.spark, m.data_dir))
 
 
 def train_and_save(m: Manifests) -> TunedModel:
-    """Tune, refit and save the pipeline, its report and grid results; replaces any earlier model."""
-    target = TunedModel(keyed_dir(m.spark, "tuned", data_key(m.data_dir)))
-    # The folder belongs to this application; a second tuning replaces the first.
-    stages.train(m.clean, m.indexer, m.spec_with_grid(), target.model_path, target.report_path,
-                 target.grid_path, overwrite=True)
-    m.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{target.folder}/_complete")
+    """Tune, refit and save the pipeline, its report and grid results as the newest version."""
+    target = TunedModel(new_version(m.spark, _models(m)))
+    stages.train(m.clean, m.indexer, m.spec_with_grid(), target.folder)
+    publish(m.spark, target.folder)
     return target
 
 
 def tuned_model(m: Manifests) -> TunedModel:
-    """The tuned model for ``m``'s data folder, training it if this application has none yet."""
-    target = TunedModel(keyed_dir(m.spark, "tuned", data_key(m.data_dir)))
-    if path_exists(m.spark, f"{target.folder}/_complete/_SUCCESS"):
-        return target
-    return train_and_save(m)
+    """The newest tuned model for ``m``'s data folder, trained now if no application has saved one."""
+    folder = latest_version(m.spark, _models(m))
+    return TunedModel(folder) if folder else train_and_save(m)

@@ -68,7 +68,6 @@ class PipelineSpec:
 
     id_col: str
     label: str
-    raw_columns: tuple[str, ...]
     consumed: tuple[str, ...]
     categories: tuple[str, ...]
     features: tuple[str, ...]
@@ -76,10 +75,11 @@ class PipelineSpec:
     seed: int = 42
     folds: int = 4
     train_fraction: float = 0.7
-    parallelism: int = 16
-    score_col: str = "rawPrediction"
+    # Trees fitted at once; Spark ML caches a copy of the training rows for each.
+    parallelism: int = 4
+    # About how many labelled rows the cross-validation fits use; None for all.  The winner is always fitted on all.
+    search_rows: int | None = None
     index_suffix: str = "_discrete"
-    max_categories: int = 1_000_000
     grid: tuple[GridPoint, ...] = field(default_factory=default_grid)
 
     def derived(self, df: DataFrame) -> dict[str, Column]:
@@ -106,10 +106,6 @@ class PipelineSpec:
 PASSENGERS = PipelineSpec(
     id_col="PassengerId",
     label="Survived",
-    raw_columns=(
-        "PassengerId", "Survived", "Pclass", "Name", "Sex", "Age",
-        "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked",
-    ),
     consumed=("Name", "Cabin", "Ticket", "Parch", "SibSp"),
     categories=("Sex", "Embarked", "Title", "TicketCode", "Deck"),
     features=(

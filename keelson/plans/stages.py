@@ -17,14 +17,14 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions import keyed_fold, keyed_split_label
 from keelson.operators.encoding import fit_index, numeric_fill, vector_assembler
 from keelson.operators.evaluation import error_rate
-from keelson.operators.frames import add_null_column, derive, to_submission, union_by_name
-from keelson.operators.trees import GridSearch, cv_results, fit_tree, grid_search
+from keelson.operators.frames import add_null_column, derive, labelled, to_submission, union_by_name, unlabelled
+from keelson.operators.trees import GridSearch, cv_results, fit_tree, fold_results, grid_search
 from keelson.plans.spec import PipelineSpec
 from keelson.sources.csv_files import write_csv
 from keelson.sources.models import load_model, save_model
@@ -52,7 +52,7 @@ def clean(df: DataFrame, spec: PipelineSpec) -> DataFrame:
 
 def fit_vocabularies(df: DataFrame, spec: PipelineSpec) -> PipelineModel:
     """Frequency-rank vocabularies of the category columns of a clean table."""
-    return fit_index(df, spec.categories, spec.index_cols, spec.max_categories)
+    return fit_index(df, spec.categories, spec.index_cols)
 
 
 def discretize(df: DataFrame, spec: PipelineSpec,
@@ -87,7 +87,7 @@ def tree_of(model: PipelineModel):
 
 def training_points(clean_df: DataFrame, features: PipelineModel, spec: PipelineSpec) -> DataFrame:
     """Labelled rows as ``id, label, features, fold`` (fold from a keyed hash of the id)."""
-    rows = clean_df.where(F.col(spec.label).isNotNull())
+    rows = labelled(clean_df, spec.label)
     binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
     return features.transform(rows).select(
         spec.id_col,
@@ -110,23 +110,21 @@ class TrainResult:
     report: DataFrame
 
 
-def train(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
-          model_path: str | None = None, report_path: str | None = None,
-          grid_path: str | None = None, overwrite: bool = False) -> TrainResult:
+def train(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec, out_dir: str) -> TrainResult:
     """Tune a tree over ``spec.grid`` by keyed-fold cross-validated AUC and refit the winner.
 
     The report has one row: the winning settings, ``mean_auc``, ``n_train`` and
     ``resubstitution_error`` (the refitted tree's error on its own training rows).
-    With ``model_path`` the whole pipeline is saved, replacing any earlier model;
-    with ``report_path`` the report is written there as Parquet, and with
-    ``grid_path`` the cross-validated AUC of every grid point.  Existing output
-    paths are replaced only with ``overwrite``.
+    Writes the whole pipeline to ``model`` below the new folder ``out_dir``, the
+    report to ``report``, and the AUC of every grid point to ``grid`` (mean) and
+    ``folds`` (each fold).
     """
     spark = clean_df.sparkSession
     features = feature_pipeline(indexer, spec)
     points = training_points(clean_df, features, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        search = grid_search(points, spec.grid, "fold", spec.folds, spec.seed, spec.parallelism)
+        search = grid_search(points, spec.grid, "fold", spec.folds, spec.seed, spec.parallelism,
+                             spec.search_rows)
         tree = search.best_tree
         model = with_tree(features, tree)
         err = error_rate(tree.transform(points), "label", "prediction").first()
@@ -140,15 +138,11 @@ def train(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
         )
     finally:
         points.unpersist()
-    mode = "overwrite" if overwrite else "error"
-    if model_path:
-        save_model(model, model_path, overwrite)
-    if report_path:
-        report.write.mode(mode).parquet(report_path)
-        report = spark.read.parquet(report_path)
-    if grid_path:
-        cv_results(spark, search).write.mode(mode).parquet(grid_path)
-    return TrainResult(model, search, report)
+    save_model(model, f"{out_dir}/model")
+    report.write.parquet(f"{out_dir}/report")
+    cv_results(spark, search).write.parquet(f"{out_dir}/grid")
+    fold_results(spark, search).write.parquet(f"{out_dir}/folds")
+    return TrainResult(model, search, spark.read.parquet(f"{out_dir}/report"))
 
 
 def fit_fixed(clean_df: DataFrame, indexer: PipelineModel, spec: PipelineSpec,
@@ -166,31 +160,21 @@ def score(clean_df: DataFrame, model: PipelineModel, spec: PipelineSpec) -> Data
 
 
 def score_unlabelled(clean_df: DataFrame, model: PipelineModel, spec: PipelineSpec) -> DataFrame:
-    return score(clean_df.where(F.col(spec.label).isNull()), model, spec)
+    return score(unlabelled(clean_df, spec.label), model, spec)
 
 
-def write_submission(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
-    """Write a submission as CSV with a header and read it back.
-
-    An existing ``path`` is replaced only with ``overwrite``.
-    """
-    write_csv(df, path, mode="overwrite" if overwrite else "error")
-    spark = df.sparkSession
-    return (spark.read.option("header", True).schema(df.schema).csv(path))
+def write_submission(df: DataFrame, path: str) -> DataFrame:
+    """Write a submission as CSV with a header to the new folder ``path`` and read it back."""
+    write_csv(df, path)
+    return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
 
 
-def run(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, spec: PipelineSpec,
-        out_dir: str, overwrite: bool = False) -> DataFrame:
+def run(train_df: DataFrame, test_df: DataFrame, spec: PipelineSpec, out_dir: str) -> DataFrame:
     """Raw labelled and unlabelled tables -> submission, in one application.
 
-    Writes ``model`` (the tuned pipeline with its vocabularies), ``report``,
-    ``grid`` (every grid point's AUC) and ``submission`` under ``out_dir``.  With
-    ``overwrite`` a rerun into the same folder replaces them whole; without it an
-    existing output is an error.
+    Writes what :func:`train` writes, and ``submission``, below the new folder ``out_dir``.
     """
-    merged = merge(train_df, test_df, spec)
-    cleaned = clean(merged, spec)
-    indexer = fit_vocabularies(cleaned, spec)
-    train(cleaned, indexer, spec, f"{out_dir}/model", f"{out_dir}/report", f"{out_dir}/grid", overwrite)
+    cleaned = clean(merge(train_df, test_df, spec), spec)
+    train(cleaned, fit_vocabularies(cleaned, spec), spec, out_dir)
     model = load_model(f"{out_dir}/model")
-    return write_submission(score_unlabelled(cleaned, model, spec), f"{out_dir}/submission", overwrite)
+    return write_submission(score_unlabelled(cleaned, model, spec), f"{out_dir}/submission")

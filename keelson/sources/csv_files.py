@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -24,18 +27,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error",
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
               null_value: str | None = None) -> None:
     """Write CSV with a header, in parallel unless ``single_file`` is asked for.
 
     ``single_file`` adds one shuffle into one task: use it only for small outputs.
-    ``mode`` follows ``DataFrameWriter.mode`` ("error" refuses an existing path).
-    Spaces are kept.  ``null_value`` writes nulls as that text, so that empty
+    An existing path is refused.  Spaces are kept.  ``null_value`` writes nulls as that text, so that empty
     strings and nulls stay apart when the file is read back.
     """
     out = df.repartition(1) if single_file else df
-    writer = (out.write.mode(mode).option("header", True).option("escape", '"')
+    writer = (out.write.option("header", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)
+
+
+def read_named_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """CSV with a header, its columns found by name and cast to ``types``; others stay text.
+
+    Empty fields, quoted or not, are null.  A value that doesn't fit its type is an error.
+    """
+    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    return text.select(*[F.col(f"`{c}`").cast(types.get(c, "string")).alias(c) for c in text.columns])

@@ -2,7 +2,7 @@
 
 Each export file (``batch``) is a header line naming its columns in the file's
 own order, then data lines.  Fields split at commas outside double quotes;
-quoted fields lose their quotes and doubled quotes become one; the line
+fields enclosed in quotes lose them and doubled quotes become one; the line
 terminator is removed and nothing is trimmed; an empty field is null.
 
 All parsing is Spark SQL (regular expressions and higher-order array functions),
@@ -28,8 +28,11 @@ MANIFEST_TYPES: dict[str, str] = {
 }
 
 _TERMINATOR = r"(\r\n|\n)\z"
-# One field after a leading comma: a quoted field (doubled quotes inside) or a run without commas or quotes.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# One field after a leading comma: text without commas, and quoted parts, which may hold commas.  An unclosed
+# quote runs to the end of the line.  The quantifiers never give text back, so long fields need no deep stack.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+# A field that is enclosed in quotes as a whole.
+_ENCLOSED = r'\A"(?:[^"]++|"")*+"\z'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -48,10 +51,10 @@ def split_fields(body: Column) -> Column:
 
 
 def unquote_fields(fields: Column) -> Column:
-    """Remove enclosing quotes, undouble inner quotes, and turn empty fields into null."""
+    """Remove the quotes of fields enclosed as a whole, undouble inner ones, and turn empty fields into null."""
     def one(f: Column) -> Column:
         inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        return (F.when(f.startswith('"') & (F.length(f) >= 2), inner)
+        return (F.when(f.rlike(_ENCLOSED), inner)
                 .when(f == F.lit(""), F.lit(None).cast("string"))
                 .otherwise(f))
     return F.transform(fields, one)
@@ -117,6 +120,16 @@ def classify_lines(
     )
 
 
+def store_lines(classified: DataFrame, path: str) -> DataFrame:
+    """Write classified lines to the new folder ``path``, one part per status, and return the stored table.
+
+    Every line is parsed once, here.  Only rejected lines keep their raw text.
+    """
+    kept = classified.drop("header", "has_label", "crlf").withColumn("raw", F.when(F.col("status").isin(*REASONS), F.col("raw")))
+    kept.write.partitionBy("status").parquet(path)
+    return classified.sparkSession.read.schema(kept.schema).parquet(path)
+
+
 def valid_rows(classified: DataFrame, types: Mapping[str, str] = MANIFEST_TYPES,
                batch_col: str = "batch_id", line_no_col: str = "line_no") -> DataFrame:
     """Typed rows of the valid data lines, with their batch and line number."""

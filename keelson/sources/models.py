@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 
 
-def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
-    """Save a fitted pipeline; an existing ``path`` is replaced only with ``overwrite``."""
-    writer = model.write()
-    (writer.overwrite() if overwrite else writer).save(path)
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted pipeline to the new folder ``path``; an existing one is refused."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

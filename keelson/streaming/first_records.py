@@ -1,28 +1,13 @@
-"""Keep one record per key from a stream, exactly once, across restarts.
+"""Keep one record per key from a stream, exactly once, in any order of arrival.
 
 The record kept for a key is its earliest by the given order columns (for
 deliveries: ``received_at``, then the lowest ``delivery_id``), however late it
-arrives.  Exact repeats and later deliveries of a known key add nothing.
+arrives.
 
-How it works: a streaming aggregation keyed by the key keeps, in Spark's state
-store, the earliest record seen so far together with the timestamps of the
-first and the latest micro-batch that held the key (every row of a micro-batch
-carries that batch's timestamp).  In update mode each micro-batch emits only
-the keys it touched; a key whose first and latest batch are the same is new,
-and only those rows are written.  So a batch costs work in proportion to its own
-size -- the stored table is never re-read -- and the state is partitioned by key
-across the cluster.  No watermark is used: records are never too late to count,
-so the state holds every key ever seen.
-
-Exactly-once: the stream's checkpoint fixes each micro-batch's input, its batch
-timestamp and the state it starts from, and the sink writes micro-batch ``b`` to
-its own folder ``<table>/batch=<b>``.  A replayed batch therefore emits the same
-rows; a folder with a success marker is left as it is, and an incomplete one
--- an earlier attempt of this same sink -- is replaced.
-
-The earliest record of a new key is the minimum over all its rows in the batch
-where it first appears.  Deliveries arrive in order of ``received_at``, so a
-later batch never holds an earlier record of a key already written.
+Each micro-batch appends its own earliest record of every key it holds, and
+reading takes the earliest over all batches.  So the stream keeps no state, files
+may land in any order, and a batch that is replayed after a stop adds rows that
+change nothing.  Reading costs one aggregation by key.
 """
 
 from __future__ import annotations
@@ -31,13 +16,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from keelson.workspace import path_exists
 
-BATCH_COL = "batch"
-_FIRST, _FIRST_SEEN, _LAST_SEEN, _SEEN = "__first", "__first_seen", "__last_seen", "__seen"
-
 
 def earliest_per_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order_cols`` (in that order).
@@ -47,70 +29,30 @@ def earliest_per_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> Data
     """
     cols = df.columns
     rest = [c for c in cols if c != key and c not in order_cols]
-    first = df.groupBy(key).agg(F.min(F.struct(*order_cols, *rest)).alias(_FIRST))
-    return first.select(key, f"{_FIRST}.*").select(*cols)
-
-
-def first_records(stream: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
-    """Streaming aggregation: per key, the earliest record and its first and latest batch."""
-    rest = [c for c in stream.columns if c != key and c not in order_cols]
-    marked = stream.withColumn(_SEEN, F.current_timestamp())
-    return marked.groupBy(key).agg(
-        F.min(F.struct(*order_cols, *rest)).alias(_FIRST),
-        F.min(_SEEN).alias(_FIRST_SEEN),
-        F.max(_SEEN).alias(_LAST_SEEN),
-    )
+    first = df.groupBy(key).agg(F.min(F.struct(*order_cols, *rest)).alias("__first"))
+    return first.select(key, "__first.*").select(*cols)
 
 
-class FirstRecordSink:
-    """``foreachBatch`` sink for :func:`first_records`: writes each key's record once.
+def append_earliest(stream: DataFrame, key: str, order_cols: Sequence[str], table: str, checkpoint: str,
+                    transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Append the earliest records of everything the source holds now to ``table``, then stop.
 
-    ``columns`` is the record's column order.  ``transform`` (optional) turns
-    the new records of a micro-batch into the rows to store, for example their
-    predictions.
+    ``transform`` (optional) turns the records of a micro-batch into the rows to
+    store, for example their predictions; it must keep ``key`` and
+    ``order_cols``.  Rerunning with the same ``table`` and ``checkpoint`` resumes
+    where it stopped.
     """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        first = earliest_per_key(batch, key, order_cols)
+        (transform(first) if transform else first).write.mode("append").parquet(table)
 
-    def __init__(self, table: str, key: str, columns: Sequence[str],
-                 transform: Callable[[DataFrame], DataFrame] | None = None):
-        self.table = table.rstrip("/")
-        self.key = key
-        self.columns = list(columns)
-        self.transform = transform
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        target = f"{self.table}/{BATCH_COL}={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            # Already written by an earlier attempt: still run the batch so the
-            # state store commits this version, but store nothing.
-            batch_df.write.format("noop").mode("overwrite").save()
-            return
-        new = (batch_df.where(F.col(_FIRST_SEEN) == F.col(_LAST_SEEN))
-               .select(self.key, f"{_FIRST}.*").select(*self.columns))
-        out = self.transform(new) if self.transform is not None else new
-        out.write.mode("overwrite").parquet(target)
-
-
-def run_to_completion(stream: DataFrame, key: str, order_cols: Sequence[str], table: str,
-                      checkpoint: str,
-                      transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Keep each key's first record from everything the source holds now, then stop.
-
-    Rerunning with the same ``table`` and ``checkpoint`` resumes where it stopped.
-    """
-    sink = FirstRecordSink(table, key, stream.columns, transform)
-    query = (first_records(stream, key, order_cols).writeStream
-             .outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    (stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def read_table(spark: SparkSession, table: str, schema_like: DataFrame | None = None) -> DataFrame:
-    """The stored records without the batch column (empty if nothing was stored yet)."""
+def read_earliest(spark: SparkSession, table: str, schema: StructType | str, key: str,
+                  order_cols: Sequence[str]) -> DataFrame:
+    """The earliest stored row of every key; no rows if nothing was stored yet."""
     if not path_exists(spark, table):
-        if schema_like is None:
-            raise FileNotFoundError(table)
-        return spark.createDataFrame([], schema_like.schema)
-    return spark.read.parquet(table).drop(BATCH_COL)
+        return spark.createDataFrame([], schema)
+    return earliest_per_key(spark.read.schema(schema).parquet(table), key, order_cols)

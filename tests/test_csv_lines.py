@@ -1,5 +1,7 @@
 """Parsing raw CSV export lines: quoting, terminators, reordered headers and rejection reasons."""
 
+from pyspark.sql import functions as F
+
 from keelson.sources import csv_lines
 
 HEADER_L = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
@@ -60,3 +62,25 @@ def test_laws_on_the_export_table(spark, odd):
     assert report.where("n_valid + n_rejected + 1 != n_lines").count() == 0
     total = lines.count() - lines.select("batch_id").distinct().count()
     assert catalog.ingest_manifest_csv(spark, odd).count() + catalog.csv_reject_report(spark, odd).count() == total
+
+
+def test_quotes_inside_fields_and_long_fields(spark):
+    # Made-up fields: quotes around a part only, an unclosed quote, and very long text.
+    long = "x, " * 40_000
+    lines = {
+        '1,"Doe, Mr. Al" Jr,S': ["1", '"Doe, Mr. Al" Jr', "S"],
+        'Doe "Al" Roe,,"",""""': ['Doe "Al" Roe', None, "", '"'],
+        '2,"never closed, at all': ["2", '"never closed, at all'],
+        f'3,"{long}""{long}",Q': ["3", f'{long}"{long}', "Q"],
+        "": [None],
+    }
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    for r in df.select("line", csv_lines.parse_line(F.col("line")).alias("fields")).collect():
+        assert r.fields == lines[r.line]
+
+
+def test_lines_are_parsed_once(spark, odd):
+    stored = csv_lines.classify_lines(spark.read.parquet(f"{odd}/manifest_csv.parquet"))
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the lines and once for the headers of their files.
+    assert plan.count("regexp_extract_all") == 2

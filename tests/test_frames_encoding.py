@@ -1,9 +1,11 @@
 """Stacking, filters, vocabularies, index encoding and feature vectors."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from keelson.operators.encoding import assemble, fit_index, vocabulary
+from keelson.operators.encoding import fit_index, numeric_fill, vector_assembler, vocabulary
 from keelson.operators.frames import labelled, misclassified, to_submission, union_by_name, unlabelled
 from keelson.plans import stages
 from keelson.plans.spec import PASSENGERS
@@ -23,6 +25,11 @@ def test_union_by_name_casts_text_mismatch(spark):
     assert sorted(r[0] for r in union_by_name(left, right).collect()) == ["1", "one"]
 
 
+def test_union_by_name_refuses_a_missing_column(spark):
+    with pytest.raises(AnalysisException):
+        union_by_name(spark.createDataFrame([(1, 2.0)], "id int, fare double"), spark.createDataFrame([(1,)], "id int"))
+
+
 def test_merge_gives_unlabelled_rows_a_typed_null_label(spark):
     train = spark.createDataFrame([(1, 1, "x")], "PassengerId bigint, Survived int, Name string")
     test = spark.createDataFrame([("y", 2)], "Name string, PassengerId bigint")
@@ -69,7 +76,8 @@ def test_discretized_indexes_are_plain_numbers(spark, sf0001):
 
 def test_assemble_fills_nulls(spark):
     df = spark.createDataFrame([(None, 2), (1.5, None)], "a double, b int")
-    rows = assemble(df, ["a", "b"]).select(vector_to_array("features").alias("f")).collect()
+    filled = vector_assembler(["a", "b"]).transform(numeric_fill(["a", "b"]).transform(df))
+    rows = filled.select(vector_to_array("features").alias("f")).collect()
     assert [r.f for r in rows] == [[0.0, 2.0], [1.5, 0.0]]
 
 
@@ -86,17 +94,6 @@ def test_feature_matrix_equals_assembled_vectors(spark, sf0001):
     assert arrays.where(F.size("features") != 10).count() == 0
 
 
-def test_training_and_scoring_points(spark):
-    from keelson.operators.encoding import scoring_points, training_points
-
-    df = spark.createDataFrame([(7, 1, None, 2.0), (8, None, 3.0, None)], "id bigint, y int, a double, b double")
-    train = training_points(df, "y", ["a", "b"], keep=["id"])
-    assert train.dtypes[:2] == [("id", "bigint"), ("label", "double")]
-    assert [(r.id, r.label, list(r.features)) for r in train.collect()] == [(7, 1.0, [0.0, 2.0])]
-    score = scoring_points(df, "id", ["a", "b"])
-    assert score.dtypes[0] == ("id", "bigint") and score.count() == 2
-
-
 def test_vocabulary_indexes_have_no_gaps(spark, odd):
     from keelson.plans import catalog
 
@@ -111,22 +108,10 @@ def test_vocabulary_indexes_have_no_gaps(spark, odd):
             assert n_a > n_b or (n_a == n_b and cat_a < cat_b)
 
 
-def test_semi_join_checked_both_paths(spark):
-    from keelson.operators.frames import semi_join_checked
-
-    df = spark.createDataFrame([(i % 7, i) for i in range(100)], "k int, v int")
-    keys = spark.createDataFrame([(1,), (3,)], "k int")
-    for limit in (0, 10):
-        kept = semi_join_checked(df, keys, "k", max_broadcast_rows=limit)
-        assert sorted({r.k for r in kept.collect()}) == [1, 3]
-        dropped = semi_join_checked(df, keys, "k", max_broadcast_rows=limit, anti=True)
-        assert kept.count() + dropped.count() == 100
-
-
 def test_duplicate_keys_with_a_hot_key(spark):
     from keelson.operators.profiling import duplicate_keys
 
     rows = [(1, None, "a")] * 300 + [(1, 1, "a"), (1, None, None), (2, 0, "b"), (3, None, "c"), (3, None, "c")]
     df = spark.createDataFrame(rows, "k int, y int, s string").repartition(6)
-    got = {r.k: (r.n_rows, r.n_labelled, r.n_distinct) for r in duplicate_keys(df, "k", "y", 1).collect()}
+    got = {r.k: (r.n_rows, r.n_labelled, r.n_distinct) for r in duplicate_keys(df, "k", "y").collect()}
     assert got == {1: (302, 1, 3), 3: (2, 0, 1)}

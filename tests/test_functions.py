@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import (
     equals_flag, extract_title, keyed_fold, keyed_hash, keyword_class, leading_char, letter_code,
-    recode, row_sum, to_numeric, token_count,
+    recode, row_sum, token_count,
 )
 from keelson.plans.spec import TICKET_CLASS_RULES, TITLE_GROUPS
 
@@ -35,7 +35,7 @@ def test_titles(spark):
         "nobody": None,
         "Doe, Al": None,
         "Doe, . Al": None,
-        "Doe,.Mr. Al": None,
+        "Doe,.Mr. Al": "Mr",
         None: None,
     }
     assert _one(spark, _title, list(cases)) == list(cases.values())
@@ -64,7 +64,6 @@ def test_cabins(spark):
 def test_family_size_and_fill(spark):
     df = spark.createDataFrame([(0, 0), (1, 9), (None, 1)], "a int, b int")
     assert [r[0] for r in df.select(row_sum("a", "b")).collect()] == [0, 10, None]
-    assert _one(spark, to_numeric, [None, 0, 7], "int") == [0.0, 0.0, 7.0]
 
 
 def test_equals_flag_is_exact(spark):

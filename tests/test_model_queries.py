@@ -1,9 +1,14 @@
 """Queries over the tuned tree obey their laws (the tree itself has no closed-form statement)."""
 
+import os
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.plans import catalog
+from keelson.workspace import checkpoint_root, latest_version, new_version, path_key, shared_dir
 
 
 @pytest.fixture(scope="module")
@@ -68,15 +73,60 @@ def test_scoring_queries(spark, data):
     assert scored_csv.count() == catalog.ingest_manifest_csv(spark, data_dir).count()
 
 
-def test_end_to_end_equals_saved_model_scoring_and_reruns_in_place(spark, data):
+def test_end_to_end_equals_saved_model_scoring_and_reruns_add_a_version(spark, data):
     data_dir, _ = data
-    e2e = catalog.end_to_end_submission(spark, data_dir)
+    outputs = shared_dir(spark, "end_to_end", path_key(spark, data_dir))
     sub = catalog.score_unlabelled(spark, data_dir)
-    assert e2e.exceptAll(sub).count() == 0 and sub.exceptAll(e2e).count() == 0
-    files = set(e2e.inputFiles())
-    again = catalog.end_to_end_submission(spark, data_dir)
-    assert again.exceptAll(sub).count() == 0 and sub.exceptAll(again).count() == 0
-    assert {f.rsplit("/", 2)[0] for f in again.inputFiles()} == {f.rsplit("/", 2)[0] for f in files}
+    seen = set()
+    for _ in range(2):
+        e2e = catalog.end_to_end_submission(spark, data_dir)
+        assert e2e.exceptAll(sub).count() == 0 and sub.exceptAll(e2e).count() == 0
+        newest = latest_version(spark, outputs)
+        assert all(newest in f for f in e2e.inputFiles()) and newest not in seen
+        seen.add(newest)
+    # A version that was never finished is not read.
+    os.makedirs(new_version(spark, outputs).removeprefix("file://"))
+    assert latest_version(spark, outputs) == newest
+
+
+def test_another_application_scores_with_the_saved_model(spark, data):
+    data_dir, _ = data
+    script = f"""
+from pyspark.sql import SparkSession
+from keelson.plans import catalog, stages
+stages.train = None  # a second training would fail
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", {checkpoint_root(spark)!r}).getOrCreate())
+print("rows", catalog.score_unlabelled(spark, {data_dir!r}).count())
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    # The test session's own gateway must not be handed on.
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "_PYSPARK"))}
+    run = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, cwd=root, env=env)
+    assert f"rows {catalog.score_unlabelled(spark, data_dir).count()}" in run.stdout, run.stderr[-2000:]
+
+
+def test_folds_leaves_and_features_explain_the_tuned_tree(spark, data):
+    data_dir, report = data
+    folds = catalog.cv_fold_auc(spark, data_dir).where(F.col("grid_id") == report.grid_id).collect()
+    assert sorted(r.fold for r in folds) == [0, 1, 2, 3] and sum(r.n_test for r in folds) == report.n_train
+    assert abs(sum(r.auc for r in folds) / 4 - report.mean_auc) < 1e-9
+    leaves = catalog.leaf_calibration(spark, data_dir).collect()
+    held = catalog.holdout_error(spark, data_dir).first()
+    assert sum(r.n_test for r in leaves) == held.n_test
+    wrong = sum(r.n_test * (1 - r.test_rate if r.train_rate > 0.5 else r.test_rate) for r in leaves if r.n_test)
+    assert round(wrong) == held.n_wrong
+    losses = {r.feature: r for r in catalog.feature_ablation(spark, data_dir).collect()}
+    assert len(losses) == 11 and losses["none"].auc_loss == 0
+    assert abs(losses["none"].mean_auc - report.mean_auc) < 0.01
+
+
+def test_export_report_covers_every_export(spark, data):
+    data_dir, _ = data
+    report = {r.batch_id: r for r in catalog.export_model_report(spark, data_dir).collect()}
+    for r in catalog.csv_batch_report(spark, data_dir).collect():
+        assert report[r.batch_id].n_rows == r.n_valid
+        assert (report[r.batch_id].error_rate is not None) == (r.has_label and r.n_valid > 0)
 
 
 def test_submissions_are_headed_csv(spark, data):

@@ -30,42 +30,49 @@ def test_earliest_per_key_on_ties(spark):
     assert got == [(1, 9, 5), (2, 1, 1)]
 
 
-def test_restart_and_replay_give_the_batch_result(spark, feed, tmp_path):
+@pytest.mark.parametrize("order", [(1, 2, 3, 4), (4, 3, 2, 1)])
+def test_restart_and_replay_give_the_batch_result(spark, feed, tmp_path, order):
     src = tmp_path / "landing"
     staged = tmp_path / "staged"
     _write_chunks(feed, str(staged), 4)
     os.makedirs(src)
-    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    out = tmp_path / "out"
 
-    def land(i):
-        chunk = staged / f"part-{i:03d}"
-        for f in os.listdir(chunk):
-            if f.endswith(".parquet"):
-                os.link(chunk / f, src / f"chunk-{i:03d}.parquet")
+    def run(*steps):
+        for i in steps:
+            for f in os.listdir(staged / f"part-{i:03d}"):
+                if f.endswith(".parquet"):
+                    os.link(staged / f"part-{i:03d}" / f, src / f"part-{i:03d}.parquet")
+        return boarding.ingest(boarding.feed_stream(spark, str(src), max_files_per_trigger=1), str(out), PASSENGERS)
 
-    schema_glob = "chunk-*.parquet"
-    for step in (1, 2):
-        land(step)
-        stream = boarding.feed_stream(spark, str(src), schema_glob, max_files_per_trigger=1)
-        boarding.ingest(stream, table, ckpt, PASSENGERS)
+    run(order[0])
+    run(order[1])
     # Forget that the last batch was committed, as if the job stopped right after writing it.
-    commits = sorted(os.listdir(f"{ckpt}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
-    last = [c for c in commits if c.isdigit()][-1]
-    os.remove(f"{ckpt}/commits/{last}")
-    crc = f"{ckpt}/commits/.{last}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
-    for step in (3, 4):
-        land(step)
-    stream = boarding.feed_stream(spark, str(src), schema_glob, max_files_per_trigger=1)
-    boarding.ingest(stream, table, ckpt, PASSENGERS)
-
-    got = boarding.read_ingested(spark, table).select(*feed.columns)
+    commits = out / "checkpoint" / "commits"
+    last = max((c for c in os.listdir(commits) if c.isdigit()), key=int)
+    os.remove(commits / last)
+    if os.path.exists(commits / f".{last}.crc"):
+        os.remove(commits / f".{last}.crc")
+    got = run(*order[2:]).select(*feed.columns)
     want = boarding.kept_records(feed, PASSENGERS)
-    assert got.count() == got.select("PassengerId").distinct().count()
     assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in want.collect())
 
 
+def test_registered_job_goes_on_with_new_files(spark, feed, tmp_path):
+    from keelson.plans import catalog
+
+    folder = tmp_path / "boarding_feed.parquet"
+    _write_chunks(feed, str(tmp_path / "staged"), 2)
+    os.makedirs(folder)
+    for i in (2, 1):
+        for f in os.listdir(tmp_path / "staged" / f"part-{i:03d}"):
+            if f.endswith(".parquet"):
+                os.link(tmp_path / "staged" / f"part-{i:03d}" / f, folder / f"part-{i}.parquet")
+        got = catalog.stream_ingest_boarding(spark, str(tmp_path))
+        want = boarding.kept_records(spark.read.parquet(str(folder)), PASSENGERS)
+        assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in want.select(*got.columns).collect())
+
+
 def test_stream_scores_equal_batch_scores(spark, sf0001):
     from keelson.plans import catalog, stages
     from keelson.plans.manifests import Manifests, tuned_model

@@ -1,13 +1,13 @@
 """Tree fitting, the nested-depth grid search, rules and saved models."""
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import functions as F
 
 from keelson.operators import tree_nodes
-from keelson.operators.encoding import assemble
-from keelson.operators.trees import cross_validate, fit_tree, grid_search
+from keelson.operators.trees import cross_validate, fit_tree, fold_aucs, grid_search
 from keelson.plans import stages
 from keelson.plans.manifests import Manifests
 from keelson.plans.spec import PASSENGERS, GridPoint
@@ -23,7 +23,7 @@ def points(spark, sf0001):
 
 def test_depth_one_split_case(spark):
     df = spark.createDataFrame([(1.0, 0.0), (2.0, 0.0), (6.0, 1.0), (7.0, 1.0)], "x double, label double")
-    tree = tree_nodes.from_model(fit_tree(assemble(df, ["x"]), "gini", 8, 1))
+    tree = tree_nodes.from_model(fit_tree(VectorAssembler(inputCols=["x"], outputCol="features").transform(df), "gini", 8, 1))
     assert tree.threshold == 4.0 and tree.left.prediction == 0 and tree.right.prediction == 1
 
 
@@ -36,7 +36,7 @@ def test_cut_deep_tree_equals_direct_fit(points, impurity, bins):
         cut = tree_nodes.truncate(deep, depth)
         assert tree_nodes.from_model(direct) == cut
         scored = direct.transform(points).select(
-            (vector_to_array("rawPrediction")[1] == tree_nodes.class_count_expr(cut, feats)).alias("ok"))
+            (vector_to_array("rawPrediction")[1] == tree_nodes.leaf_value_expr(cut, feats, lambda n: float(n.counts[1]))).alias("ok"))
         assert scored.where(~F.col("ok")).count() == 0
 
 
@@ -77,3 +77,8 @@ def test_saved_pipeline_scores_unseen_values_like_the_fitted_one(spark, sf0001,
     b = stages.score(rows, loaded, PASSENGERS)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert b.where(F.col("Survived").isNull()).count() == 0
+
+
+def test_bounded_search_still_scores_every_row(points):
+    aucs, rows = fold_aucs(points, [GridPoint(1, "gini", 8, 2)], "fold", 4, search_rows=400)
+    assert sum(rows) == points.count() and all(0 <= a <= 1 for a in aucs[0])
