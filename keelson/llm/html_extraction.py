@@ -1,11 +1,12 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template.  Each page's tree of block elements is
-aligned with those of other pages of its host by simple tree matching.  Aligned
-nodes that always hold the same text belong to the template; slots whose text
-varies hold content.  Where a page marks its article, all of it is content, also
-what other pages repeat.  Elements that are never content, such as menus, forms
-and adverts, are left out in any case, because their text often varies as well.
+aligned with those of other pages of its host by simple tree matching.  Text that
+stands in the same slot of all of them belongs to the template; slots whose text
+varies hold content.  An element with varying paragraphs or headings is content as
+a whole, also where other pages repeat one of its paragraphs.  Elements that are
+never content, such as menus, forms and adverts, are left out before the
+alignment, because their text often varies as well.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import re
 import zlib
 from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,12 @@ _NEVER = frozenset("aside button dialog footer form head iframe nav noscript scr
 _NAMES = re.compile(r"(^|[\s_-])(ads?|adverts?|advertisement|sponsor(ed)?|promo|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
                     r"menu|nav|navbar|navigation|breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|replies|disqus|related|share|social)($|[\s_-])", re.I)
 _CLOSED_BY_SAME = frozenset("dd dt li option p td th tr".split())
+#: Parts of running text: where they vary, the element around them is content.
+_RUNNING = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
+#: The page as a whole, which is never content as a whole.
+_WHOLE = ("", "html", "body")
+#: Pages of a host that teach its template.
+_SAMPLES = 4
 #: Deeper blocks join the block at this depth.
 _DEPTH = 100
 #: Largest total size of templates that is sent to every executor; beyond it, pages and templates are joined by host.
@@ -41,12 +47,33 @@ _BROADCAST_BYTES = 32_000_000
 
 
 class _Node:
-    __slots__ = ("kids", "label", "never", "main", "texts")
+    __slots__ = ("kids", "label", "main", "never", "slot", "tag", "texts", "up")
 
-    def __init__(self, label: str, never: bool = False, main: bool = False):
-        self.label, self.never, self.main = label, never, main
+    def __init__(self, up: _Node | None = None, tag: str = "", label: str = "", never: bool = False, main: bool = False):
+        self.up, self.tag, self.label, self.never, self.main = up, tag, label, never, main
         self.kids: list[_Node] = []
         self.texts: list[int] = []
+        self.slot: _Slot | None = None
+
+
+class _Slot:
+    """Elements of one label below one slot, with the hashes of their texts and of those that all templates share."""
+
+    __slots__ = ("kids", "label", "shared", "texts")
+
+    def __init__(self, nodes: list[_Node]):
+        self.label, self.texts = nodes[0].label, {t for n in nodes for t in n.texts}
+        self.shared: set[int] | None = None
+        alike: dict[str, list[_Node]] = {}
+        for node in nodes:
+            node.slot = self
+            for kid in node.kids:
+                if not kid.never:
+                    alike.setdefault(kid.label, []).append(kid)
+        self.kids = [_Slot(same) for same in alike.values()]
+
+    def tree(self) -> list:
+        return [self.label, sorted(self.texts), [kid.tree() for kid in self.kids]]
 
 
 class _Page(HTMLParser):
@@ -54,7 +81,7 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("")
+        self.root = _Node()
         self.open, self.parts, self.blocks = [self.root], [], []
         self.feed(html)
         self.close()
@@ -66,7 +93,7 @@ class _Page(HTMLParser):
         if text:
             node = self.open[-1]
             node.texts.append(zlib.crc32(text.encode("utf-8", "replace")))
-            self.blocks.append((node, text))
+            self.blocks.append((node, node.texts[-1], text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br" or tag not in _BLOCKS:
@@ -75,8 +102,7 @@ class _Page(HTMLParser):
             return
         self._flush()
         top = self.open[-1]
-        name = top.label.partition(".")[0]
-        if len(self.open) > 1 and (name == "p" or name == tag and tag in _CLOSED_BY_SAME):
+        if len(self.open) > 1 and (top.tag == "p" or top.tag == tag and tag in _CLOSED_BY_SAME):
             self.open.pop()
             top = self.open[-1]
         if tag in _EMPTY or len(self.open) > _DEPTH:
@@ -84,7 +110,8 @@ class _Page(HTMLParser):
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         main = top.main or tag in ("article", "main")
         never = top.never or tag in _NEVER or tag == "header" and not top.main or bool(names) and tag != "body" and bool(_NAMES.search(names))
-        node = _Node(f"{tag}.{names}" if names else tag, never, main and not never)
+        kinds = " ".join(w for k, v in attrs if k == "class" and v and tag != "body" for w in v.split() if w.isalpha())
+        node = _Node(top, tag, f"{tag}.{kinds}", never, main and not never)
         top.kids.append(node)
         self.open.append(node)
 
@@ -92,7 +119,7 @@ class _Page(HTMLParser):
         if tag in _BLOCKS:
             self._flush()
             for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i].label.partition(".")[0] == tag:
+                if self.open[i].tag == tag:
                     del self.open[i:]
                     break
 
@@ -100,64 +127,88 @@ class _Page(HTMLParser):
         self.parts.append(data)
 
 
-def _folded(nodes: list[_Node]) -> tuple[str, list[int], list]:
-    """Label, text hashes and children of a slot: neighbours with one label, such as paragraphs, share a slot."""
-    kids = [_folded(list(same)) for _, same in groupby((k for n in nodes for k in n.kids), key=lambda k: k.label)]
-    return nodes[0].label, [t for n in nodes for t in n.texts], kids
-
-
-def _match(a: tuple, b: tuple, pairs: list) -> int:
-    """Simple tree matching: the most nodes of two trees that can be paired in order; lists the paired nodes."""
-    if a[0] != b[0]:
+def _match(page: _Slot, template: list, pairs: list) -> int:
+    """Simple tree matching: the most slots of two trees that can be paired in order; lists the pairs."""
+    label, texts, others = template
+    if page.label != label:
         return 0
-    rows = [[(0, [])] * (len(b[2]) + 1)]
-    for x in a[2]:
-        row = [(0, [])]
-        for j, y in enumerate(b[2], 1):
-            inner: list = []
-            size = _match(x, y, inner)
-            best = max(rows[-1][j], row[-1], key=lambda cell: cell[0])
-            row.append((rows[-1][j - 1][0] + size, [*rows[-1][j - 1][1], inner]) if size and rows[-1][j - 1][0] + size > best[0] else best)
-        rows.append(row)
-    pairs.append((a, b))
-    for inner in rows[-1][-1][1]:
-        pairs.extend(inner)
-    return rows[-1][-1][0] + 1
-
-
-@lru_cache(maxsize=64)
-def _tree(template: str) -> tuple:
+    inner: dict[tuple[int, int], tuple[int, list]] = {}
+    most = [[0] * (len(others) + 1)]
+    for i, kid in enumerate(page.kids, 1):
+        row = [0]
+        for j, other in enumerate(others, 1):
+            below: list = []
+            size = _match(kid, other, below)
+            if size:
+                inner[i, j] = size, below
+            row.append(max(most[-1][j], row[-1], most[-1][j - 1] + size))
+        most.append(row)
+    pairs.append((page, texts))
+    i, j = len(page.kids), len(others)
+    while i and j:
+        size, below = inner.get((i, j), (0, []))
+        if size and most[i][j] == most[i - 1][j - 1] + size:
+            pairs.extend(below)
+            i, j = i - 1, j - 1
+        elif most[i][j] == most[i - 1][j]:
+            i -= 1
+        else:
+            j -= 1
+    return most[-1][-1] + 1
+
+
+@lru_cache(maxsize=256)
+def _tree(template: str) -> list:
     return json.loads(template)
 
 
-def _constant(page: _Page, templates: list[str]) -> set[int]:
-    """Hashes of texts that stand in the same slot of other pages of the host that differ from this one."""
-    mine, constant = _folded([page.root]), set()
+def _learn(page: _Page, templates: list[str]) -> bool:
+    """Note in the page's slots which texts all templates share; False if no template differs from the page."""
+    mine, learned = _Slot([page.root]), False
     for template in templates:
-        other, pairs = _tree(template), []
-        _match(mine, other, pairs)
-        same = [set(a[1]) & set(b[1]) for a, b in pairs]
-        if any(set(a[1]) != set(b[1]) for a, b in pairs):
-            constant.update(*same)
-    return constant
+        pairs: list = []
+        _match(mine, _tree(template), pairs)
+        if any(slot.texts != set(texts) for slot, texts in pairs):
+            learned = True
+            for slot, texts in pairs:
+                slot.shared = (slot.texts if slot.shared is None else slot.shared).intersection(texts)
+    return learned
+
+
+def _content(blocks: list[tuple[_Node, int, str]]) -> list[tuple[_Node, int, str]]:
+    """Blocks that vary between the host's pages, and those that share an element with varying paragraphs."""
+    varying = {id(b) for b in blocks if b[1] not in (b[0].slot.shared or ())}
+    regions = set()
+    for b in blocks:
+        node = b[0]
+        if id(b) in varying and node.tag not in _WHOLE:
+            regions.add(id(node.up if node.tag in _RUNNING and node.up.tag not in _WHOLE else node))
+
+    def inside(node: _Node | None) -> bool:
+        while node is not None and id(node) not in regions:
+            node = node.up
+        return node is not None
+
+    return [b for b in blocks if id(b) in varying or inside(b[0])]
 
 
 def main_text(html: str | None, templates: list[str]) -> str:
     """Content blocks of ``html`` in page order, one to a line.
 
-    Within an article every block is content.  A page that marks no article
-    gives the blocks that its host's ``templates`` don't hold.
+    ``templates`` are the block trees of pages of the same host.  If content was
+    found inside a marked article, what varies outside it is left out.  Without a
+    template that differs from the page, or if nothing varies, the marked article
+    counts as content; a page with neither template nor article is kept whole.
     """
     page = _Page(html or "")
-    blocks = [(node, text) for node, text in page.blocks if not node.never]
-    if any(node.main for node, _ in blocks):
-        return "\n".join(text for node, text in blocks if node.main)
-    constant = _constant(page, templates)
-    return "\n".join(text for _, text in blocks if zlib.crc32(text.encode("utf-8", "replace")) not in constant)
+    blocks = [b for b in page.blocks if not b[0].never]
+    found = _content(blocks) if _learn(page, templates) else blocks
+    marked = [b for b in found if b[0].main] or [b for b in blocks if b[0].main]
+    return "\n".join(text for _, _, text in marked or found)
 
 
 def _skeleton(html: str | None) -> str:
-    return json.dumps(_folded([_Page(html or "").root]), separators=(",", ":"))
+    return json.dumps(_Slot([_Page(html or "").root]).tree(), separators=(",", ":"))
 
 
 def _host(url: Column) -> Column:
@@ -165,20 +216,23 @@ def _host(url: Column) -> Column:
 
 
 def host_templates(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
-    """``host`` and ``templates``: the block trees of two pages with content of every host.
+    """``host`` and ``templates``: the block trees of up to four pages with content of every host.
 
     The pages are chosen by a hash of their key, so the choice does not depend on
-    order; hosts are counted by partial aggregation, however many pages they have.
+    order; hosts are sampled by partial aggregation, however many pages they have.
     """
     @F.pandas_udf("string")
     def skeleton(pages: pd.Series) -> pd.Series:
         return pd.Series([_skeleton(h) for h in pages], dtype=object)
 
     pages = pages.where(F.length(html) > 0)
-    narrow = pages.select(_host(F.col(url)).alias("host"), F.xxhash64(key, url).alias("pick"))
-    chosen = narrow.groupBy("host").agg(F.min("pick").alias("a"), F.max("pick").alias("b"))
-    chosen = chosen.select("host", F.explode(F.array_distinct(F.array("a", "b"))).alias("pick"))
-    picked = pages.select(_host(F.col(url)).alias("host"), F.xxhash64(key, url).alias("pick"), F.col(html).alias("html"))
+    pick = F.xxhash64(key, url).alias("pick")
+    # Flipping the top bits gives each sample its own order of hashes; flipping them back gives the hash.
+    flips = [F.lit((i << 62) - (2**64 if i > 1 else 0)).cast("bigint") for i in range(_SAMPLES)]
+    chosen = pages.select(_host(F.col(url)).alias("host"), pick).groupBy("host").agg(
+        F.array(*[F.min(F.col("pick").bitwiseXOR(f)).bitwiseXOR(f) for f in flips]).alias("picks"))
+    chosen = chosen.select("host", F.explode(F.array_distinct("picks")).alias("pick"))
+    picked = pages.select(_host(F.col(url)).alias("host"), pick, F.col(html).alias("html"))
     trees = picked.join(chosen, ["host", "pick"], "left_semi").groupBy("host", "pick").agg(F.min("html").alias("html"))
     return trees.select("host", skeleton("html").alias("tree")).groupBy("host").agg(F.collect_list("tree").alias("templates"))
 

@@ -29,6 +29,24 @@ def test_pages_of_a_host_teach_its_template(spark):
     assert he.extract_main_text(pages.drop("templates").limit(0)).count() == 0
 
 
+def test_slots_that_vary_decide_within_a_marked_article():
+    page = ("<body>Visitor {0}<div class='post n{0}'><article><div>Terms apply</div><div><h1>Title {0}</h1><p>Shared passage</p><p>Text {0}</p></div>"
+            "</article></div><p>Late news {0}</p>All rights reserved")
+    templates = [he._skeleton(page.format(n)) for n in (1, 2, 3)]
+    assert he.main_text(page.format(9), templates) == "Title 9\nShared passage\nText 9"
+    assert he.main_text(page.format(1), templates[:1]) == "Terms apply\nTitle 1\nShared passage\nText 1"
+    unmarked = page.replace("article", "section")
+    templates = [he._skeleton(unmarked.format(n)) for n in (1, 2, 3)]
+    assert he.main_text(unmarked.format(9), templates) == "Visitor 9\nTitle 9\nShared passage\nText 9\nLate news 9"
+
+
+def test_matching_pairs_slots_in_order():
+    page, template = "<ul><li>a</ul><p>b</p><table><td>c</table>", "<ol><li>x</ol><table><td>c</table><p>y</p>"
+    pairs = []
+    size = he._match(he._Slot([he._Page(page).root]), he.json.loads(he._skeleton(template)), pairs)
+    assert size == len(pairs) == 3 and {slot.label for slot, _ in pairs} == {"", "table.", "td."}
+
+
 def test_given_pages_keep_all_paragraphs(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     html = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
