@@ -2,12 +2,13 @@
 
 The reference is the whole document table, indexed in blocks.  An anchor is the
 smallest hash among the short word groups of a window; equal windows have equal
-anchors, so an anchor's block holds every place where the window can stand.
-Each run of windows around an anchor is parsed greedily against its block: the
-longest stretch that stands earlier becomes a factor.  Factors are checked
-window by window at their ends, so that a passage that starts in one factor and
-ends in the next is found as well.  Words covered by earlier-standing windows
-are removed; the first place of every passage stays.
+anchors, so an anchor's block holds every place where the window can stand, and
+each run of windows around an anchor is parsed against that block alone.  A
+factor copies words from the first place where they stand and goes on as long as
+the words go on alike there; it is at least one window long.  The next factor is
+sought from the very next window, so a passage that starts in one factor and
+ends in another is found as well.  Words in factors are removed; the first place
+of every passage stays.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ _NULL_KEY = -2**63
 _DOC = np.dtype([("key", "<i8"), ("text_hash", "<i8")])
 _RUN = np.dtype([("anchor", "<u8"), ("doc", "<u4"), ("at", "<u4"), ("n", "<u4")])
 _SENT = pa.schema([("block", pa.int32()), ("docs", pa.binary()), ("runs", pa.binary()), ("windows", pa.binary()),
-                   ("key", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
-_SENT_DDL = "block int, docs binary, runs binary, windows binary, key long, text_hash long, start int, stop int"
-_SPANS_DDL = "key long, text_hash long, start int, stop int"
+                   ("key", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
+                   ("source_key", pa.int64()), ("source_start", pa.int32())])
+_FACTORS_DDL = "key long, text_hash long, start int, stop int, source_key long, source_start int"
+_SENT_DDL = f"block int, docs binary, runs binary, windows binary, {_FACTORS_DDL}"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -66,12 +68,17 @@ def _smallest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - span)], values[size - span:]) if size > span else values
 
 
-def _covered(docs: np.ndarray, doc: np.ndarray, at: np.ndarray, window: int) -> dict[str, np.ndarray]:
-    """Word spans that the windows at ``at`` cover, one for each unbroken stretch.  Sorted by document and place."""
-    new = np.flatnonzero((np.diff(doc) != 0) | (np.diff(at.astype(np.int64)) > window)) + 1
-    first, last = np.r_[0, new][:len(doc)], np.r_[new, len(doc)][:len(doc)] - 1
-    owner = docs[doc[first]]
-    return {"key": owner["key"], "text_hash": owner["text_hash"], "start": at[first].astype(np.int32), "stop": (at[last] + window).astype(np.int32)}
+def _factors(docs: np.ndarray, place: np.ndarray, source: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """Factors of the windows at ``place``, in order, whose words also stand at ``source``.
+
+    Places are a document number in the upper and a word number in the lower 32 bits.
+    """
+    ends = np.flatnonzero((np.diff(place) != 1) | (np.diff(source) != 1)) + 1
+    first, last = np.r_[0, ends][:len(place)], np.r_[ends, len(place)][:len(place)] - 1
+    owner, low = docs[place[first] >> 32], 2**32 - 1
+    return {"key": owner["key"], "text_hash": owner["text_hash"],
+            "start": (place[first] & low).astype(np.int32), "stop": ((place[last] & low) + window).astype(np.int32),
+            "source_key": docs[source[first] >> 32]["key"], "source_start": (source[first] & low).astype(np.int32)}
 
 
 def _chunk_rows(texts: dict[tuple[int, int], str], window: int, blocks: int) -> pa.RecordBatch:
@@ -98,11 +105,14 @@ def _chunk_rows(texts: dict[tuple[int, int], str], window: int, blocks: int) ->
         hashes = _rolling(words, window)[places]
         anchors = _smallest(_rolling(words, _GROUP), window - _GROUP + 1)[places]
         order = np.argsort(hashes, kind="stable")
-        again = np.zeros(len(places), bool)
-        again[order[1:]] = np.diff(hashes[order]) == 0
+        new = np.r_[True, np.diff(hashes[order]) != 0][:len(order)]
+        source = np.empty(len(order), np.int64)
+        source[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        again = source != np.arange(len(order))
         doc = owner[places]
         at = (places - begins[doc]).astype(np.uint32)
-        found = {name: values.tolist() for name, values in _covered(docs, doc[again], at[again], window).items()}
+        place = (doc.astype(np.int64) << 32) + at
+        found = {name: values.tolist() for name, values in _factors(docs, place[again], place[source[again]], window).items()}
         for i, span in enumerate(zip(*found.values())):
             add(block=i % blocks, **dict(zip(found, span)))
         places, doc, at, hashes, anchors = (x[~again] for x in (places, doc, at, hashes, anchors))
@@ -128,8 +138,8 @@ def _chunk_rows(texts: dict[tuple[int, int], str], window: int, blocks: int) ->
 
 
 def _parse_block(window: int):
-    """Parse all runs of a reference block against each other; gives the spans that stand earlier."""
-    schema = pa.schema([_SENT.field(c) for c in ("key", "text_hash", "start", "stop")])
+    """Parse all runs of a reference block against the block; gives the factors."""
+    schema = pa.schema([f for f in _SENT if f.name not in ("block", "docs", "runs", "windows")])
 
     def parse(rows: pa.Table) -> pa.Table:
         out = [rows.filter(pc.is_valid(rows["start"])).select(schema.names).cast(schema)]
@@ -142,25 +152,28 @@ def _parse_block(window: int):
             short = np.frombuffer(b"".join(sent["windows"]), "<u4")
             n = runs["n"].astype(np.int64)
             inner = np.arange(len(short)) - np.repeat(np.cumsum(n) - n, n)
-            place = np.repeat((rank[runs["doc"] + shift].astype(np.uint64) << np.uint64(32)) + runs["at"], n) + inner.astype(np.uint64)
+            place = np.repeat((rank[runs["doc"] + shift].astype(np.int64) << 32) + runs["at"], n) + inner
             del inner
             whole = np.repeat(runs["anchor"], n) ^ (short * np.uint64(_BASE))
             order = np.argsort(whole)
             whole, place = whole[order], place[order]
             starts = np.r_[0, np.flatnonzero(np.diff(whole)) + 1]
-            first = np.minimum.reduceat(place, starts)
-            repeated = np.sort(place[place > np.repeat(first, np.diff(np.r_[starts, len(place)]))])
-            found = _covered(ranked, (repeated >> np.uint64(32)).astype(np.int64), (repeated & np.uint64(2**32 - 1)).astype(np.int64), window)
-            out.append(pa.Table.from_pydict(found, schema))
+            source = np.repeat(np.minimum.reduceat(place, starts), np.diff(np.r_[starts, len(place)]))
+            again = place > source
+            place, source = place[again], source[again]
+            order = np.argsort(place)
+            out.append(pa.Table.from_pydict(_factors(ranked, place[order], source[order], window), schema))
         return pa.concat_tables(out)
 
     return parse
 
 
-def repeated_spans(df: DataFrame, window: int = 20) -> DataFrame:
-    """Word spans ``start`` to ``stop`` (exclusive) whose windows stand earlier, by ``key`` and ``text_hash``.
+def repeated_factors(df: DataFrame, window: int = 20) -> DataFrame:
+    """Factors: word spans ``start`` to ``stop`` (exclusive), by ``key`` and ``text_hash``, that stand earlier.
 
-    ``df`` has the columns key, text_hash and text.  Spans of a document may overlap.
+    ``df`` has the columns key, text_hash and text.  The words of a factor also
+    stand from word ``source_start`` of the text with key ``source_key``.  Factors
+    of a text may overlap.
     """
     if window < _GROUP:
         raise ValueError(f"a window needs at least {_GROUP} words")
@@ -181,7 +194,7 @@ def repeated_spans(df: DataFrame, window: int = 20) -> DataFrame:
             yield _chunk_rows(texts, window, blocks)
 
     sent = df.select("key", "text_hash", "text").mapInArrow(index, _SENT_DDL)
-    return sent.groupBy("block").applyInArrow(_parse_block(window), _SPANS_DDL)
+    return sent.groupBy("block").applyInArrow(_parse_block(window), _FACTORS_DDL)
 
 
 def remove_repeated(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = 20) -> DataFrame:
@@ -194,7 +207,7 @@ def remove_repeated(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     words and give an empty ``kept``.
     """
     inner = df.withColumns({"_key": F.coalesce(F.col(key).cast("bigint"), F.lit(_NULL_KEY)), "_hash": F.xxhash64(text)})
-    spans = repeated_spans(inner.select(F.col("_key").alias("key"), F.col("_hash").alias("text_hash"), F.col(text).alias("text")), window)
+    spans = repeated_factors(inner.select(F.col("_key").alias("key"), F.col("_hash").alias("text_hash"), F.col(text).alias("text")), window)
     spans = spans.groupBy(F.col("key").alias("_key"), F.col("text_hash").alias("_hash")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
 

@@ -47,11 +47,13 @@ def test_documents_match_brute_force(documents, spark):
 def test_many_chunks_and_blocks_change_nothing():
     rows = made_documents()
     sent = pa.Table.from_batches([sd._chunk_rows({(i, 7): t for i, t in rows[a:a + 9]}, 20, 13) for a in range(0, len(rows), 9)])
-    spans = {}
+    spans, texts = {}, {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in rows}
     for block in range(13):
         found = sd._parse_block(20)(sent.filter(pc.equal(sent["block"], block))).to_pydict()
-        for key, start, stop in zip(found["key"], found["start"], found["stop"]):
+        for key, _, start, stop, source, at in zip(*found.values()):
             spans.setdefault(key, set()).update(range(start, stop))
+            assert (source, at) < (key, start) and stop - start >= 20
+            assert texts[source][at:at + stop - start] == texts[key][start:stop]
     assert {i: len(spans.get(i, ())) for i, _ in rows} == {i: x[1] for i, x in plain_removal(rows).items()}
 
 
