@@ -29,8 +29,8 @@ from keelson.workspace import fresh_dir
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _NULL_KEY = -2**63
-#: Records to a file and captures to an index block.
-_FILE_RECORDS, _BLOCK_CAPTURES = 5_000, 2_000
+#: Captures to an index block.
+_BLOCK_CAPTURES = 2_000
 _CAPTURE = "surt string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, file string, at long, size long"
 _CAPTURES = pa.schema([("surt", pa.string()), ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("file", pa.string()), ("at", pa.int64()), ("size", pa.int64())])
@@ -65,9 +65,12 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return packer.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def write_archives(pages: DataFrame, date: str, least_bytes: int = 0) -> str:
+def write_archives(pages: DataFrame, date: str, least_bytes: int = 0, file_bytes: int = 64_000_000) -> str:
     """Write one record per row of ``pages`` (page_id, url, html) and return the new folder.
 
+    A file is closed once it holds ``file_bytes``, however large its records are,
+    because files are written and read back in one piece.
+
     Null html is an empty payload.  Of equal payloads of at least ``least_bytes``
     the one with the smallest page_id is kept whole and the others refer to it;
     rows that repeat that page_id are kept whole too.  Rows without page_id refer
@@ -79,16 +82,22 @@ def write_archives(pages: DataFrame, date: str, least_bytes: int = 0) -> str:
     first = narrow.groupBy("sha").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = narrow.join(first, "sha").where("refers_to is not null and key <> refers_to").select("key", "sha", "refers_to").distinct()
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                out = [_record(*(v.as_py() for v in row), date) for row in zip(*batch.slice(at, 200).columns)]
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
+            for row in zip(*batch.columns):
+                held.append(_record(*(v.as_py() for v in row), date))
+                size += len(held[-1])
+                if size >= file_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"\0".join(held)], pa.binary())], ["file"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([b"\0".join(held)], pa.binary())], ["file"])
 
     joined = rows.join(revisits, ["key", "sha"], "left").select("page_id", "url", "payload", "refers_to")
     folder = fresh_dir(pages.sparkSession, "archives")
-    (joined.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", _FILE_RECORDS).text(folder))
+    (joined.mapInArrow(files, "file binary").select(F.col("file").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(folder))
     return folder
 
 

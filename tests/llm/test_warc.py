@@ -1,7 +1,8 @@
 import base64
+import glob
 import gzip
 import hashlib
-import glob
+import os
 
 import pytest
 
@@ -46,6 +47,14 @@ def test_files_are_plain_multi_member_gzip(pages, spark):
     assert data.count(b"WARC/1.1\r\nWARC-Type") == len(pages[1])
 
 
+def test_files_are_closed_by_size(pages, spark):
+    table = spark.read.parquet(f"{pages[0]}/pages.parquet").coalesce(1)
+    folder = warc.write_archives(table, "2026-01-01T00:00:00Z", file_bytes=10_000)
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{folder.removeprefix('file:')}/part-*")]
+    assert len(sizes) > 5 and max(sizes) < 12_000
+    assert warc.read_captures(spark, folder).count() == len(pages[1])
+
+
 def test_empty_table(pages, spark, tmp_path):
     spark.read.parquet(f"{pages[0]}/pages.parquet").limit(0).write.parquet(str(tmp_path / "none/pages.parquet"))
     assert warc.archived_pages(spark, str(tmp_path / "none")).count() == 0
