@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -50,7 +51,7 @@ def test_many_chunks_and_blocks_change_nothing():
     spans, texts = {}, {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in rows}
     for block in range(13):
         found = sd._parse_block(20)(sent.filter(pc.equal(sent["block"], block))).to_pydict()
-        for key, _, start, stop, source, at in zip(*found.values()):
+        for key, _, start, stop, source, _, at in zip(*found.values()):
             spans.setdefault(key, set()).update(range(start, stop))
             assert (source, at) < (key, start) and stop - start >= 20
             assert texts[source][at:at + stop - start] == texts[key][start:stop]
@@ -64,3 +65,29 @@ def test_repeated_rows_and_keys_keep_a_copy(spark):
     got = sorted((r.doc_id or 0, r.n_words, r.n_removed, r.kept) for r in sd.remove_repeated(df).collect())
     assert got == [(0, 40, 0, text), (0, 40, 0, text), (5, 40, 40, ""), (5, 41, 40, "other"), (6, 0, 0, "")]
     assert sd.remove_repeated(df.limit(0)).count() == 0
+
+
+def test_passages_around_a_frequent_line_are_not_mixed_up():
+    rng = random.Random(3)
+    lines = ([f"l{i}w{j}" for j in range(8)] for i in range(20_000))
+    line = min(lines, key=lambda x: int(sd._rolling(sd._hashed([w.encode() for w in x]), 8)[0]))
+    make = lambda: " ".join([f"{rng.getrandbits(40):x}" for _ in range(12)] + line + [f"{rng.getrandbits(40):x}" for _ in range(12)])
+    chunks = [{(i, 7): make() for i in range(a, a + 4000)} for a in range(0, 40_000, 4000)]
+    frequent = sd._anchors(sd._hashed(chunks[0][0, 7].encode().split()), 20)[5:6]
+    sent = pa.Table.from_batches([sd._chunk_rows(texts, 20, 8) for texts in chunks])
+    assert sum(sd._parse_block(20)(sent.filter(pc.equal(sent["block"], b))).num_rows for b in range(8)) == 0
+    repeated = [*chunks[:2], {(50_000 + i, 7): chunks[0][i, 7] for i in range(100)}]
+    sent = pa.Table.from_batches([sd._chunk_rows(texts, 20, 8, frequent) for texts in repeated])
+    sizes = [sum(map(len, sent.filter(pc.equal(sent["block"], b))["windows"].to_pylist())) for b in range(8)]
+    assert max(sizes) < 1.2 * np.mean(sizes)
+    found = [sd._parse_block(20)(sent.filter(pc.equal(sent["block"], b))).to_pydict() for b in range(8)]
+    assert {(k, k - 50_000) for k in range(50_000, 50_100)} == {x for f in found for x in zip(f["key"], f["source_key"])}
+
+
+def test_words_that_differ_from_their_source_stay(spark, monkeypatch):
+    words = [f"w{i}" for i in range(50)]
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:25], "x", *words[26:40]]))], "doc_id long, text string")
+    factors = lambda texts, window: texts.alias("a").join(texts.alias("b"), sd.F.expr("a.key = 2 and b.key = 1")).selectExpr(
+        "a.key", "a.text_hash", "0 start", "40 stop", "b.key source_key", "b.text_hash source_hash", "0 source_start")
+    monkeypatch.setattr(sd, "repeated_factors", factors)
+    assert {r.doc_id: r.kept for r in sd.remove_repeated(df).collect()} == {1: " ".join(words), 2: " ".join(["x", *words[26:40]])}
