@@ -31,14 +31,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near duplicates.
+    """The row with the smallest doc_id of every group of near duplicates.
 
-    Rows without doc_id stay only if their group has no other.  Rows that repeat
-    a doc_id are reduced to one.
+    Rows without doc_id stay only if their group has no other.  Of rows that share
+    a doc_id within a group the first stays; rows of different groups all stay,
+    whatever their doc_id.
     """
-    groups = near_duplicate_groups(docs).select("component_id").distinct()
-    kept = docs.join(groups, docs.doc_id.eqNullSafe(groups.component_id), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(rank.alias("rank"), "text"), key="rank")
+    first = groups.select(F.col("component_id")["_row"].alias("_row")).distinct()
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

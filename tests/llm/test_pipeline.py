@@ -31,3 +31,14 @@ def test_empty_table(documents, spark):
     folder = documents([])
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_different_texts_stay_whatever_their_doc_id(documents, spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randint(0, 900)}" for _ in range(80)) for _ in range(8)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (5, texts[2]), (7, texts[3]), (7, texts[4]), (7, texts[4]),
+            (3, texts[5]), (2, texts[5])]
+    docs = spark.read.parquet(f"{documents(rows)}/documents.parquet")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    want = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (7, texts[3]), (7, texts[4]), (2, texts[5])]
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in want)
