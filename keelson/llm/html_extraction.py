@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -40,17 +41,21 @@ _RUNNING = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th tr".spli
 _WHOLE = ("", "html", "body")
 #: Pages of a host that teach its template.
 _SAMPLES = 4
-#: Deeper blocks join the block at this depth.
+#: Texts of deeper elements join the element at this depth when trees are matched.
 _DEPTH = 100
 #: Largest total size of templates that is sent to every executor; beyond it, pages and templates are joined by host.
 _BROADCAST_BYTES = 32_000_000
 
 
 class _Node:
-    __slots__ = ("kids", "label", "main", "never", "slot", "tag", "texts", "up")
+    """An element; ``place`` is the one that stands for it in the tree that is matched."""
 
-    def __init__(self, up: _Node | None = None, tag: str = "", label: str = "", never: bool = False, main: bool = False):
-        self.up, self.tag, self.label, self.never, self.main = up, tag, label, never, main
+    __slots__ = ("kids", "label", "main", "named", "never", "place", "slot", "tag", "texts", "up")
+
+    def __init__(self, up: _Node | None = None, tag: str = "", label: str = "", named: bool = False, flat: bool = False):
+        self.up, self.tag, self.label, self.named = up, tag, label, named
+        self.place: _Node = up.place if flat else self
+        self.main = self.never = False
         self.kids: list[_Node] = []
         self.texts: list[int] = []
         self.slot: _Slot | None = None
@@ -77,23 +82,39 @@ class _Slot:
 
 
 class _Page(HTMLParser):
-    """Tree of block elements, with the text blocks in page order."""
+    """Tree of block elements, with the text blocks that can be content in page order.
+
+    A block has its element in the tree, the hash of its text, the text, and
+    whether it stands in a marked article.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = _Node()
-        self.open, self.parts, self.blocks = [self.root], [], []
+        self.open, self.parts, self.found, self.nodes = [self.root], [], [], []
+        self.n_open: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self._flush()
+        for node in self.nodes:
+            up = node.up
+            node.never = up.never or node.named or node.tag in _NEVER or node.tag == "header" and not up.main
+            node.main = not node.never and (up.main or node.tag in ("article", "main"))
+        self.blocks = []
+        for node, text in self.found:
+            if not node.never:
+                node.place.texts.append(zlib.crc32(text.encode("utf-8", "replace")))
+                self.blocks.append((node.place, node.place.texts[-1], text, node.main))
 
     def _flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            node = self.open[-1]
-            node.texts.append(zlib.crc32(text.encode("utf-8", "replace")))
-            self.blocks.append((node, node.texts[-1], text))
+            self.found.append((self.open[-1], text))
+
+    def _close_from(self, i: int) -> None:
+        self.n_open.subtract(node.tag for node in self.open[i:])
+        del self.open[i:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br" or tag not in _BLOCKS:
@@ -103,25 +124,25 @@ class _Page(HTMLParser):
         self._flush()
         top = self.open[-1]
         if len(self.open) > 1 and (top.tag == "p" or top.tag == tag and tag in _CLOSED_BY_SAME):
-            self.open.pop()
+            self._close_from(-1)
             top = self.open[-1]
-        if tag in _EMPTY or len(self.open) > _DEPTH:
+        if tag in _EMPTY:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        main = top.main or tag in ("article", "main")
-        never = top.never or tag in _NEVER or tag == "header" and not top.main or bool(names) and tag != "body" and bool(_NAMES.search(names))
+        named = bool(names) and tag != "body" and bool(_NAMES.search(names))
         kinds = " ".join(w for k, v in attrs if k == "class" and v and tag != "body" for w in v.split() if w.isalpha())
-        node = _Node(top, tag, f"{tag}.{kinds}", never, main and not never)
-        top.kids.append(node)
+        node = _Node(top, tag, f"{tag}.{kinds}", named, len(self.open) > _DEPTH)
+        if node.place is node:
+            top.kids.append(node)
+        self.nodes.append(node)
         self.open.append(node)
+        self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._flush()
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i].tag == tag:
-                    del self.open[i:]
-                    break
+            if self.n_open[tag]:
+                self._close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
@@ -175,7 +196,7 @@ def _learn(page: _Page, templates: list[str]) -> bool:
     return learned
 
 
-def _content(blocks: list[tuple[_Node, int, str]]) -> list[tuple[_Node, int, str]]:
+def _content(blocks: list[tuple[_Node, int, str, bool]]) -> list[tuple[_Node, int, str, bool]]:
     """Blocks that vary between the host's pages, and those that share an element with varying paragraphs."""
     varying = {id(b) for b in blocks if b[1] not in (b[0].slot.shared or ())}
     regions = set()
@@ -201,10 +222,10 @@ def main_text(html: str | None, templates: list[str]) -> str:
     counts as content; a page with neither template nor article is kept whole.
     """
     page = _Page(html or "")
-    blocks = [b for b in page.blocks if not b[0].never]
+    blocks = page.blocks
     found = _content(blocks) if _learn(page, templates) else blocks
-    marked = [b for b in found if b[0].main] or [b for b in blocks if b[0].main]
-    return "\n".join(text for _, _, text in marked or found)
+    marked = [b for b in found if b[3]] or [b for b in blocks if b[3]]
+    return "\n".join(b[2] for b in marked or found)
 
 
 def _skeleton(html: str | None) -> str:

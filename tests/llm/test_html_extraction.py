@@ -18,6 +18,13 @@ def test_article_without_the_rest():
     assert he.main_text("<div>" * 5000 + "deep", []) == "deep"
 
 
+def test_deep_elements_are_closed_and_judged_like_others():
+    deep = "<div>" * 150 + "<script>var x</script><nav>Menu</nav>deep" + "</div>" * 150
+    assert he.main_text(f"<div>{deep}<p>after</p></div>", []) == "deep\nafter"
+    assert he.main_text(f"<div><article>{deep}<p>after</p></article></div>out", []) == "deep\nafter"
+    assert he.main_text("<div>" * 150 + "out<article>in</article>", []) == "in"
+
+
 def test_pages_of_a_host_teach_its_template(spark):
     page = "<body><div><p>Welcome to our site</p></div><div><p>Story {0} begins</p><p>and ends {0}.</p></div><div>All rights reserved</div>"
     rows = [(i, "http://a.example.com/%d" % i, page.format(i)) for i in range(30)]
