@@ -12,9 +12,9 @@ alignment, because their text often varies as well.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -30,10 +30,14 @@ _BLOCKS = frozenset("""address article aside blockquote body button caption cent
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html iframe legend li main nav noscript ol optgroup option p pre script section
 select style summary svg table tbody td template textarea tfoot th thead title tr ul""".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that never hold content, and names that mark others as such.
+#: Elements that never hold content, and whole class names, ids and roles that mark others as such.
 _NEVER = frozenset("aside button dialog footer form head iframe nav noscript script select style svg template textarea title".split())
-_NAMES = re.compile(r"(^|[\s_-])(ads?|adverts?|advertisement|sponsor(ed)?|promo|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
-                    r"menu|nav|navbar|navigation|breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|replies|disqus|related|share|social)($|[\s_-])", re.I)
+_NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices popup modal
+newsletter subscribe menu nav navbar navigation breadcrumb breadcrumbs sidebar widget footer header masthead comment comments replies disqus related
+share social cookie-notice cookie-banner cookie-consent site-header site-footer page-footer main-nav main-menu nav-menu site-navigation
+main-navigation widget-area comment-list comments-area comment-respond related-posts share-buttons social-links social-share
+contentinfo complementary disqus_thread""".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SAME = frozenset("dd dt li option p td th tr".split())
 #: Parts of running text: where they vary, the element around them is content.
 _RUNNING = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
@@ -50,16 +54,23 @@ _BROADCAST_BYTES = 32_000_000
 class _Node:
     """An element; ``place`` is the one that stands for it in the tree that is matched."""
 
-    __slots__ = ("kids", "label", "main", "named", "never", "place", "slot", "tag", "texts", "up")
+    __slots__ = ("begun", "kids", "label", "main", "named", "never", "place", "slot", "tag", "texts", "up")
 
     def __init__(self, up: _Node | None = None, tag: str = "", label: str = "", named: bool = False, flat: bool = False):
         self.up, self.tag, self.label, self.named = up, tag, label, named
         self.place: _Node = up.place if flat else self
-        self.main = self.never = False
+        self.main = self.never = self.begun = False
         self.kids: list[_Node] = []
         self.texts: list[int] = []
         self.slot: _Slot | None = None
 
+    def above(self) -> Iterator[_Node]:
+        """The elements around this one, from the inside."""
+        node = self.up
+        while node is not None:
+            yield node
+            node = node.up
+
 
 class _Slot:
     """Elements of one label below one slot, with the hashes of their texts and of those that all templates share."""
@@ -96,6 +107,7 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
         self._flush()
+        self._keep_articles()
         for node in self.nodes:
             up = node.up
             node.never = up.never or node.named or node.tag in _NEVER or node.tag == "header" and not up.main
@@ -106,6 +118,39 @@ class _Page(HTMLParser):
                 node.place.texts.append(zlib.crc32(text.encode("utf-8", "replace")))
                 self.blocks.append((node.place, node.place.texts[-1], text, node.main))
 
+    def _keep_articles(self) -> None:
+        """Take back names that would drop the article or its headline.
+
+        Articles in named elements are teasers or comments if another one stands
+        outside them.
+        """
+        # Nearest named element, article and main element that each element is or stands in.
+        around: dict[int, tuple] = {id(self.root): (None, None, None)}
+        tops: dict[str, list[tuple]] = {"article": [], "main": []}
+        headlines = []
+        for node in self.nodes:
+            named, article, main = around[id(node.up)]
+            marked = article or main
+            if marked and (node.tag in _HEADINGS or node.tag == "p"):
+                if not marked.begun and node.tag in _HEADINGS:
+                    headlines.append((node, marked))
+                marked.begun = True
+            named = node if node.named else named
+            if node.tag in tops and not article:
+                tops[node.tag].append((node, named, main))
+            around[id(node)] = named, node if node.tag == "article" and not article else article, node if node.tag == "main" else main
+        for tag, found in tops.items():
+            if all(named for _, named, _ in found):
+                for node, _, main in found:
+                    if main or tag == "main" or not tops["main"]:
+                        for x in (node, *node.above()):
+                            x.named = False
+        for node, marked in headlines:
+            for x in (node, *node.above()):
+                if x is marked:
+                    break
+                x.named = False
+
     def _flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
@@ -128,8 +173,7 @@ class _Page(HTMLParser):
             top = self.open[-1]
         if tag in _EMPTY:
             return
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        named = bool(names) and tag != "body" and bool(_NAMES.search(names))
+        named = tag != "body" and any(w in _NAMES for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split())
         kinds = " ".join(w for k, v in attrs if k == "class" and v and tag != "body" for w in v.split() if w.isalpha())
         node = _Node(top, tag, f"{tag}.{kinds}", named, len(self.open) > _DEPTH)
         if node.place is node:

@@ -18,6 +18,15 @@ def test_article_without_the_rest():
     assert he.main_text("<div>" * 5000 + "deep", []) == "deep"
 
 
+def test_names_do_not_drop_the_article_or_its_headline():
+    inner = "<article><div class='entry-header'><h1>Title</h1></div><p>Text</p><div class='comments'><h3>Replies</h3><article>Nice</article></div></article>"
+    for name in ("content no-sidebar", "comments-open", "elementor-widget", "widget", "Header"):
+        assert he.main_text(f"<div class='{name}'>{inner}</div>", []) == "Title\nText"
+    assert he.main_text(inner.replace("entry-header", "header"), []) == "Title\nText"
+    assert he.main_text(f"<div class='sidebar'><article>Teaser</article></div>{inner}", []) == "Title\nText"
+    assert he.main_text("<main class='widget'><p>Text</p></main><div class='related'><article>Teaser</article></div>", []) == "Text"
+
+
 def test_deep_elements_are_closed_and_judged_like_others():
     deep = "<div>" * 150 + "<script>var x</script><nav>Menu</nav>deep" + "</div>" * 150
     assert he.main_text(f"<div>{deep}<p>after</p></div>", []) == "deep\nafter"
