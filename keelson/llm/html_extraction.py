@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template.  Each page's tree of block elements is
-aligned with those of other pages of its host by simple tree matching.  Text that
-stands in the same slot of all of them belongs to the template; slots whose text
-varies hold content.  An element with varying paragraphs or headings is content as
+aligned with those of some pages of its host by simple tree matching.  Text that
+stands in the same slot of nearly all pages of the host belongs to the template;
+slots whose text varies hold content.  An element with varying paragraphs or headings is content as
 a whole, also where other pages repeat one of its paragraphs.  Elements that are
 never content, such as menus, forms and adverts, are left out before the
 alignment, because their text often varies as well.
@@ -19,6 +19,7 @@ from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,10 @@ _CLOSED_BY_SAME = frozenset("dd dt li option p td th tr".split())
 _RUNNING = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 #: The page as a whole, which is never content as a whole.
 _WHOLE = ("", "html", "body")
-#: Pages of a host that teach its template.
+#: Pages of a host whose trees all its pages are aligned with.
 _SAMPLES = 4
+#: Share of the pages with a slot that hold a text if it belongs to the template.
+_NEARLY_ALL = 0.9
 #: Texts of deeper elements join the element at this depth when trees are matched.
 _DEPTH = 100
 #: Largest total size of templates that is sent to every executor; beyond it, pages and templates are joined by host.
@@ -73,7 +76,7 @@ class _Node:
 
 
 class _Slot:
-    """Elements of one label below one slot, with the hashes of their texts and of those that all templates share."""
+    """Elements of one label below one slot, with the hashes of their texts and of those that belong to the template."""
 
     __slots__ = ("kids", "label", "shared", "texts")
 
@@ -194,7 +197,7 @@ class _Page(HTMLParser):
 
 def _match(page: _Slot, template: list, pairs: list) -> int:
     """Simple tree matching: the most slots of two trees that can be paired in order; lists the pairs."""
-    label, texts, others = template
+    label, _, others = template
     if page.label != label:
         return 0
     inner: dict[tuple[int, int], tuple[int, list]] = {}
@@ -208,7 +211,7 @@ def _match(page: _Slot, template: list, pairs: list) -> int:
                 inner[i, j] = size, below
             row.append(max(most[-1][j], row[-1], most[-1][j - 1] + size))
         most.append(row)
-    pairs.append((page, texts))
+    pairs.append((page, template))
     i, j = len(page.kids), len(others)
     while i and j:
         size, below = inner.get((i, j), (0, []))
@@ -223,20 +226,38 @@ def _match(page: _Slot, template: list, pairs: list) -> int:
 
 
 @lru_cache(maxsize=256)
-def _tree(template: str) -> list:
-    return json.loads(template)
+def _tree(template: str) -> tuple[list, dict[int, int]]:
+    """The block tree, and the number of each of its slots by identity."""
+    tree = json.loads(template)
+    slots = [tree]
+    for slot in slots:
+        slots.extend(slot[2])
+    return tree, {id(slot): n for n, slot in enumerate(slots)}
 
 
-def _learn(page: _Page, templates: list[str]) -> bool:
-    """Note in the page's slots which texts all templates share; False if no template differs from the page."""
+def _aligned(page: _Slot, i: int, template: str) -> list[tuple[_Slot, int, list[int]]]:
+    """Slots of ``page`` that match one of the ``i``-th template, with a number for that slot and its texts.
+
+    The lower 32 bits of the number are free for a text's hash.
+    """
+    pairs: list = []
+    tree, numbers = _tree(template)
+    _match(page, tree, pairs)
+    return [(slot, (i << 60) + (numbers[id(other)] << 32), other[1]) for slot, other in pairs]
+
+
+def _learn(page: _Page, templates: list[str], common: set[int] | None) -> bool:
+    """Note in the page's slots which texts belong to the template; False if no template differs from the page."""
     mine, learned = _Slot([page.root]), False
-    for template in templates:
-        pairs: list = []
-        _match(mine, _tree(template), pairs)
-        if any(slot.texts != set(texts) for slot, texts in pairs):
+    for i, template in enumerate(templates):
+        pairs = _aligned(mine, i, template)
+        if any(slot.texts != set(texts) for slot, _, texts in pairs):
             learned = True
-            for slot, texts in pairs:
-                slot.shared = (slot.texts if slot.shared is None else slot.shared).intersection(texts)
+            for slot, number, texts in pairs:
+                if common is None:
+                    slot.shared = (slot.texts if slot.shared is None else slot.shared).intersection(texts)
+                else:
+                    slot.shared = (slot.shared or set()).union(t for t in texts if number + t in common)
     return learned
 
 
@@ -257,17 +278,19 @@ def _content(blocks: list[tuple[_Node, int, str, bool]]) -> list[tuple[_Node, in
     return [b for b in blocks if id(b) in varying or inside(b[0])]
 
 
-def main_text(html: str | None, templates: list[str]) -> str:
+def main_text(html: str | None, templates: list[str], common: set[int] | None = None) -> str:
     """Content blocks of ``html`` in page order, one to a line.
 
-    ``templates`` are the block trees of pages of the same host.  If content was
+    ``templates`` are the block trees of pages of the same host, and ``common`` the
+    texts in their slots that nearly all pages of the host hold; without it, those
+    that all templates share.  If content was
     found inside a marked article, what varies outside it is left out.  Without a
     template that differs from the page, or if nothing varies, the marked article
     counts as content; a page with neither template nor article is kept whole.
     """
     page = _Page(html or "")
     blocks = page.blocks
-    found = _content(blocks) if _learn(page, templates) else blocks
+    found = _content(blocks) if _learn(page, templates, common) else blocks
     marked = [b for b in found if b[3]] or [b for b in blocks if b[3]]
     return "\n".join(b[2] for b in marked or found)
 
@@ -302,17 +325,53 @@ def host_templates(pages: DataFrame, key: str, url: str, html: str) -> DataFrame
     return trees.select("host", skeleton("html").alias("tree")).groupBy("host").agg(F.collect_list("tree").alias("templates"))
 
 
+def _with_templates(pages: DataFrame, url: str, templates: DataFrame) -> DataFrame:
+    size = templates.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    side = F.broadcast(templates) if size <= _BROADCAST_BYTES else templates
+    return pages.withColumn("_host", _host(F.col(url))).join(side, "_host", "left")
+
+
+def _common_texts(pages: DataFrame, html: str) -> DataFrame:
+    """``_host`` and ``_common``: texts in slots of its templates that nearly all its pages with the slot hold.
+
+    All ``pages`` are counted; they have ``_host`` and ``_templates``.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n: Counter[tuple] = Counter()
+            for values in zip(*batch.columns):
+                host, page, templates = (v.as_py() for v in values)
+                mine = _Slot([_Page(page).root])
+                for i, template in enumerate(templates):
+                    for slot, number, texts in _aligned(mine, i, template):
+                        if texts:
+                            n[host, number, None] += 1
+                            n.update((host, number, t) for t in slot.texts.intersection(texts))
+            hosts, slots, texts = zip(*n) if n else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(slots, pa.int64()), pa.array(texts, pa.int64()),
+                                              pa.array(n.values(), pa.int64())], names=["_host", "slot", "text", "n"])
+
+    held = pages.where(F.length(html) > 0).select("_host", html, "_templates").mapInArrow(count, "_host string, slot long, text long, n long")
+    held = held.groupBy("_host", "slot", "text").agg(F.sum("n").alias("n"))
+    slots = held.groupBy("_host", "slot").agg(F.max(F.when(F.col("text").isNull(), F.col("n"))).alias("pages"),
+                                              F.collect_list(F.struct("text", "n")).alias("texts"))
+    texts = slots.select("_host", "slot", "pages", F.explode("texts").alias("t")).where(
+        F.col("t.text").isNotNull() & (F.col("t.n") > 1) & (F.col("t.n") >= _NEARLY_ALL * F.col("pages")))
+    return texts.groupBy("_host").agg(F.collect_list(F.col("slot") + F.col("t.text")).alias("_common"))
+
+
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", out: str = "text") -> DataFrame:
     """``pages`` with the main text of ``html`` in ``out``; null and empty pages give an empty text."""
     @F.pandas_udf("string")
-    def extract(html: pd.Series, templates: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, [] if t is None else list(t)) for h, t in zip(html, templates)], dtype=object)
-
-    templates = stored(host_templates(pages, key, url, html), "templates").withColumnRenamed("host", "_host")
-    size = templates.agg(F.sum(F.length(F.array_join("templates", "")))).first()[0] or 0
-    side = F.broadcast(templates) if size <= _BROADCAST_BYTES else templates
-    joined = pages.withColumn("_host", _host(F.col(url))).join(side, "_host", "left")
-    return joined.withColumn(out, extract(html, "templates")).drop("_host", "templates")
+    def extract(html: pd.Series, templates: pd.Series, common: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, [] if t is None else list(t), set() if c is None else set(c.tolist()))
+                          for h, t, c in zip(html, templates, common)], dtype=object)
+
+    templates = stored(host_templates(pages, key, url, html), "templates").toDF("_host", "_templates")
+    common = _common_texts(_with_templates(pages, url, templates), html)
+    learned = stored(templates.join(common, "_host", "left"), "template-texts")
+    joined = _with_templates(pages, url, learned)
+    return joined.withColumn(out, extract(html, "_templates", "_common")).drop("_host", "_templates", "_common")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,20 @@ def test_pages_of_a_host_teach_its_template(spark):
     assert he.extract_main_text(pages.drop("templates").limit(0)).count() == 0
 
 
+def test_a_story_on_many_pages_is_no_template(spark):
+    page = "<body><div>Welcome</div><div>Day {0}</div><div>{1}</div>"
+    frame = lambda stories: spark.createDataFrame(
+        [(i, f"http://a.example.com/{i}", page.format(i, x)) for i, x in enumerate(stories)], "page_id bigint, url string, html string")
+    stories = [f"Story {i}" for i in range(30)]
+    trees = he.host_templates(frame(stories), "page_id", "url", "html").first().templates
+    sampled = [i for i, x in enumerate(stories) if any(str(he.zlib.crc32(x.encode())) in t for t in trees)]
+    assert 1 < len(sampled) <= 4
+    for i in {*sampled, *range(6)}:
+        stories[i] = "Shared story"
+    got = {r.page_id: r.text for r in he.extract_main_text(frame(stories)).collect()}
+    assert got == {i: f"Day {i}\n{x}" for i, x in enumerate(stories)}
+
+
 def test_slots_that_vary_decide_within_a_marked_article():
     page = ("<body>Visitor {0}<div class='post n{0}'><article><div>Terms apply</div><div><h1>Title {0}</h1><p>Shared passage</p><p>Text {0}</p></div>"
             "</article></div><p>Late news {0}</p>All rights reserved")
