@@ -11,6 +11,7 @@ labelled strings.  Everything runs in native column expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,27 +31,67 @@ _WORD = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}+"
 #: Classes of characters in the models: a-z, A-Z, 0-9, and all others as one.
 _CLASSES = 63
 _CLASS_OF = [c - 97 if 97 <= c <= 122 else c - 39 if 65 <= c <= 90 else c + 4 if 48 <= c <= 57 else 62 for c in range(128)]
+#: Array items that are combined one by one; longer arrays are combined in slices.
+_SLICE = 250
+
+
+def _slices(values: Column) -> Column:
+    """``values`` in arrays of up to 250; none gives one empty array."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_SLICE)), lambda i: F.slice(values, i, _SLICE))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of all ``values`` before each one, from 0, and of all of them at the end.
+
+    Spark copies an array whenever it grows.  So that the time does not grow with
+    the square of the length, short slices are combined first, and then their totals.
+    """
+    def within(part: Column) -> Column:
+        return F.aggregate(part, F.array(F.lit(0)), lambda seen, x: F.concat(seen, F.array(combine(F.element_at(seen, -1), x))))
+
+    def joined(parts: Column) -> Column:
+        def shifted(starts: Column) -> Column:
+            return F.concat(F.flatten(F.transform(parts, lambda part, i: F.transform(
+                F.slice(part, 1, F.size(part) - 1), lambda x: combine(F.get(starts, i), x)))), F.slice(starts, -1, 1))
+
+        return bound(within(F.transform(parts, lambda part: F.element_at(part, -1))), shifted)
+
+    return bound(F.transform(_slices(values), within), joined)
 
 
 def _places(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Spans (start, end, kind, found) of the leftmost matches without overlap; short ones are dropped."""
-    def spans(parts: Column) -> Column:
-        whole, measured = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-        empty = F.array().cast("array<struct<start:int,end:int,kind:string,found:string,size:int>>")
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    def spans(matches: Column) -> Column:
+        def placed(starts: Column) -> Column:
+            def span(match: Column, i: Column) -> Column:
+                start = F.get(starts, i) + F.length(match["before"])
+                return F.struct(start.alias("start"), (start + F.length(match["whole"])).alias("end"),
+                                F.lit(kind).alias("kind"), match["measured"].alias("found"))
+
+            return F.filter(F.transform(matches, span), lambda s: F.length(s["found"]) >= least)
+
+        return bound(_running(F.transform(matches, lambda m: F.length(m["before"]) + F.length(m["whole"])), lambda x, y: x + y), placed)
+
+    whole, measured = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
+    before = bound(F.split(text, pattern, -1), lambda parts: F.slice(parts, 1, F.size(parts) - 1))
+    matches = F.arrays_zip(before.alias("before"), whole.alias("whole"), measured.alias("measured"))
+    none = F.array().cast("array<struct<start:int,end:int,kind:string,found:string>>")
+    return F.when(text.rlike(pattern), bound(matches, spans)).otherwise(none)
 
-        def step(seen: Column, match: Column) -> Column:
-            a = seen["at"] + F.length(match["before"])
-            b = a + F.length(match["whole"])
-            span = F.struct(a.alias("start"), b.alias("end"), F.lit(kind).alias("kind"), match["measured"].alias("found"),
-                            F.length(match["measured"]).alias("size"))
-            return F.struct(b.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
-        matches = F.arrays_zip(F.slice(parts, 1, F.size(parts) - 1).alias("before"), whole.alias("whole"), measured.alias("measured"))
-        return F.filter(F.aggregate(matches, start, step)["spans"], lambda s: s["size"] >= least)
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``."""
+    # A span comes after all others that start before its end; it is free if they all end before its start.
+    keyed = F.array_sort(F.concat(
+        F.transform(spans, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("reach"), s.alias("span"))),
+        F.transform(others, lambda s: F.struct(s["start"].alias("at"), s["end"].alias("reach"), s.alias("span")))))
 
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,found:string,size:int>>")
-    return F.when(text.rlike(pattern), bound(F.split(text, pattern, -1), spans)).otherwise(none)
+    def free(sorted_spans: Column) -> Column:
+        reaches = _running(F.transform(sorted_spans, lambda x: x["reach"]), F.greatest)
+        kept = bound(reaches, lambda reach: F.filter(sorted_spans, lambda x, i: (x["reach"] == 0) & (F.get(reach, i) <= x["span"]["start"])))
+        return F.transform(kept, lambda x: x["span"])
+
+    return F.when(F.size(others) == 0, spans).otherwise(bound(keyed, free))
 
 
 def character_pairs(strings: DataFrame, text: str, label: str) -> DataFrame:
@@ -116,9 +157,8 @@ def find_secrets(df: DataFrame, text: str = "text", sample_rows: int = 5000, lea
     content = F.coalesce(F.col(text), F.lit(""))
 
     def all_spans(base: Column) -> Column:
-        tokens = F.filter(_places(content, "random", _TOKEN, 0, 20), lambda t: (
-            ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-            & (likelihood_ratio(t["found"], ratios) >= least_ratio)))
+        tokens = F.filter(_apart(_places(content, "random", _TOKEN, 0, 20), base),
+                          lambda t: likelihood_ratio(t["found"], ratios) >= least_ratio)
         rank = F.create_map(*[F.lit(x) for i, k in enumerate([*[p[0] for p in PATTERNS], "random"]) for x in (k, i)])
         keyed = F.transform(F.concat(base, tokens), lambda s: F.struct(
             s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
@@ -131,14 +171,23 @@ def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[secret]") ->
     """``df`` with every secret in ``text`` replaced by ``mark``; overlapping spans become one mark."""
     columns = df.columns
     inner = df.withColumnsRenamed({c: f"_in_{c}" for c in columns})
-    t, start = F.col(f"_in_{text}"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(seen: Column, span: Column) -> Column:
-        before = F.substring(t, seen["at"] + 1, span["start"] - seen["at"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.when(
-            span["start"] < seen["at"], seen["out"]).otherwise(F.concat(seen["out"], before, F.lit(mark))).alias("out"))
-
-    clean = bound(F.aggregate("spans", start, step), lambda s: F.concat(s["out"], F.substring(t, s["at"] + 1, F.length(t))))
+    t = F.col(f"_in_{text}")
+
+    def parts(reach: Column) -> Column:
+        """Start and end of what stays: before each span that begins after the earlier ones, and after the last."""
+        gaps = F.transform("spans", lambda s, i: F.struct(F.get(reach, i).alias("start"), s["start"].alias("end")))
+        tail = F.struct(F.element_at(reach, -1).alias("start"), F.length(t).alias("end"))
+        return F.filter(F.concat(gaps, F.array(tail)), lambda g: g["end"] >= g["start"])
+
+    def section(gaps: Column) -> Column:
+        """The text of neighbouring gaps; they are cut from their own stretch of the text, not counted from its start."""
+        first = F.get(gaps, F.lit(0))["start"]
+        stretch = F.substring(t, first + 1, F.element_at(gaps, -1)["end"] - first)
+        return F.array_join(bound(stretch, lambda x: F.transform(gaps, lambda g: F.substring(
+            x, g["start"] - first + 1, g["end"] - g["start"]))), mark)
+
+    clean = bound(_running(F.transform("spans", lambda s: s["end"]), F.greatest),
+                  lambda reach: F.array_join(F.transform(_slices(parts(reach)), section), mark))
     found = find_secrets(inner, f"_in_{text}")
     found = found.withColumn(f"_in_{text}", F.when(F.size("spans") > 0, clean).otherwise(t))
     return found.select(*[F.col(f"_in_{c}").alias(c) for c in columns])

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import time
 
 from keelson.llm import secrets
 
@@ -57,3 +58,16 @@ def test_unpatterned_random_token_is_found_and_redacted(spark):
     assert clean[100] == "é see [secret], then go" and clean[101] is None and clean[102] == prose and clean[103] == "[secret]"
     assert clean[0] == f"[secret] {prose}"
     assert secrets.redact_secrets(df.limit(0)).count() == 0
+
+
+def test_text_with_many_secrets(documents, spark):
+    rng = random.Random(11)
+    text = " ".join(f"token={random_string(rng, 9)} {random_string(rng, 30)} x" for _ in range(20_000))
+    folder = documents([(1, text)])
+    started = time.monotonic()
+    found = secrets.document_secrets(spark, folder).first()
+    want = plain_spans(text)
+    assert found.n_assign == 20_000 and found.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
+    clean = secrets.redact_secrets(spark.read.parquet(f"{folder}/documents.parquet")).first().text
+    assert clean.count("[secret]") == found.spans.count(",") + 1 and clean.startswith("[secret] ")
+    assert time.monotonic() - started < 60
