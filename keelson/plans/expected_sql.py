@@ -216,8 +216,9 @@ _FIELDS = r"""list_transform(regexp_extract_all(',' || {body}, ',((?:[^,"]|"[^"]
                 WHEN f = '' THEN NULL ELSE f END)"""
 
 
-def _csv_value(c: str) -> str:
-    return f"CASE WHEN list_position(names, '{c}') IS NOT NULL AND list_position(names, '{c}') <= len(fields) THEN fields[list_position(names, '{c}')] END"
+def _csv_value(c: str, t: str) -> str:
+    value = f"CASE WHEN list_position(names, '{c}') IS NOT NULL AND list_position(names, '{c}') <= len(fields) THEN fields[list_position(names, '{c}')] END"
+    return value if t == "VARCHAR" else f"NULLIF({value}, '')"
 
 
 def _csv_ok(c: str, t: str) -> str:
@@ -225,7 +226,7 @@ def _csv_ok(c: str, t: str) -> str:
     if t in ("BIGINT", "INTEGER"):
         return f"({v} IS NULL OR (regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS {t}) IS NOT NULL))"
     if t == "DOUBLE":
-        return rf"({v} IS NULL OR regexp_full_match({v}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))"
+        return rf"({v} IS NULL OR regexp_full_match({v}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST({v} AS DOUBLE)))"
     return "TRUE"
 
 
@@ -244,7 +245,7 @@ parsed AS (
   FROM lines l LEFT JOIN headers h ON l.batch_id = h.batch_id
 ),
 valued AS (
-  SELECT *, {', '.join(f'{_csv_value(c)} AS v_{c}' for c, _ in _CSV_TYPES)} FROM parsed
+  SELECT *, {', '.join(f'{_csv_value(c, t)} AS v_{c}' for c, t in _CSV_TYPES)} FROM parsed
 ),
 classified AS (
   SELECT *,

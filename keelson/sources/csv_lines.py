@@ -3,7 +3,8 @@
 Each export file (``batch``) is a header line naming its columns in the file's
 own order, then data lines.  Fields split at commas outside double quotes;
 fields enclosed in quotes lose them and doubled quotes become one; the line
-terminator is removed and nothing is trimmed; an empty field is null.
+terminator is removed and nothing is trimmed; an empty field is null, and so is
+a quoted empty number.
 
 All parsing is Spark SQL (regular expressions and higher-order array functions),
 so it runs in the executors' generated code.  The header of each batch is
@@ -33,8 +34,9 @@ _TERMINATOR = r"(\r\n|\n)\z"
 _FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 # A field that is enclosed in quotes as a whole.
 _ENCLOSED = r'\A"(?:[^"]++|"")*+"\z'
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole numbers and decimals; ``$`` would also allow a line break or separator at the end.
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 VALID = "valid"
 REASONS = ("blank", "header", "field_count", "bad_value")
@@ -69,7 +71,7 @@ def _parses(value: Column, dtype: str) -> Column:
     if dtype in ("int", "bigint"):
         return value.isNull() | (value.rlike(_INTEGER) & value.try_cast(dtype).isNotNull())
     if dtype == "double":
-        return value.isNull() | value.rlike(_DECIMAL)
+        return value.isNull() | (value.rlike(_DECIMAL) & (F.abs(value.try_cast(dtype)) < float("inf")))
     return F.lit(True)
 
 
@@ -96,11 +98,12 @@ def classify_lines(
     joined = body.join(headers, body[batch_col] == headers["__batch"], "left").drop("__batch")
     joined = joined.withColumn("__fields", parse_line(F.col("raw")))
 
-    def value(name: str) -> Column:
+    def value(name: str, dtype: str) -> Column:
         pos = F.array_position(F.col("__names"), F.lit(name))
-        return F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
+        text = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
+        return text if dtype == "string" else F.nullif(text, F.lit(""))
 
-    raw_values = {c: value(c) for c in types}
+    raw_values = {c: value(c, t) for c, t in types.items()}
     parses = None
     for c, t in types.items():
         ok = _parses(raw_values[c], t)

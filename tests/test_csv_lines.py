@@ -84,3 +84,12 @@ def test_lines_are_parsed_once(spark, odd):
     plan = stored._jdf.queryExecution().optimizedPlan().toString()
     # Once for the lines and once for the headers of their files.
     assert plan.count("regexp_extract_all") == 2
+
+
+def test_numbers_are_read_whole_or_not_at_all(spark):
+    # Made-up ages: what follows a number must not get lost, and a quoted empty number is empty.
+    ages = {"3.5": 3.5, '""': None, "": None, "1e3": 1000.0, "3.5\u2028": "bad_value", "5\r": "bad_value", "5 ": "bad_value", "1e999": "bad_value", "NaN": "bad_value"}
+    lines = ["PassengerId,Age,SibSp\n", *(f"{i},{age},1\n" for i, age in enumerate(ages))]
+    types = {"PassengerId": "bigint", "Age": "double", "SibSp": "int"}
+    rows = csv_lines.classify_lines(_lines(spark, {1: lines}), types=types).where("line_no > 1").orderBy("line_no").collect()
+    assert [r.Age if r.status == "valid" else r.status for r in rows] == [*ages.values()]
