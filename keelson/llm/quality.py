@@ -92,22 +92,29 @@ def _votes() -> list[Column]:
 def posterior_by_pattern(counts: dict[tuple[int, ...], int], rounds: int = 100) -> dict[tuple[int, ...], float]:
     """Probability of being good for each vote pattern, from how often the patterns occur.
 
-    A text is good or bad in one of several ways, one for each rule to begin with,
-    so that texts with a single kind of fault are not outvoted by the rules that
-    look at other faults.  Each round estimates how the rules vote on each kind
-    of text, then how likely each pattern comes from each kind.  Rules count as
-    independent given the kind.
+    A text is good, or bad in one of several ways, one for each rule, so that texts
+    with a single kind of fault are not outvoted by the rules that look at other
+    faults.  A text can only be bad in the way of a rule that votes bad, and a rule
+    that abstains says nothing: without a bad vote a text is good.  Each round
+    estimates how the rules vote on each kind of text, then how likely each pattern
+    comes from each kind.  Rules count as independent given the kind, and as many
+    good votes on good texts as there are texts are assumed beforehand: the votes
+    alone can't tell a faulty text from a good one that a rule is often wrong about.
     """
     n_rules, total = len(next(iter(counts), ())), sum(counts.values())
-    kinds = range(n_rules + 1)
-    belief = {v: [0.0 if -1 in v else 1.0, *(float(x == -1) / max(1, v.count(-1)) for x in v)] for v in counts}
+    belief = {v: [float(-1 not in v), *(float(x == -1) / max(1, v.count(-1)) for x in v)] for v in counts}
     for _ in range(rounds):
-        size = [sum(belief[v][k] * n for v, n in counts.items()) for k in kinds]
-        chance = {(k, rule, vote): (sum(belief[v][k] * n for v, n in counts.items() if v[rule] == vote) + 0.1) / (size[k] + 0.3)
-                  for k in kinds for rule in range(n_rules) for vote in (-1, 0, 1)}
+        size = [sum(belief[v][k] * n for v, n in counts.items()) for k in range(n_rules + 1)]
+        chance = {}
+        for k in range(n_rules + 1):
+            for rule in range(n_rules):
+                bad, good = (sum(belief[v][k] * n for v, n in counts.items() if v[rule] == vote) + 0.1 for vote in (-1, 1))
+                good += total if k == 0 else 0
+                chance[k, rule] = {-1: bad / (bad + good), 0: 1.0, 1: good / (bad + good)}
+                if k == rule + 1:
+                    chance[k, rule] = {-1: 1.0, 0: 0.0, 1: 0.0}
         for v in counts:
-            logs = [math.log((size[k] + 0.1) / (total + 1)) + sum(math.log(chance[k, r, x]) for r, x in enumerate(v)) for k in kinds]
-            shares = [math.exp(x - max(logs)) for x in logs]
+            shares = [(size[k] + 0.1) / (total + 1) * math.prod(chance[k, r][x] for r, x in enumerate(v)) for k in range(n_rules + 1)]
             belief[v] = [x / sum(shares) for x in shares]
     return {v: b[0] for v, b in belief.items()}
 

@@ -41,3 +41,11 @@ def test_filter_keeps_columns_and_copes_with_clashing_names(spark):
     kept = quality.filter_quality(df)
     assert kept.columns == df.columns and sorted(r.quality for r in kept.collect()) == [1, 4]
     assert quality.filter_quality(df.limit(0)).count() == 0
+
+
+def test_abstentions_never_count_as_bad_votes():
+    n, vote = len(quality.RULES), lambda rule, x: tuple(x if i == rule else 1 for i in range(len(quality.RULES)))
+    for abstained in (10, 1_500, 50_000):
+        counts = {(1,) * n: 20_000, (0,) * n: abstained} | {vote(r, 0): abstained for r in range(n)} | {vote(r, -1): 350 for r in range(n)}
+        belief = quality.posterior_by_pattern(counts)
+        assert all((p < 0.5) == (-1 in votes) for votes, p in belief.items()), (abstained, belief)
