@@ -12,11 +12,13 @@ alignment, because their text often varies as well.
 from __future__ import annotations
 
 import json
+import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 import pyarrow as pa
@@ -26,20 +28,20 @@ from pyspark.sql import functions as F
 from keelson.llm.tables import stored
 from keelson.sources.tables import read_table
 
-#: Elements that start a new block of text.
-_BLOCKS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
-figure footer form h1 h2 h3 h4 h5 h6 head header hr html iframe legend li main nav noscript ol optgroup option p pre script section
-select style summary svg table tbody td template textarea tfoot th thead title tr ul""".split())
-_EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that start a new block of text, and with it end a paragraph.
+_BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
+form h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+#: Elements without content that stand in running text and do not interrupt it.
+_HIDDEN = frozenset("button datalist iframe noscript script select style svg template textarea title".split())
 #: Elements that never hold content, and whole class names, ids and roles that mark others as such.
-_NEVER = frozenset("aside button dialog footer form head iframe nav noscript script select style svg template textarea title".split())
+_NEVER = _HIDDEN | frozenset("aside dialog footer form head nav".split())
 _NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices popup modal
 newsletter subscribe menu nav navbar navigation breadcrumb breadcrumbs sidebar widget footer header masthead comment comments replies disqus related
 share social cookie-notice cookie-banner cookie-consent site-header site-footer page-footer main-nav main-menu nav-menu site-navigation
 main-navigation widget-area comment-list comments-area comment-respond related-posts share-buttons social-links social-share
 contentinfo complementary disqus_thread""".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CLOSED_BY_SAME = frozenset("dd dt li option p td th tr".split())
+_CLOSED_BY_SAME = frozenset("dd dt li p td th tr".split())
 #: Parts of running text: where they vary, the element around them is content.
 _RUNNING = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 #: The page as a whole, which is never content as a whole.
@@ -48,23 +50,24 @@ _WHOLE = ("", "html", "body")
 _SAMPLES = 4
 #: Share of the pages with a slot that hold a text if it belongs to the template.
 _NEARLY_ALL = 0.9
-#: Texts of deeper elements join the element at this depth when trees are matched.
-_DEPTH = 100
-#: Largest total size of templates that is sent to every executor; beyond it, pages and templates are joined by host.
-_BROADCAST_BYTES = 32_000_000
+
+#: Where markup begins; other "<" are text.
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
+#: A whole tag.  Possessive quantifiers read each character once, however broken the page is.
+_TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')?+|[^>=]++)*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+_RAW_END = {tag: re.compile(rf"(?i)</{tag}(?=[\s/>])") for tag in ("script", "style")}
 
 
 class _Node:
-    """An element; ``place`` is the one that stands for it in the tree that is matched."""
+    """An element, with the slot that it takes in the page's tree."""
 
-    __slots__ = ("begun", "kids", "label", "main", "named", "never", "place", "slot", "tag", "texts", "up")
+    __slots__ = ("begun", "hidden", "label", "main", "named", "never", "region", "slot", "tag", "up")
 
-    def __init__(self, up: _Node | None = None, tag: str = "", label: str = "", named: bool = False, flat: bool = False):
+    def __init__(self, up: _Node | None = None, tag: str = "", label: str = "", named: bool = False):
         self.up, self.tag, self.label, self.named = up, tag, label, named
-        self.place: _Node = up.place if flat else self
-        self.main = self.never = self.begun = False
-        self.kids: list[_Node] = []
-        self.texts: list[int] = []
+        self.hidden: bool = tag in _HIDDEN or up is not None and up.hidden
+        self.main = self.never = self.begun = self.region = False
         self.slot: _Slot | None = None
 
     def above(self) -> Iterator[_Node]:
@@ -78,48 +81,73 @@ class _Node:
 class _Slot:
     """Elements of one label below one slot, with the hashes of their texts and of those that belong to the template."""
 
-    __slots__ = ("kids", "label", "shared", "texts")
+    __slots__ = ("kids", "label", "number", "shared", "texts", "up")
 
-    def __init__(self, nodes: list[_Node]):
-        self.label, self.texts = nodes[0].label, {t for n in nodes for t in n.texts}
+    def __init__(self, label: str, number: int, up: int):
+        self.label, self.number, self.up = label, number, up
+        self.kids: dict[str, _Slot] = {}
+        self.texts: set[int] = set()
         self.shared: set[int] | None = None
-        alike: dict[str, list[_Node]] = {}
-        for node in nodes:
-            node.slot = self
-            for kid in node.kids:
-                if not kid.never:
-                    alike.setdefault(kid.label, []).append(kid)
-        self.kids = [_Slot(same) for same in alike.values()]
-
-    def tree(self) -> list:
-        return [self.label, sorted(self.texts), [kid.tree() for kid in self.kids]]
 
 
-class _Page(HTMLParser):
-    """Tree of block elements, with the text blocks that can be content in page order.
+class _Page:
+    """Elements and slots of a page in page order, and the text blocks that can be content.
 
-    A block has its element in the tree, the hash of its text, the text, and
-    whether it stands in a marked article.
+    A block has its element, the hash of its text, the text, and whether it
+    stands in a marked article.
     """
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.root = _Node()
         self.open, self.parts, self.found, self.nodes = [self.root], [], [], []
         self.n_open: Counter[str] = Counter()
-        self.feed(html)
-        self.close()
+        self._read(html)
         self._flush()
         self._keep_articles()
+        self.slots = [_Slot("", 0, -1)]
+        self.root.slot = self.slots[0]
         for node in self.nodes:
             up = node.up
             node.never = up.never or node.named or node.tag in _NEVER or node.tag == "header" and not up.main
             node.main = not node.never and (up.main or node.tag in ("article", "main"))
+            if not node.never:
+                alike = up.slot.kids
+                if node.label not in alike:
+                    alike[node.label] = _Slot(node.label, len(self.slots), up.slot.number)
+                    self.slots.append(alike[node.label])
+                node.slot = alike[node.label]
         self.blocks = []
         for node, text in self.found:
             if not node.never:
-                node.place.texts.append(zlib.crc32(text.encode("utf-8", "replace")))
-                self.blocks.append((node.place, node.place.texts[-1], text, node.main))
+                self.blocks.append((node, zlib.crc32(text.encode("utf-8", "replace")), text, node.main))
+                node.slot.texts.add(self.blocks[-1][1])
+
+    def _read(self, html: str) -> None:
+        """Read tags and text; a tag, comment or script that never ends takes the rest of the page, as in browsers."""
+        at = 0
+        while found := _MARKUP.search(html, at):
+            start = found.start()
+            self._text(html[at:start])
+            tag = _TAG.match(html, start) if html[start + 1] not in "!?" else None
+            if tag:
+                at, name = tag.end(), tag[2].lower()
+                if tag[1]:
+                    self._end(name)
+                    continue
+                self._start(name, tag[3])
+                if name in _RAW_END:
+                    end = _RAW_END[name].search(html, at)
+                    if not end:
+                        return
+                    at = end.start()
+            elif html[start + 1].isalpha() or html[start + 1] == "/" and html[start + 2:start + 3].isalpha():
+                return
+            else:
+                end = "-->" if html.startswith("<!--", start) else ">"
+                at = html.find(end, start + 2) + len(end)
+                if at < len(end):
+                    return
+        self._text(html[at:])
 
     def _keep_articles(self) -> None:
         """Take back names that would drop the article or its headline.
@@ -144,113 +172,132 @@ class _Page(HTMLParser):
             around[id(node)] = named, node if node.tag == "article" and not article else article, node if node.tag == "main" else main
         for tag, found in tops.items():
             if all(named for _, named, _ in found):
+                done = set()
                 for node, _, main in found:
                     if main or tag == "main" or not tops["main"]:
-                        for x in (node, *node.above()):
+                        for x in (node, *node.above()) if id(node.up) not in done else (node,):
                             x.named = False
+                            done.add(id(x))
         for node, marked in headlines:
             for x in (node, *node.above()):
                 if x is marked:
                     break
                 x.named = False
 
+    def _text(self, text: str) -> None:
+        if text and not self.open[-1].hidden:
+            self.parts.append(unescape(text))
+
     def _flush(self) -> None:
+        """End the block of text of the innermost element that is not hidden."""
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            self.found.append((self.open[-1], text))
+            self.found.append((next(node for node in reversed(self.open) if not node.hidden), text))
 
     def _close_from(self, i: int) -> None:
         self.n_open.subtract(node.tag for node in self.open[i:])
         del self.open[i:]
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "br" or tag not in _BLOCKS:
-            if tag in _EMPTY:
-                self.parts.append(" ")
-            return
-        self._flush()
+    def _start(self, tag: str, attributes: str) -> None:
         top = self.open[-1]
-        if len(self.open) > 1 and (top.tag == "p" or top.tag == tag and tag in _CLOSED_BY_SAME):
-            self._close_from(-1)
-            top = self.open[-1]
-        if tag in _EMPTY:
+        if tag == "br":
+            self.parts.append(" ")
+        if tag not in _BLOCKS and (tag not in _HIDDEN or tag == "svg" and attributes.endswith("/")):
             return
-        named = tag != "body" and any(w in _NAMES for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split())
-        kinds = " ".join(w for k, v in attrs if k == "class" and v and tag != "body" for w in v.split() if w.isalpha())
-        node = _Node(top, tag, f"{tag}.{kinds}", named, len(self.open) > _DEPTH)
-        if node.place is node:
-            top.kids.append(node)
-        self.nodes.append(node)
-        self.open.append(node)
+        if tag in _BLOCKS and not top.hidden:
+            self._flush()
+            for closed in ("p", tag):
+                if top.tag == closed and closed in _CLOSED_BY_SAME:
+                    self._close_from(-1)
+                    top = self.open[-1]
+        if tag == "hr":
+            return
+        words = [(m[1].lower(), w) for m in _ATTRIBUTE.finditer(attributes) for w in unescape(m[2] or m[3] or m[4] or "").split()]
+        named = tag != "body" and any(k in ("class", "id", "role") and w.lower() in _NAMES for k, w in words)
+        kinds = " ".join(w for k, w in words if k == "class" and tag != "body" and w.isalpha())
+        self.open.append(_Node(top, tag, f"{tag}.{kinds}", named))
+        self.nodes.append(self.open[-1])
         self.n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
+    def _end(self, tag: str) -> None:
+        if self.n_open[tag]:
+            i = next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag)
+            if not self.open[i].hidden:
+                self._flush()
+            self._close_from(i)
+        elif tag in _BLOCKS and not self.open[-1].hidden:
             self._flush()
-            if self.n_open[tag]:
-                self._close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
-
-    def handle_data(self, data: str) -> None:
-        self.parts.append(data)
-
-
-def _match(page: _Slot, template: list, pairs: list) -> int:
-    """Simple tree matching: the most slots of two trees that can be paired in order; lists the pairs."""
-    label, _, others = template
-    if page.label != label:
-        return 0
-    inner: dict[tuple[int, int], tuple[int, list]] = {}
-    most = [[0] * (len(others) + 1)]
-    for i, kid in enumerate(page.kids, 1):
-        row = [0]
-        for j, other in enumerate(others, 1):
-            below: list = []
-            size = _match(kid, other, below)
-            if size:
-                inner[i, j] = size, below
-            row.append(max(most[-1][j], row[-1], most[-1][j - 1] + size))
-        most.append(row)
-    pairs.append((page, template))
-    i, j = len(page.kids), len(others)
-    while i and j:
-        size, below = inner.get((i, j), (0, []))
-        if size and most[i][j] == most[i - 1][j - 1] + size:
-            pairs.extend(below)
-            i, j = i - 1, j - 1
-        elif most[i][j] == most[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return most[-1][-1] + 1
+
+
+def _in_order(kids: list[tuple[int, int]]) -> list[int]:
+    """Numbers of the kids of greatest total size whose places in the template increase; ``kids`` lists place and size."""
+    places: list[int] = []
+    best: list[tuple[int, int]] = []
+    before = []
+    for n, (place, size) in enumerate(kids):
+        at = bisect_left(places, place)
+        total, last = best[at - 1] if at else (0, -1)
+        before.append(last)
+        beaten = at
+        while beaten < len(best) and best[beaten][0] <= total + size:
+            beaten += 1
+        places[at:beaten], best[at:beaten] = [place], [(total + size, n)]
+    chosen, n = [], best[-1][1] if best else -1
+    while n >= 0:
+        chosen.append(n)
+        n = before[n]
+    return chosen
+
+
+def _match(page: _Slot, template: list[tuple[dict[str, int], list[int]]]) -> list[tuple[_Slot, int]]:
+    """Simple tree matching: the most slots of two trees that can be paired in order, with their numbers in the template.
+
+    The slots below one slot have different labels, so each has one possible
+    partner once the slots above are paired.
+    """
+    pairs, below = [(page, 0)], []
+    for slot, number in pairs:
+        others, first = template[number][0], len(pairs)
+        pairs.extend((kid, others[label]) for label, kid in slot.kids.items() if label in others)
+        below.append((first, len(pairs)))
+    sizes, chosen = [1] * len(pairs), [[]] * len(pairs)
+    for i in range(len(pairs) - 1, -1, -1):
+        first, last = below[i]
+        if first < last:
+            chosen[i] = [first + n for n in _in_order([(pairs[j][1], sizes[j]) for j in range(first, last)])]
+            sizes[i] += sum(sizes[j] for j in chosen[i])
+    kept = [0]
+    for i in kept:
+        kept.extend(chosen[i])
+    return [pairs[i] for i in kept]
 
 
 @lru_cache(maxsize=256)
-def _tree(template: str) -> tuple[list, dict[int, int]]:
-    """The block tree, and the number of each of its slots by identity."""
-    tree = json.loads(template)
-    slots = [tree]
-    for slot in slots:
-        slots.extend(slot[2])
-    return tree, {id(slot): n for n, slot in enumerate(slots)}
+def _tree(template: str) -> list[tuple[dict[str, int], list[int]]]:
+    """The slots of a template: numbers of the slots below by label, and texts."""
+    slots: list[tuple[dict[str, int], list[int]]] = []
+    for number, (label, up, texts) in enumerate(json.loads(template)):
+        slots.append(({}, texts))
+        if number:
+            slots[up][0][label] = number
+    return slots
 
 
-def _aligned(page: _Slot, i: int, template: str) -> list[tuple[_Slot, int, list[int]]]:
+def _aligned(page: _Page, i: int, template: str) -> list[tuple[_Slot, int, list[int]]]:
     """Slots of ``page`` that match one of the ``i``-th template, with a number for that slot and its texts.
 
     The lower 32 bits of the number are free for a text's hash.
     """
-    pairs: list = []
-    tree, numbers = _tree(template)
-    _match(page, tree, pairs)
-    return [(slot, (i << 60) + (numbers[id(other)] << 32), other[1]) for slot, other in pairs]
+    tree = _tree(template)
+    return [(slot, (i << 60) + (number << 32), tree[number][1]) for slot, number in _match(page.slots[0], tree)]
 
 
 def _learn(page: _Page, templates: list[str], common: set[int] | None) -> bool:
     """Note in the page's slots which texts belong to the template; False if no template differs from the page."""
-    mine, learned = _Slot([page.root]), False
+    learned = False
     for i, template in enumerate(templates):
-        pairs = _aligned(mine, i, template)
+        pairs = _aligned(page, i, template)
         if any(slot.texts != set(texts) for slot, _, texts in pairs):
             learned = True
             for slot, number, texts in pairs:
@@ -261,21 +308,15 @@ def _learn(page: _Page, templates: list[str], common: set[int] | None) -> bool:
     return learned
 
 
-def _content(blocks: list[tuple[_Node, int, str, bool]]) -> list[tuple[_Node, int, str, bool]]:
+def _content(page: _Page) -> list[tuple[_Node, int, str, bool]]:
     """Blocks that vary between the host's pages, and those that share an element with varying paragraphs."""
-    varying = {id(b) for b in blocks if b[1] not in (b[0].slot.shared or ())}
-    regions = set()
-    for b in blocks:
-        node = b[0]
-        if id(b) in varying and node.tag not in _WHOLE:
-            regions.add(id(node.up if node.tag in _RUNNING and node.up.tag not in _WHOLE else node))
-
-    def inside(node: _Node | None) -> bool:
-        while node is not None and id(node) not in regions:
-            node = node.up
-        return node is not None
-
-    return [b for b in blocks if id(b) in varying or inside(b[0])]
+    varying = [b[1] not in (b[0].slot.shared or ()) for b in page.blocks]
+    for (node, *_), varies in zip(page.blocks, varying):
+        if varies and node.tag not in _WHOLE:
+            (node.up if node.tag in _RUNNING and node.up.tag not in _WHOLE else node).region = True
+    for node in page.nodes:
+        node.region = node.region or node.up.region
+    return [b for b, varies in zip(page.blocks, varying) if varies or b[0].region]
 
 
 def main_text(html: str | None, templates: list[str], common: set[int] | None = None) -> str:
@@ -290,13 +331,13 @@ def main_text(html: str | None, templates: list[str], common: set[int] | None =
     """
     page = _Page(html or "")
     blocks = page.blocks
-    found = _content(blocks) if _learn(page, templates, common) else blocks
+    found = _content(page) if _learn(page, templates, common) else blocks
     marked = [b for b in found if b[3]] or [b for b in blocks if b[3]]
     return "\n".join(b[2] for b in marked or found)
 
 
 def _skeleton(html: str | None) -> str:
-    return json.dumps(_Slot([_Page(html or "").root]).tree(), separators=(",", ":"))
+    return json.dumps([(slot.label, slot.up, sorted(slot.texts)) for slot in _Page(html or "").slots], separators=(",", ":"))
 
 
 def _host(url: Column) -> Column:
@@ -326,9 +367,7 @@ def host_templates(pages: DataFrame, key: str, url: str, html: str) -> DataFrame
 
 
 def _with_templates(pages: DataFrame, url: str, templates: DataFrame) -> DataFrame:
-    size = templates.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
-    side = F.broadcast(templates) if size <= _BROADCAST_BYTES else templates
-    return pages.withColumn("_host", _host(F.col(url))).join(side, "_host", "left")
+    return pages.withColumn("_host", _host(F.col(url))).join(templates, "_host", "left")
 
 
 def _common_texts(pages: DataFrame, html: str) -> DataFrame:
@@ -341,9 +380,9 @@ def _common_texts(pages: DataFrame, html: str) -> DataFrame:
             n: Counter[tuple] = Counter()
             for values in zip(*batch.columns):
                 host, page, templates = (v.as_py() for v in values)
-                mine = _Slot([_Page(page).root])
+                parsed = _Page(page)
                 for i, template in enumerate(templates):
-                    for slot, number, texts in _aligned(mine, i, template):
+                    for slot, number, texts in _aligned(parsed, i, template):
                         if texts:
                             n[host, number, None] += 1
                             n.update((host, number, t) for t in slot.texts.intersection(texts))

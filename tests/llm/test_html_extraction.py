@@ -1,5 +1,7 @@
 import os
+import random
 import re
+import time
 from html import unescape
 
 from keelson.llm import html_extraction as he
@@ -70,11 +72,45 @@ def test_slots_that_vary_decide_within_a_marked_article():
     assert he.main_text(unmarked.format(9), templates) == "Visitor 9\nTitle 9\nShared passage\nText 9\nLate news 9"
 
 
-def test_matching_pairs_slots_in_order():
+def most_pairs(page, template):
+    """Size of the best matching, by trying all ways to pair the slots below in order."""
+    def best(kids, others):
+        if not kids or not others:
+            return 0
+        paired = most_pairs(kids[0], others[0]) + best(kids[1:], others[1:]) if kids[0].label == others[0].label else 0
+        return max(paired, best(kids[1:], others), best(kids, others[1:]))
+
+    return 1 + best([*page.kids.values()], [*template.kids.values()])
+
+
+def test_matching_pairs_the_most_slots_in_order():
     page, template = "<ul><li>a</ul><p>b</p><table><td>c</table>", "<ol><li>x</ol><table><td>c</table><p>y</p>"
-    pairs = []
-    size = he._match(he._Slot([he._Page(page).root]), he.json.loads(he._skeleton(template)), pairs)
-    assert size == len(pairs) == 3 and {slot.label for slot, _ in pairs} == {"", "table.", "td."}
+    pairs = he._match(he._Page(page).slots[0], he._tree(he._skeleton(template)))
+    assert {slot.label for slot, _ in pairs} == {"", "table.", "td."}
+    rng = random.Random(3)
+    grow = lambda depth: "".join(f"<{t}>{rng.choice('xy')}{grow(depth - 1)}</{t}>" for t in rng.sample(
+        ["div", "section", "ul", "table", "pre"], rng.randint(0, 4))) if depth else ""
+    for _ in range(60):
+        page, template = he._Page(grow(3)), grow(3)
+        pairs = he._match(page.slots[0], he._tree(he._skeleton(template)))
+        assert len(pairs) == len({n for _, n in pairs}) == most_pairs(page.slots[0], he._Page(template).slots[0])
+
+
+def test_what_stands_inside_a_line_does_not_split_it():
+    for inside in ("<svg><title>x</title></svg>", "<svg/>", "<script>if (a < b) x('</p>')</script>", "<button><div>Like</div></button>", "<!-- > -->",
+                   "<select><option>a<option>b</select>", "<noscript><img src=x></noscript>", "<textarea>\n</textarea>"):
+        assert he.main_text(f"<p>one {inside} two</p><p>three", []) == "one two\nthree", inside
+    assert he.main_text("<p>super<wbr>man<img src='a>b' alt=\"'\">kind 3 < 4 &lt;b&gt; <?x?></ >", []) == "supermankind 3 < 4 <b>"
+    assert he.main_text("<div>a <button>b</div>c<li><p>e<li>f", []) == "a\nc\ne\nf"
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    started = time.monotonic()
+    for part in ("<a ", '<a b="', "<a b='", "<!--", "<!", "</", "<div", "<div>", "<main>", "<article class=ad>", "<p>x", "<title>", "<script>", "<svg>",
+                 "<div class='", "&amp", "<b a=", "</div>x", "<li><ul>x"):
+        page = "<p>kept</p>" + part * (200_000 // len(part))
+        assert he.main_text(page, [he._skeleton(page)]).startswith("kept")
+    assert time.monotonic() - started < 30
 
 
 def test_given_pages_keep_all_paragraphs(spark, data_root):
