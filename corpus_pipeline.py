@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,15 @@ def _counted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _from_files(docs: DataFrame) -> DataFrame:
+    """``docs`` as rows of Parquet files; other rows are written first."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return stored(docs, "documents")
+    return docs
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
     return filter_quality(docs)
@@ -35,13 +45,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Rows without doc_id stay only if their group has no other.  Of rows that share
     a doc_id within a group the first stays; rows of different groups all stay,
-    whatever their doc_id.
+    whatever their doc_id.  A row is known by its file and its place there.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    groups = near_duplicate_groups(rows.select(rank.alias("rank"), "text"), key="rank")
-    first = groups.select(F.col("component_id")["_row"].alias("_row")).distinct()
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    docs = _from_files(docs)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", place.alias("place"))
+    groups = near_duplicate_groups(docs.select(rank.alias("rank"), "text"), key="rank")
+    first = groups.select(F.col("component_id")["place"].alias("_place")).distinct()
+    return docs.withColumn("_place", place).join(first, "_place", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
