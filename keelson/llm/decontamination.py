@@ -18,8 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import stored
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, stored
 
 #: Lower-cases A-Z and turns every ASCII character that is neither letter nor digit into a space.
 _FOLD = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() and b < 128 else 32 for b in range(128)) + bytes(range(128, 256))

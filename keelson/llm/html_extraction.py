@@ -25,8 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import stored
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, stored
 
 #: Elements that start a new block of text, and with it end a paragraph.
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer

@@ -16,8 +16,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import bound, stored
-from keelson.sources.tables import read_table
+from keelson.llm.tables import bound
+from keelson.sources.tables import read_table, stored
 
 #: A word before A-Z is lower-cased, and what may stand between words.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"

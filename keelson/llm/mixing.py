@@ -16,9 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import SPACE, stored
+from keelson.llm.tables import SPACE
 from keelson.operators.evaluation import running_total_before
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, stored
 
 #: Words in a block.
 BLOCK = 1024

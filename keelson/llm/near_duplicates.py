@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import connected, stored
-from keelson.sources.tables import read_table
+from keelson.operators.components import connected
+from keelson.sources.tables import read_table, stored
 
 #: Hashes whose bits are counted at once.
 _SLICE = 65_536
@@ -165,10 +165,11 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
     rows = stored(df.select(key, fingerprint(F.col(text), shingle).alias("fp")), "simhash")
     prints = stored(rows.groupBy("fp").agg(F.min(key).alias("first")), "simhash-distinct")
     roots = connected(near_links(prints, radius), "simhash-groups")
-    rooted = prints.join(roots, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("fp", "component_id")
+    rooted = stored(prints.join(roots, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root")), "simhash-groups")
+    # Written before they are joined, so that Spark can split a group or fingerprint that has very many rows.
+    lowest = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "simhash-groups")
+    groups = stored(rooted.join(lowest, "root").select("fp", "component_id"), "simhash-groups")
     return rows.join(groups, "fp").select(key, "fp", "component_id")
 
 

@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import SPACE, bound, stored
-from keelson.sources.tables import read_table
+from keelson.llm.tables import SPACE, bound
+from keelson.sources.tables import read_table, stored
 
 #: Signal, then the limits up to which a rule votes good and from which it votes bad; between them it abstains.
 RULES = (

@@ -26,8 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import stored
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, stored
 
 #: Words in a group whose hash may become an anchor.
 _GROUP = 8

@@ -1,27 +1,16 @@
-"""Helpers shared by the training-data operators: written tables, row numbers, connected groups."""
+"""Helpers shared by the training-data operators: values used twice, row numbers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.workspace import fresh_dir
+from keelson.sources.tables import stored
 
 #: ASCII white space between words, as a Java character class.
 SPACE = r"\x20\x09-\x0D"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
-
-    The written table cuts the lineage: later jobs read files that every
-    executor shares, so a lost executor costs no earlier work.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bound(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -43,32 +32,3 @@ def numbered(df: DataFrame, keys: list[str], out: str, purpose: str) -> DataFram
     return (rows.withColumn("_place", place).join(offsets, [*keys, "_lane"])
             .withColumn(out, F.col("_before") + F.col("_place"))
             .drop("_at", "_lane", "_place", "_before"))
-
-
-def connected(links: DataFrame, purpose: str) -> DataFrame:
-    """Connected groups of a graph: ``node`` and ``root``, the smallest node it can reach.
-
-    ``links`` has two bigint columns ``a`` and ``b``; nodes without links are not
-    returned.  Every round points nodes at smaller neighbours from both ends
-    until the links form stars; the number of rounds grows with the logarithm of
-    the longest path.  No step gathers a node's links in one row or task.
-    """
-    def star(edges: DataFrame) -> tuple[DataFrame, tuple]:
-        edges = stored(edges.where("a <> b").distinct(), purpose)
-        seen = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        return edges, tuple(seen)
-
-    edges, seen = star(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        up = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        up = up.where("a <> b").distinct()
-        lowest = up.groupBy("a").agg(F.min("b").alias("m"))
-        down = up.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges, now = star(down.union(lowest.select("a", F.col("m").alias("b"))))
-        if now == seen:
-            break
-        seen = now
-    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return stars.union(edges.select("b", "b").distinct())

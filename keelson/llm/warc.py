@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import stored
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, stored
 from keelson.workspace import fresh_dir
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -46,6 +45,11 @@ def reversed_host(url: str | None) -> str:
     return f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''}"
 
 
+def _escaped(url: str | None) -> str:
+    """``url`` as records hold it, on one line and without spaces."""
+    return "".join(f"%{ord(c):02X}" if c <= " " else c for c in url or "")
+
+
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -55,7 +59,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     block = _HTTP if revisit else _HTTP + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
-        "WARC-Date": date, "WARC-Target-URI": "".join(f"%{ord(c):02X}" if c <= " " else c for c in url or ""),
+        "WARC-Date": date, "WARC-Target-URI": _escaped(url),
         "Content-Type": "application/http; msgtype=response",
         "WARC-Payload-Digest": f"sha1:{_digest(payload)}", "Payload-Length": len(payload), "Content-Length": len(block)}
     if revisit:
@@ -80,6 +84,8 @@ def write_archives(pages: DataFrame, date: str, least_bytes: int = 0, file_bytes
         "key": F.coalesce("page_id", F.lit(_NULL_KEY)), "sha": F.sha1("payload")})
     narrow = stored(rows.where(F.length("payload") >= least_bytes).select("page_id", "key", "sha"), "payloads")
     first = narrow.groupBy("sha").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written before it is joined, so that Spark can split a payload that very many pages share.
+    first = stored(first, "payloads")
     revisits = narrow.join(first, "sha").where("refers_to is not null and key <> refers_to").select("key", "sha", "refers_to").distinct()
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +177,7 @@ def look_up(index: DataFrame, url: str) -> list[tuple[dict, bytes]]:
 
     The directory has one row for every {n} captures.
     """
-    spark, key = index.sparkSession, reversed_host(url)
+    spark, key = index.sparkSession, reversed_host(_escaped(url))
     directory = sorted((r.first, r.last) for r in index.select("first", "last").collect())
     low, high = bisect_left([b for _, b in directory], key), bisect_right([a for a, _ in directory], key)
     if low >= high:

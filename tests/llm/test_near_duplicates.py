@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from keelson.llm import near_duplicates as nd
-from keelson.llm.tables import connected
+from keelson.operators.components import connected
 
 
 def plain_simhash(text, size=4):

@@ -14,7 +14,7 @@ HTML = "<p>été\r\n\r\nWARC/1.1</p>\0"
 @pytest.fixture
 def pages(spark, tmp_path):
     rows = [(5, "http://www.a.example.com/x?q=1", HTML), (3, "http://b.example.com/", HTML), (9, "http://www.a.example.com/x?q=1", HTML),
-            (4, None, None), (8, "not a url\n", ""), (1, "http://[broken", "y" * 300_000), (None, "http://a.b/", HTML), (3, "http://b.example.com/", HTML)]
+            (4, None, None), (8, "not a url\n", ""), (1, "http://[broken", "y" * 300_000), (None, "http://a.b/", HTML), (7, "http://c.example.com/a b", "spaced"), (3, "http://b.example.com/", HTML)]
     rows += [(i, f"http://h{i % 7}.example.com/{i}", f"page {i // 2}") for i in range(100, 400)]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     return str(tmp_path), rows
@@ -38,6 +38,7 @@ def test_lookup_reads_single_records(pages, spark, monkeypatch):
     assert [(c["page_id"], c["record_type"], p.decode()) for c, p in found] == [(5, "revisit", ""), (9, "revisit", "")]
     assert [p.decode() for _, p in warc.look_up(index, "http://b.example.com/")] == [HTML, HTML]
     assert [p for _, p in warc.look_up(index, "http://h2.example.com/205")] == [b"page 102"]
+    assert [p for _, p in warc.look_up(index, "http://c.example.com/a b")] == [b"spaced"]
     assert warc.look_up(index, "http://nowhere.example.com/") == []
 
 
