@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from keelson.functions import equals_flag, extract_title, keyed_fold, keyed_split_label, recode
 from keelson.operators import profiling
 from keelson.operators import tree_nodes
+from keelson.operators.bootstrap import interval_rows, resampled_shares
 from keelson.operators.encoding import category_counts, feature_array, vocabulary
 from keelson.operators.evaluation import auc, error_rate
 from keelson.operators.frames import labelled, misclassified, unlabelled
@@ -274,10 +275,10 @@ def fit_fixed_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(leaves).cast("int").alias("n_leaves"), F.col("error_rate").alias("resubstitution_error"))
 
 
-def _holdout_tree(m: Manifests):
-    """A tree with the tuned settings, fitted on the keyed train part; and both parts."""
+def _holdout_tree(m: Manifests, *keep):
+    """A tree with the tuned settings, fitted on the keyed train part; and both parts, with the columns ``keep``."""
     best = tuned_model(m).report(m.spark).first()
-    points = stages.training_points(m.clean, stages.feature_pipeline(m.indexer, m.spec), m.spec)
+    points = stages.training_points(m.clean, stages.feature_pipeline(m.indexer, m.spec), m.spec, *keep)
     train, test = stages.keyed_parts(points, m.spec)
     return fit_tree(train, best["impurity"], best["max_bins"], best["max_depth"], m.spec.seed), train, test
 
@@ -289,6 +290,24 @@ def holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n").alias("n_test"), "n_wrong", F.col("error_rate").alias("holdout_error"))
 
 
+def error_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the holdout tree and of the sex-only rule on unseen passengers, and how far chance moves them.
+
+    ``gain`` is what the tree gets right beyond the rule; a ``low`` above 0 means
+    that chance hardly explains it.
+    """
+    m = Manifests(spark, data_dir)
+    tree, _, test = _holdout_tree(m, equals_flag("Sex", "female").alias("rule"))
+    wrong = [F.coalesce(F.col(c) != F.col("label"), F.lit(False)) for c in ("prediction", "rule")]
+    n, shares, drawn = resampled_shares(tree.transform(test), m.spec.id_col, wrong)
+    values, resampled = {"tree": None, "baseline": None, "gain": None}, {}
+    if n:
+        values = {"tree": shares[0], "baseline": shares[1], "gain": shares[1] - shares[0]}
+        resampled = {"tree": drawn[:, 0], "baseline": drawn[:, 1], "gain": drawn[:, 1] - drawn[:, 0]}
+    return spark.createDataFrame(interval_rows(n, values, resampled),
+                                 "measure string, n_test bigint, value double, low double, high double")
+
+
 def leaf_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per leaf of the holdout tree, the survival share among its training rows and among unseen test rows."""
     m = Manifests(spark, data_dir)

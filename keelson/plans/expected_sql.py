@@ -302,3 +302,34 @@ FROM arriving a
 WHERE a.value IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM vocab v WHERE v.feature = a.feature AND v.category = a.value)
 GROUP BY a.feature, a.value"""
+
+_KNOWN_AGE = "CASE WHEN NOT isnan(Age) AND Age >= 0 THEN Age END"
+
+IMPUTED_AGES = f"""WITH {_MERGED},{_CLEAN},
+known AS (SELECT *, {_KNOWN_AGE} AS known_age FROM clean),
+title_class AS (SELECT Title, Pclass, median(known_age) AS age FROM known GROUP BY ALL),
+title AS (SELECT Title, median(known_age) AS age FROM known GROUP BY ALL),
+class AS (SELECT Pclass, median(known_age) AS age FROM known GROUP BY ALL),
+filled AS (
+  SELECT k.*, a.age AS a, b.age AS b, c.age AS c, (SELECT median(known_age) FROM known) AS d
+  FROM known k LEFT JOIN title_class a USING (Title, Pclass) LEFT JOIN title b USING (Title) LEFT JOIN class c USING (Pclass)
+)
+SELECT PassengerId, Survived, Age, COALESCE(known_age, a, b, c, d) AS age_filled,
+       CASE WHEN known_age IS NOT NULL THEN 'own' WHEN a IS NOT NULL THEN 'title_class' WHEN b IS NOT NULL THEN 'title'
+            WHEN c IS NOT NULL THEN 'class' WHEN d IS NOT NULL THEN 'all' ELSE 'none' END AS source
+FROM filled"""
+
+
+def _rate(c: str) -> str:
+    counted = f"FROM folded o WHERE o.Survived IS NOT NULL AND o.fold IS DISTINCT FROM k.held"
+    same = f"{counted} AND o.{c} IS NOT DISTINCT FROM k.{c}"
+    return f"""(SELECT k.held, k.{c}, ((SELECT count(*) FILTER (o.Survived = 1) {same})
+      + 10 * (SELECT avg(o.Survived) {counted})) / ((SELECT count(*) {same}) + 10) AS rate
+    FROM (SELECT DISTINCT held, {c} FROM folded) k)"""
+
+
+OUT_OF_FOLD_ENCODING = f"""WITH {_MERGED},{_CLEAN},
+folded AS (SELECT *, {_KEYED} % 4 AS fold, CASE WHEN Survived IS NULL THEN -1 ELSE {_KEYED} % 4 END AS held FROM clean)
+SELECT f.PassengerId, f.Survived, {', '.join(f'r{i}.rate' for i in range(len(_CATEGORIES)))}
+FROM folded f
+{chr(10).join(f'JOIN {_rate(c)} r{i} ON r{i}.held = f.held AND r{i}.{c} IS NOT DISTINCT FROM f.{c}' for i, c in enumerate(_CATEGORIES))}"""

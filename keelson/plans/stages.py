@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions import keyed_fold, keyed_split_label
@@ -85,15 +85,15 @@ def tree_of(model: PipelineModel):
     return model.stages[TREE_STAGE]
 
 
-def training_points(clean_df: DataFrame, features: PipelineModel, spec: PipelineSpec) -> DataFrame:
-    """Labelled rows as ``id, label, features, fold`` (fold from a keyed hash of the id)."""
+def training_points(clean_df: DataFrame, features: PipelineModel, spec: PipelineSpec, *keep: Column) -> DataFrame:
+    """Labelled rows as ``id, label, features, fold`` (fold from a keyed hash of the id), and ``keep``."""
     rows = labelled(clean_df, spec.label)
     binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
     return features.transform(rows).select(
         spec.id_col,
         F.col(spec.label).cast("double").alias("label", metadata=binary),
         "features",
-        keyed_fold(spec.id_col, spec.folds, spec.seed).alias("fold"),
+        keyed_fold(spec.id_col, spec.folds, spec.seed).alias("fold"), *keep,
     )
 
 
