@@ -1,4 +1,4 @@
-"""Command line: run one catalog job over a data folder.
+"""Command line: run one job over a data folder.
 
     python -m keelson --list
     python -m keelson train_tuned_tree /data/manifests
@@ -18,17 +18,18 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from keelson.plans import catalog
+from keelson.plans import catalog, enrichment, model_choice
 
 
 def jobs() -> dict[str, object]:
-    """Public catalog functions taking ``(spark, data_dir)``."""
+    """Public functions of the job modules that take ``(spark, data_dir)``."""
     out = {}
-    for name, fn in inspect.getmembers(catalog, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != catalog.__name__:
-            continue
-        if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
-            out[name] = fn
+    for module in (catalog, enrichment, model_choice):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                out[name] = fn
     return out
 
 

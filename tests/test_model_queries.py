@@ -121,6 +121,15 @@ def test_folds_leaves_and_features_explain_the_tuned_tree(spark, data):
     assert abs(losses["none"].mean_auc - report.mean_auc) < 0.01
 
 
+def test_error_interval_holds_the_measured_errors(spark, data):
+    data_dir, _ = data
+    rows = {r.measure: r for r in catalog.error_interval(spark, data_dir).collect()}
+    held = catalog.holdout_error(spark, data_dir).first()
+    assert abs(rows["tree"].value - held.holdout_error) < 1e-12
+    assert abs(rows["gain"].value - rows["baseline"].value + rows["tree"].value) < 1e-12
+    assert all(r.n_test == held.n_test and r.low <= r.value <= r.high for r in rows.values())
+
+
 def test_export_report_covers_every_export(spark, data):
     data_dir, _ = data
     report = {r.batch_id: r for r in catalog.export_model_report(spark, data_dir).collect()}
@@ -138,7 +147,6 @@ def test_submissions_are_headed_csv(spark, data):
             assert fh.readline().rstrip("\r\n") == "PassengerId,Survived"
 
 
-
 def test_scoring_dirty_tables(spark, odd):
     unlabelled = spark.read.parquet(f"{odd}/manifest_unlabelled.parquet").count()
     sub = catalog.score_unlabelled(spark, odd)
