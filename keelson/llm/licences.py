@@ -1,10 +1,11 @@
 """Licence scanning with a positional index of rare licence words.
 
-Every word of the licence templates is indexed with its positions.  A text's
-rarest licence words, by how few texts hold them, are looked up in that index;
-each hit gives the place where the template would have to start.  Where enough
-of a template's rare words agree on one start, and a mandatory key phrase of the
-template stands in the text, the template's label is given.
+Every paragraph of the licence templates is indexed by its words and their places.
+A file's own rarest licence words, by how few of all files hold them, are looked
+up in that index and lead to the paragraphs that may stand there.  Each word that
+a file shares with such a paragraph gives the place where the paragraph would have
+to start.  Where enough of them agree on one start, and one of the licence's
+mandatory key phrases stands in the file, the licence's label is given.
 """
 
 from __future__ import annotations
@@ -26,19 +27,58 @@ _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 #: Phrases that always give their label.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-#: Label, opening words or notice of the licence, and key phrases of which one must stand in the text.
+#: Label, paragraphs of the licence or of its notice, and key phrases of which one must stand in the text.
 TEMPLATES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files", ("hereby granted",)),
-    ("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
-               "with the License", ("apache license",)),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-            "License as published by the Free Software Foundation", ("gnu general public license",)),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-            "following conditions are met", ("binary forms",)),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", ("mozilla public license",)),
+    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
+copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY""", ("hereby granted", "authors or copyright holders")),
+    ("apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND""", ("apache license",)),
+    ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details""", ("gnu general public license",)),
+    ("lgpl", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+Public License as published by the Free Software Foundation""", ("gnu lesser general public license",)),
+    ("agpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General
+Public License as published by the Free Software Foundation""", ("gnu affero general public license",)),
+    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met
+
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer
+
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
+the documentation and/or other materials provided with the distribution
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED""",
+     ("binary forms", "binary form", "copyright holders and contributors")),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies""", ("without fee is hereby granted",)),
+    ("zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software
+
+The origin of this software must not be misrepresented; you must not claim that you wrote the original software""",
+     ("authors be held liable", "must not be misrepresented")),
+    ("boost", """Distributed under the Boost Software License, Version 1.0""", ("boost software license",)),
+    ("mpl", """This Source Code Form is subject to the terms of the Mozilla Public License""", ("mozilla public license",)),
+    ("epl", """This program and the accompanying materials are made available under the terms of the Eclipse Public License""",
+     ("eclipse public license",)),
+    ("unlicense", """This is free and unencumbered software released into the public domain""", ("unencumbered software",)),
+    ("cc0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work""",
+     ("neighboring rights",)),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
-    ("cc-by", "This work is licensed under the Creative Commons Attribution 4.0 International License", ("creative commons attribution",)),
+    ("cc-by-sa", "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License",
+     ("attribution sharealike",)),
+    ("cc-by", "This work is licensed under the Creative Commons Attribution 4.0 International License", ("creative commons attribution 4",)),
 )
 
 
@@ -57,8 +97,8 @@ def _fold(text: Column) -> Column:
 
 def _vocabulary() -> list[str]:
     """Licence words that can tell a template: those of at least five letters, and those of key phrases."""
-    return sorted({w for _, text, keys in TEMPLATES for w in [*_words(text), *_words(" ".join(keys))]
-                   if len(w) > 4 or w in " ".join(keys).split()})
+    keys = {w for _, _, phrases in TEMPLATES for w in _words(" ".join(phrases))}
+    return sorted(keys | {w for _, text, _ in TEMPLATES for w in _words(text) if len(w) > 4})
 
 
 def licence_words(df: DataFrame, text: str = "text") -> DataFrame:
@@ -68,9 +108,8 @@ def licence_words(df: DataFrame, text: str = "text") -> DataFrame:
     one starts, and the labels.  Null counts as empty.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    known = F.split(F.lit(",".join(_vocabulary())), ",")
+    known = _vocabulary()
     any_phrase = "|".join(_phrase(p) for p, _ in PHRASES)
-    hint = "(?i)" + "|".join(sorted({max(k.split(), key=len) for _, _, keys in TEMPLATES for k in keys} | {"license"}))
 
     def n_words(t: Column) -> Column:
         return F.regexp_count(t, F.lit(_WORD + "+")).cast("bigint")
@@ -83,15 +122,12 @@ def licence_words(df: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(F.size(found).cast("bigint").alias("n"), n_words(F.get(parts, F.lit(0))).alias("first"),
                         last.alias("last"), labels.alias("labels"))
 
-    def hits(t: Column) -> Column:
-        words = F.regexp_extract_all(_fold(t), F.lit(_WORD + "+"), F.lit(0))
-        numbered = F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at")))
-        return F.filter(numbered, lambda x: F.array_contains(known, x["word"]))
-
+    words = F.regexp_extract_all(_fold(content), F.lit(_WORD + "+"), F.lit(0))
+    placed = F.transform(words, lambda w, i: F.when(w.isin(known), F.struct(w.alias("word"), i.alias("at"))))
     return df.withColumns({
         "n_words": n_words(content),
         "base": F.when(content.rlike(any_phrase), bound(content, base)),
-        "hits": F.when(content.rlike(hint), bound(content, hits)).otherwise(F.array().cast("array<struct<word:string,at:int>>")),
+        "hits": F.filter(placed, lambda h: h.isNotNull()),
     })
 
 
@@ -106,54 +142,69 @@ def word_weights(df: DataFrame) -> dict[str, float]:
     return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) + 1 for w in _vocabulary()}
 
 
-def match_templates(df: DataFrame, weights: dict[str, float], rare_share: float = 0.5, least: float = 0.6) -> DataFrame:
-    """``df`` with ``matches``: label and score (0 to 1) of every template found in ``hits``.
+def _paragraphs(spark: SparkSession) -> DataFrame:
+    """Paragraphs of the templates: ``paragraph``, ``label``, ``keys`` and the licence ``words`` with their places."""
+    known, rows = set(_vocabulary()), []
+    for label, text, keys in TEMPLATES:
+        for paragraph in text.split("\n\n"):
+            words = [{"word": w, "at": i} for i, w in enumerate(_words(paragraph)) if w in known]
+            rows.append({"paragraph": len(rows), "label": label, "keys": [_words(k) for k in keys], "words": words})
+    kind = "array<struct<paragraph:int,label:string,keys:array<array<string>>,words:array<struct<word:string,at:int>>>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
+
+
+def match_templates(df: DataFrame, weights: dict[str, float], rare: int = 32, least: float = 0.6) -> DataFrame:
+    """``row`` and ``matches`` of each row of ``df`` with a licence: labels with their scores (0 to 1).
 
-    The score is the weight of the template's rare words that agree on one start,
-    as a share of all its rare words' weight.  Rare are the template's words of at
-    least ``rare_share`` of its greatest weight.  ``least`` is the least score.
+    ``df`` has ``row`` and ``hits``.  The ``rare`` licence words with the greatest
+    weight of a row are looked up; a paragraph with two of them is compared.  Its
+    score is the share of its licence words that agree on one start, and counts
+    from ``least``; a licence has the score of its best paragraph.
     """
-    postings = []
-    for label, text, keys in TEMPLATES:
-        words = _words(text)
-        top = max(weights.get(w, 0.0) for w in words)
-        rare = {i: weights[w] for i, w in enumerate(words) if weights.get(w, 0.0) >= rare_share * top}
-        postings.append({"label": label, "keys": [k.split() for k in keys], "words": [
-            {"word": words[i], "at": i, "weight": x / sum(rare.values())} for i, x in rare.items()]})
-    index = F.from_json(F.lit(json.dumps(postings)), "array<struct<label:string,keys:array<array<string>>,"
-                        "words:array<struct<word:string,at:int,weight:double>>>>")
+    by_weight = F.split(F.lit(" ".join(sorted(weights, key=lambda w: (-weights[w], w)))), " ")
+    held = F.array_intersect(by_weight, F.transform("hits", lambda h: h["word"]))
+    asked = df.where(F.size("hits") > 1).select("row", "hits", held.alias("held"))
+    # Both tables grow with the templates only, not with the data.
+    paragraphs = _paragraphs(df.sparkSession)
+    postings = paragraphs.select("paragraph", F.explode(F.array_distinct(F.transform("words", lambda w: w["word"]))).alias("word"))
+    looked_up = asked.select("row", F.explode(F.slice("held", 1, rare)).alias("word")).join(F.broadcast(postings), "word")
+    found = looked_up.groupBy("row", "paragraph").count().where("count > 1").drop("count")
+    pairs = found.join(F.broadcast(paragraphs), "paragraph").join(asked, "row")
+    shared = F.filter("words", lambda w: F.array_contains("held", w["word"]))
+    pairs = pairs.where(F.size(shared) >= F.size("words") * least)
 
     def phrase(key: Column) -> Column:
         """Whether the key's words follow each other; licence words in a row are neighbours in ``hits``."""
         n = F.size(key)
         return F.size(F.filter("hits", lambda h, i: (h["word"] == F.get(key, F.lit(0))) & (
-            F.transform(F.slice("hits", i + 1, n), lambda x: x["word"]) == key) & (
-            F.get("hits", i + n - 1)["at"] == h["at"] + n - 1))) > 0
-
-    def score(template: Column) -> Column:
-        votes = F.flatten(F.transform("hits", lambda h: F.transform(
-            F.filter(template["words"], lambda w: w["word"] == h["word"]),
-            lambda w: F.struct((h["at"] - w["at"]).alias("start"), w["weight"].alias("weight")))))
-        none = F.struct(F.lit(None).cast("int").alias("start"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+            F.transform(F.slice("hits", i + 1, n), lambda x: x["word"]) == key) & (F.get("hits", i + n - 1)["at"] == h["at"] + n - 1))) > 0
 
-        def count(seen: Column, vote: Column) -> Column:
-            total = F.when(seen["start"] == vote["start"], seen["sum"]).otherwise(0.0) + vote["weight"]
-            return F.struct(vote["start"].alias("start"), total.alias("sum"), F.greatest(seen["best"], total).alias("best"))
+    starts = F.array_sort(F.flatten(F.transform("hits", lambda h: F.transform(
+        F.filter("words", lambda w: w["word"] == h["word"]), lambda w: h["at"] - w["at"]))))
+    none = F.struct(F.lit(None).cast("int").alias("start"), F.lit(0).alias("n"), F.lit(0).alias("most"))
 
-        best = F.aggregate(F.array_sort(votes), none, count)["best"]
-        return F.struct(template["label"].alias("label"), F.when(F.exists(template["keys"], phrase), best).alias("score"))
+    def count(seen: Column, start: Column) -> Column:
+        n = F.when(seen["start"] == start, seen["n"]).otherwise(0) + 1
+        return F.struct(start.alias("start"), n.alias("n"), F.greatest(seen["most"], n).alias("most"))
 
-    found = F.filter(F.transform(index, score), lambda m: m["score"] >= least)
-    return df.withColumn("matches", F.when(F.size("hits") > 0, found).otherwise(F.array().cast("array<struct<label:string,score:double>>")))
+    scored = pairs.where(F.exists("keys", phrase)).select(
+        "row", "label", (F.aggregate(starts, none, count)["most"] / F.size("words")).alias("score"))
+    best = scored.where(F.col("score") >= least).groupBy("row", "label").agg(F.max("score").alias("score"))
+    return best.groupBy("row").agg(F.collect_list(F.struct("label", "score")).alias("matches"))
 
 
 def find_licences(df: DataFrame, text: str = "text") -> DataFrame:
-    """Every row's other columns with ``n_words``, ``base``, ``hits`` and ``matches``; ``text`` is left out.
+    """Every row's other columns with ``n_words``, ``base`` and ``matches``; ``text`` is left out.
 
     The scanned table is written once, because word weights need all of it.
     """
-    scanned = stored(licence_words(df, text).drop(text), "licences")
-    return match_templates(scanned, word_weights(scanned))
+    inner = df.withColumnsRenamed({c: f"_in_{c}" for c in df.columns})
+    scanned = licence_words(inner, f"_in_{text}").drop(f"_in_{text}").withColumn("row", F.monotonically_increasing_id())
+    scanned = stored(scanned, "licences")
+    matches = match_templates(scanned.select("row", "hits"), word_weights(scanned))
+    none = F.array().cast("array<struct<label:string,score:double>>")
+    kept = [F.col(f"_in_{c}").alias(c) for c in df.columns if c not in (text, "n_words", "base", "matches")]
+    return scanned.drop("hits").join(matches, "row", "left").select(*kept, "n_words", "base", F.coalesce("matches", none).alias("matches"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,28 @@ def test_base_phrases_match_brute_force(documents, spark):
         assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
 
 
-def test_templates_are_found_without_base_phrases_and_scattered_words_are_not(documents, spark):
-    notice = {label: text for label, text, _ in licences.TEMPLATES}
-    rows = [(1, "Code follows.\n" + notice["mit"].upper() + " (the Software)"), (2, notice["bsd"].replace("following ", "")), (3, notice["cc-by-nc"]),
-            (4, " ".join(reversed(notice["mit"].split()))), (5, "a copy of this software was obtained by any person"), (6, "x"), (6, "x")]
+def test_every_paragraph_gives_its_label_and_scattered_words_do_not(documents, spark):
+    parts = [(label, p) for label, text, keys in licences.TEMPLATES for p in text.split("\n\n")]
+    keys = {label: " ".join(phrases) for label, _, phrases in licences.TEMPLATES}
+    rng = random.Random(3)
+    rows = [(i, f"{'Code follows. ' * i}\n{p.upper()}\nthe software {keys[label]}") for i, (label, p) in enumerate(parts)]
+    rows += [(100 + i, " ".join(rng.sample(p.split(), len(p.split())))) for i, (_, p) in enumerate(parts) if len(p.split()) > 12]
+    rows += [(200, "a copy of this software was obtained by any person"), (201, "x"), (201, "x"), (202, "software license " * 3000)]
     got = {r.doc_id: r for r in licences.document_licences(spark, documents(rows)).collect()}
-    assert {i: r.labels for i, r in got.items()} == {1: "mit", 2: "bsd", 3: "cc-by-nc", 4: "", 5: "", 6: ""}
-    assert got[1].base_labels == "" and got[1].score > 0.99 and got[4].score == 0
+    assert len({label for label, _ in parts}) > 10
+    for i, (label, _) in enumerate(parts):
+        assert label in got[i].labels.split(","), rows[i]
+        assert got[i].score > 0.99
+    assert all(r.labels == r.base_labels for i, r in got.items() if i >= 100)
+
+
+def test_edited_notices_and_clashing_columns(spark):
+    notice = {label: text.split("\n\n")[0] for label, text, _ in licences.TEMPLATES}
+    rows = [(1, notice["bsd"].replace("following ", "")), (2, notice["lgpl"]), (3, notice["isc"]), (4, None)]
+    df = spark.createDataFrame(rows, "id int, text string").selectExpr("*", "id AS row", "'own' AS hits", "'own' AS word")
+    got = {r.id: r for r in licences.find_licences(df).collect()}
+    assert {i: sorted(m.label for m in r.matches) for i, r in got.items()} == {1: ["bsd"], 2: ["lgpl"], 3: ["isc"], 4: []}
+    assert all((r.row, r.hits, r.word) == (i, "own", "own") for i, r in got.items())
 
 
 def test_empty_table(documents, spark):
