@@ -5,8 +5,10 @@ rows however many pieces there are.  A configuration is a multiset of lengths
 that fits one sequence.  The configuration linear program is solved by
 multiplicative weights: a length's price rises while much of it is unplaced, a
 knapsack dynamic program finds the best configuration at current prices, and a
-whole number of copies is taken.  What rounding leaves goes into the fullest
-sequence with room.  The pieces then look up their place by length and rank.
+whole number of copies is taken at once.  What that leaves goes into the fullest
+sequence with room.  No fractional solution is kept, so the packing is near the
+fewest sequences but not proven to reach them.  The pieces then look up their
+place by length and rank.
 """
 
 from __future__ import annotations
