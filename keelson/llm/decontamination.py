@@ -10,6 +10,7 @@ documents with too large a marked share are removed whole.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -32,59 +33,103 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class ItemAutomaton:
-    """Suffix automaton over several word sequences, with the items that own each window."""
+    """Suffix automaton over several word sequences, with the items that own each window.
 
-    def __init__(self, items: list[tuple[int | None, list[bytes]]], window: int):
+    Most states have one successor, so states lie in flat arrays, and only those
+    with several successors have a dictionary for the others.  Add the items, then
+    call :meth:`finish` once.
+    """
+
+    def __init__(self, window: int):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        coded = [(i, [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in ws]) for i, ws in items if ws]
-        for _, codes in coded:
-            last = 0
-            for c in codes:
-                last = self._extend(last, c)
-        self.shortest = min([window, *(len(codes) for _, codes in coded)])
-        #: By state: window length and item of each window that ends there.
-        self.owners: dict[int, dict[int, set]] = {}
-        for item, codes in coded:
-            size, state = min(window, len(codes)), 0
-            for at, c in enumerate(codes):
-                state = self.next[state][c]
+        #: By state: word and state of the first successor, the longest proper suffix, and the length.
+        self.word, self.target, self.link, self.length = array("i", [-1]), array("i", [0]), array("i", [-1]), array("i", [0])
+        self.others: dict[int, dict[int, int]] = {}
+        self.items: list[int | None] = []
+        self.codes, self.ends = array("i"), [0]
+
+    def add(self, item: int | None, words: list[bytes]) -> None:
+        """Take in the words of one item; none are ignored."""
+        if not words:
+            return
+        last, known = 0, self.vocabulary
+        for w in words:
+            c = known.setdefault(w, len(known))
+            self.codes.append(c)
+            last = self._extend(last, c)
+        self.items.append(item)
+        self.ends.append(len(self.codes))
+
+    def finish(self) -> ItemAutomaton:
+        """Find the states where windows end."""
+        sizes = np.minimum(np.diff(self.ends), self.window)
+        self.shortest = int(min([self.window, *sizes.tolist()]))
+        owners = array("i")
+        for start, end, size in zip(self.ends, self.ends[1:], sizes.tolist()):
+            state = 0
+            for at in range(start, end):
+                state = self._after(state, self.codes[at])
                 while self.length[self.link[state]] >= size:
                     state = self.link[state]
-                if at + 1 >= size:
-                    self.owners.setdefault(state, {}).setdefault(size, set()).add(item)
-        #: By state: the nearest state with owners among itself and its suffixes.
-        self.owned = [-1] * len(self.next)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            self.owned[state] = state if state in self.owners else self.owned[self.link[state]]
+                if at - start + 1 >= size:
+                    owners.append(state)
+        item = np.repeat(np.arange(len(sizes)), np.diff(self.ends) - sizes + 1)
+        state, item = np.divmod(np.unique(np.array(owners, np.int64) * len(sizes) + item), len(sizes))
+        #: By item the size of its windows; the items of all windows, ordered by state; by state where its windows begin.
+        self.sizes = array("i", sizes.astype(np.int32).tobytes())
+        self.owners = array("i", item.astype(np.int32).tobytes())
+        begins = np.searchsorted(state, np.arange(len(self.link) + 1))
+        self.begins = array("i", begins.astype(np.int32).tobytes())
+        #: By state: the nearest state with windows among itself and its suffixes; 0 if none.
+        owned = np.where(np.diff(begins) > 0, np.arange(len(self.link)), np.maximum(self.link, 0))
+        while (further := owned[owned]).tobytes() != owned.tobytes():
+            owned = further
+        self.owned = array("i", owned.astype(np.int32).tobytes())
+        self.codes, self.ends = array("i"), [0]
+        return self
+
+    def _after(self, state: int, c: int) -> int:
+        """The state that word ``c`` leads to; 0 if none."""
+        if self.word[state] == c:
+            return self.target[state]
+        others = self.others.get(state)
+        return others.get(c, 0) if others else 0
+
+    def _lead(self, state: int, c: int, to: int) -> None:
+        if self.word[state] in (-1, c):
+            self.word[state], self.target[state] = c, to
+        else:
+            self.others.setdefault(state, {})[c] = to
 
     def _extend(self, last: int, c: int) -> int:
         """Append ``c`` after state ``last``; sequences of earlier items are reused."""
-        old = self.next[last].get(c)
-        if old is not None:
+        old = self._after(last, c)
+        if old:
             return old if self.length[old] == self.length[last] + 1 else self._split(last, c, old)
-        new = self._state({}, self.length[last] + 1, 0)
-        while last >= 0 and c not in self.next[last]:
-            self.next[last][c] = new
+        new = self._state(-1, 0, self.length[last] + 1, 0)
+        while last >= 0 and not self._after(last, c):
+            self._lead(last, c, new)
             last = self.link[last]
         if last >= 0:
-            old = self.next[last][c]
+            old = self._after(last, c)
             self.link[new] = old if self.length[old] == self.length[last] + 1 else self._split(last, c, old)
         return new
 
-    def _state(self, following: dict[int, int], length: int, link: int) -> int:
-        self.next.append(following)
+    def _state(self, word: int, target: int, length: int, link: int) -> int:
+        self.word.append(word)
+        self.target.append(target)
         self.length.append(length)
         self.link.append(link)
-        return len(self.next) - 1
+        return len(self.link) - 1
 
     def _split(self, last: int, c: int, old: int) -> int:
-        new = self._state(dict(self.next[old]), self.length[last] + 1, self.link[old])
+        new = self._state(self.word[old], self.target[old], self.length[last] + 1, self.link[old])
+        if old in self.others:
+            self.others[new] = dict(self.others[old])
         self.link[old] = new
-        while last >= 0 and self.next[last].get(c) == old:
-            self.next[last][c] = new
+        while last >= 0 and self._after(last, c) == old:
+            self._lead(last, c, new)
             last = self.link[last]
         return new
 
@@ -93,28 +138,32 @@ class ItemAutomaton:
         codes = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
         stops = np.r_[np.flatnonzero(codes < 0), len(codes)]
         starts = np.r_[0, stops[:-1] + 1]
-        spans, items = [], set()
+        spans, owners = [], set()
         for i in np.flatnonzero(stops - starts >= self.shortest).tolist():
-            self._follow(codes[starts[i]:stops[i]].tolist(), int(starts[i]), spans, items)
-        return spans, items
+            self._follow(codes[starts[i]:stops[i]].tolist(), int(starts[i]), spans, owners)
+        return spans, {self.items[i] for i in owners}
 
-    def _follow(self, codes: list[int], first: int, spans: list, items: set) -> None:
-        following, link, length, owned = self.next, self.link, self.length, self.owned
+    def _follow(self, codes: list[int], first: int, spans: list, found: set) -> None:
+        word, target, others, link, length = self.word, self.target, self.others, self.link, self.length
+        owned, begins, sizes, owners, shortest, none = self.owned, self.begins, self.sizes, self.owners, self.shortest, {}
         state, size = 0, 0
         for at, c in enumerate(codes, first + 1):
-            while state and c not in following[state]:
+            while True:
+                after = target[state] if word[state] == c else others.get(state, none).get(c, 0)
+                if after or not state:
+                    break
                 state = link[state]
                 size = length[state]
-            state = following[state].get(c, 0)
+            state = after
             size = size + 1 if state else 0
-            if size < self.shortest:
+            if size < shortest:
                 continue
             longest, owner = 0, owned[state]
-            while owner > 0:
-                for window, found in self.owners[owner].items():
-                    if window <= size:
-                        items |= found
-                        longest = max(longest, window)
+            while owner:
+                for item in owners[begins[owner]:begins[owner + 1]]:
+                    if sizes[item] <= size:
+                        found.add(item)
+                        longest = max(longest, sizes[item])
                 owner = owned[link[owner]]
             if longest:
                 start = at - longest
@@ -133,40 +182,49 @@ def _merged(spans: list[tuple[int, int]]) -> list[int]:
     return flat
 
 
-def _item_blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator[list]:
-    """Items in blocks of about ``block_words`` words, fetched one partition at a time."""
-    block, size = [], 0
+def _automata(items: DataFrame, key: str, text: str, window: int, block_words: int) -> Iterator[ItemAutomaton]:
+    """Automata over ``block_words`` words each, or a little more; items are fetched one partition at a time.
+
+    An item that is longer than the room left continues in the next automaton,
+    with as many words repeated as keep every window whole.
+    """
+    automaton = ItemAutomaton(window)
     for item, content in items.select(key, text).toLocalIterator():
-        block.append((item, words_of(content)))
-        size += len(block[-1][1])
-        if size >= block_words:
-            yield block
-            block, size = [], 0
-    if size:
-        yield block
+        words, start = words_of(content), 0
+        while start == 0 or start + window <= len(words):
+            room = max(block_words - len(automaton.codes), 1)
+            automaton.add(item, words[start:start + room + window - 1])
+            start += room
+            if len(automaton.codes) >= block_words:
+                yield automaton.finish()
+                automaton = ItemAutomaton(window)
+    if automaton.items:
+        yield automaton.finish()
 
 
 def mark_contamination(df: DataFrame, items: DataFrame, text: str = "text", window: int = 13,
-                       item_key: str = "item_id", item_text: str = "text", block_words: int = 200_000) -> DataFrame:
+                       item_key: str = "item_id", item_text: str = "text", block_words: int = 4_000_000) -> DataFrame:
     """``df`` with ``n_words``, ``spans`` and ``items``.
 
     ``spans`` lists word numbers, start and end (exclusive) by turns, of the parts
     covered by any ``window`` consecutive words of an item; an item of fewer words
     is one window.  ``items`` lists the keys of the items with such windows.  Null
     and empty texts have no words and no spans, and items without words match
-    nothing.  The test items are split into blocks of ``block_words`` words, and
-    every document runs past every block, so the automaton in memory stays small.
+    nothing.  Columns of ``df`` with these three names are replaced.
+
+    Test items of up to ``block_words`` words cost one pass over ``df``, which is
+    not written.  Larger sets are split into blocks of so many words with one pass
+    each, and ``df`` is written between passes; this bounds the automaton in memory.
     """
     marked = df.withColumns({
         "n_words": F.lit(0).cast("bigint"),
         "spans": F.array().cast("array<int>"), "items": F.array().cast("array<bigint>")})
     blocks = 0
-    for block in _item_blocks(items, item_key, item_text, block_words):
+    for automaton in _automata(items, item_key, item_text, window, block_words):
         if blocks:
             marked = stored(marked, "contamination")
         blocks += 1
-        automaton = df.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
-        marked = _marked(marked, text, automaton)
+        marked = _marked(marked, text, df.sparkSession.sparkContext.broadcast(automaton))
     return marked if blocks else _marked(marked, text, None)
 
 

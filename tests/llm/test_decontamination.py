@@ -62,6 +62,25 @@ def test_blocks_of_items_change_nothing(tables, spark):
     assert {r.doc_id: r for r in whole.collect()} == {r.doc_id: r for r in blocks.collect()}
 
 
+def test_an_item_longer_than_a_block_keeps_all_its_windows(spark):
+    words = [f"w{i}" for i in range(100)]
+    items = spark.createDataFrame([(1, "a b"), (2, " ".join(words)), (3, "c")], "item_id bigint, text string").coalesce(1)
+    automata = list(dc._automata(items, "item_id", "text", 13, 30))
+    assert len(automata) == 4
+    for a in range(88):
+        assert any(m.matches([w.encode() for w in words[a:a + 13]]) == ([(0, 13)], {2}) for m in automata), a
+    assert any(m.matches([b"c"]) == ([(0, 1)], {3}) for m in automata)
+
+
+def test_a_large_benchmark_takes_one_pass_and_writes_nothing(spark, monkeypatch):
+    rng = random.Random(1)
+    rows = [(i, " ".join(str(int(rng.paretovariate(0.5))) for _ in range(1000))) for i in range(250)]
+    items = spark.createDataFrame(rows, "item_id bigint, text string")
+    monkeypatch.setattr(dc, "stored", None)
+    marked = dc.mark_contamination(items, items).select("item_id", "items", "spans").collect()
+    assert all(r.item_id in r["items"] and r.spans == [0, 1000] for r in marked)
+
+
 def test_marked_spans_are_cut_and_contaminated_documents_go(spark):
     item = "a b c d e f g h i j k l m n"
     long = "word " * 400
