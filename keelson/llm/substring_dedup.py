@@ -220,7 +220,7 @@ def repeated_factors(df: DataFrame, window: int = 20) -> DataFrame:
 
     ``df`` has the columns key, text_hash and text.  The words of a factor also
     stand from word ``source_start`` of the text with key ``source_key``.  Factors
-of a text may overlap.  Where ``source_hash``, the source's text_hash, is
+    of a text may overlap.  Where ``source_hash``, the source's text_hash, is
     given, only hashes of the words have been compared.
     """
     if window < _GROUP:
@@ -246,20 +246,31 @@ of a text may overlap.  Where ``source_hash``, the source's text_hash, is
     return sent.groupBy("block").applyInArrow(_parse_block(window), _FACTORS_DDL)
 
 
+def _by_source(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Factors gathered by source within each batch, so that no row grows with the number of texts that cite a source."""
+    cited = ["key", "text_hash", "start", "stop", "source_start"]
+    for batch in batches:
+        lists = pa.Table.from_batches([batch]).group_by(["source_key", "source_hash"]).aggregate([(c, "list") for c in cited])
+        lists = lists.select(["source_key", "source_hash", *[f"{c}_list" for c in cited]])
+        yield from lists.rename_columns(["key", "text_hash", *[f"_{c}" for c in cited]]).to_batches()
+
+
 def _with_source_words(factors: DataFrame, texts: DataFrame) -> DataFrame:
     """``factors`` with ``words``, those of their source; empty where they have been compared already."""
-    named = {"key": F.col("source_key"), "text_hash": F.col("source_hash")}
-    wanted = factors.where("source_hash is not null").groupBy(*[c.alias(n) for n, c in named.items()]).agg(
-        *[F.collect_list(c).alias(f"_{n}") for n, c in (("key", "key"), ("text_hash", "text_hash"), ("start", "start"),
-                                                        ("stop", "stop"), ("source_start", "source_start"))])
-    sources = texts.join(wanted.select(*named), [*named], "left_semi").dropDuplicates([*named]).join(wanted, [*named])
+    source = ["key", "text_hash"]
+    wanted = factors.where("source_hash is not null").mapInArrow(
+        _by_source, "key long, text_hash long, _key array<long>, _text_hash array<long>, "
+                    "_start array<int>, _stop array<int>, _source_start array<int>")
+    sources = texts.join(wanted.select(*source), source, "left_semi").dropDuplicates(source).join(wanted, source)
 
     def cite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "text_hash", "start", "stop", "words"]
+        # A source's rows mostly follow each other.
+        split = lru_cache(maxsize=1)(_split)
         for batch in batches:
             for i in range(batch.num_rows):
                 text, *lists = (batch.column(c)[i].as_py() for c in range(6))
-                words = _split(text)
+                words = split(text)
                 for a in range(0, len(lists[0]), 1000):
                     key, text_hash, start, stop, at = (x[a:a + 1000] for x in lists)
                     cited = [b" ".join(words[p:p + y - x]).decode() for x, y, p in zip(start, stop, at)]
@@ -278,7 +289,7 @@ def remove_repeated(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     start earlier: in a text with a smaller key, or further up in the same one.
     Texts that share a key are ordered by a hash; rows equal in key and text count
     as one text and are treated alike.  Null keys come first.  Null texts have no
-    words and give an empty ``kept``.
+    words and give an empty ``kept``.  Columns of ``df`` with the names of the new ones are replaced.
     """
     inner = df.withColumns({"_key": F.coalesce(F.col(key).cast("bigint"), F.lit(_NULL_KEY)), "_hash": F.xxhash64(text)})
     texts = inner.select(F.col("_key").alias("key"), F.col("_hash").alias("text_hash"), F.col(text).alias("text"))

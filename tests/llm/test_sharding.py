@@ -1,6 +1,9 @@
+import math
+import struct
 import zlib
 from collections import Counter
 
+import xxhash
 from pyspark.sql import functions as F
 
 from keelson.llm.sharding import assign_shards, document_shards
@@ -23,6 +26,19 @@ def test_documents_get_one_slot_each_and_only_the_new_shard_takes_rows(documents
         assert (r.size, r.text_crc32, r.law) == (len(data) + 16, zlib.crc32(data), "key")
 
 
+def plain_shard(key, weights):
+    start = 42 if key is None else xxhash.xxh64_intdigest(struct.pack("<q", key), 42)
+    unit = [((xxhash.xxh64_intdigest(struct.pack("<i", i), start) >> 11) + 0.5) / 2**53 for i in range(len(weights))]
+    return min(range(len(weights)), key=lambda i: -math.log(unit[i]) / weights[i])
+
+
+def test_shards_match_brute_force(spark):
+    keys, weights = [None, 0, -1, 2**63 - 1, *range(5, 3000, 7)], [1.0, 0.5, 2.0, 1.0, 3.5]
+    df = spark.createDataFrame([(k, "x") for k in keys], "key long, shard string")
+    got = assign_shards(df, "key", weights).collect()
+    assert [r.shard for r in got] == [plain_shard(r.key, weights) for r in got] and len(got) == len(keys)
+
+
 def test_weights_scale_the_shares_and_other_columns_stay(spark):
     rows = spark.range(20_000).select(F.col("id").cast("string").alias("key"), F.lit(1).alias("cost"))
     counts = assign_shards(rows, "key", [1.0, 3.0]).groupBy("shard").agg(F.sum("cost").alias("n")).collect()
