@@ -23,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.sources.tables import read_table, stored
@@ -246,21 +246,20 @@ def repeated_factors(df: DataFrame, window: int = 20) -> DataFrame:
     return sent.groupBy("block").applyInArrow(_parse_block(window), _FACTORS_DDL)
 
 
-def _by_source(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Factors gathered by source within each batch, so that no row grows with the number of texts that cite a source."""
+def _by_source(factors: DataFrame, most: int = 50_000) -> DataFrame:
+    """Factors gathered by source, ``most`` to a row, so that no row grows with the number of texts that cite a source."""
     cited = ["key", "text_hash", "start", "stop", "source_start"]
-    for batch in batches:
-        lists = pa.Table.from_batches([batch]).group_by(["source_key", "source_hash"]).aggregate([(c, "list") for c in cited])
-        lists = lists.select(["source_key", "source_hash", *[f"{c}_list" for c in cited]])
-        yield from lists.rename_columns(["key", "text_hash", *[f"_{c}" for c in cited]]).to_batches()
+    named = factors.select(F.col("source_key").alias("key"), F.col("source_hash").alias("text_hash"),
+                           *[F.col(c).alias(f"_{c}") for c in cited])
+    place = F.row_number().over(Window.partitionBy("key", "text_hash").orderBy("_source_start"))
+    return named.withColumn("_slice", F.floor((place - 1) / most)).groupBy("key", "text_hash", "_slice").agg(
+        *[F.collect_list(f"_{c}").alias(f"_{c}") for c in cited]).drop("_slice")
 
 
 def _with_source_words(factors: DataFrame, texts: DataFrame) -> DataFrame:
     """``factors`` with ``words``, those of their source; empty where they have been compared already."""
     source = ["key", "text_hash"]
-    wanted = factors.where("source_hash is not null").mapInArrow(
-        _by_source, "key long, text_hash long, _key array<long>, _text_hash array<long>, "
-                    "_start array<int>, _stop array<int>, _source_start array<int>")
+    wanted = _by_source(factors.where("source_hash is not null"))
     sources = texts.join(wanted.select(*source), source, "left_semi").dropDuplicates(source).join(wanted, source)
 
     def cite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

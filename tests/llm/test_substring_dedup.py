@@ -69,8 +69,8 @@ def test_repeated_rows_and_keys_keep_a_copy(spark):
 
 def test_a_source_that_many_texts_cite_fills_many_rows(spark):
     cited = [(i, 1, 0, 20, 7, 7, i) for i in range(1000)] + [(5000, 1, 3, 23, 8, 8, 1)]
-    batches = pa.table(dict(zip(["key", "text_hash", "start", "stop", "source_key", "source_hash", "source_start"], zip(*cited)))).to_batches(100)
-    rows = pa.Table.from_batches(sd._by_source(batches)).to_pylist()
+    factors = spark.createDataFrame(cited, "key long, text_hash long, start int, stop int, source_key long, source_hash long, source_start int")
+    rows = sd._by_source(factors, 100).collect()
     assert max(len(r["_key"]) for r in rows) == 100 and len(rows) == 11
     assert sorted((k, r["key"], at) for r in rows for k, at in zip(r["_key"], r["_source_start"])) == [(c[0], c[4], c[6]) for c in cited]
 
