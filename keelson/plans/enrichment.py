@@ -54,16 +54,22 @@ def _party_links(merged: DataFrame, id_col: str) -> DataFrame:
     return rows.join(first, ["kind", "text", "fare"]).select(F.col(id_col).alias("a"), F.col("first").alias("b"))
 
 
-def find_parties(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
+def linked_passengers(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
+    """``node`` and ``root``: every linked passenger and the lowest passenger number of their party."""
+    return connected(_party_links(merged, spec.id_col), "parties")
+
+
+def find_parties(merged: DataFrame, spec: PipelineSpec, linked: DataFrame | None = None) -> DataFrame:
     """One row per passenger with their party and how its other members fared.
 
     Passengers are linked by a shared ticket, or by surname and fare; a party is
     everyone whom links connect.  It is named after its lowest passenger number.
+    ``linked`` are the :func:`linked_passengers`, if they are known already.
     """
     i, label = spec.id_col, F.col(spec.label)
     people = merged.groupBy(i).agg(F.max(label.isNotNull().cast("int")).alias("known"),
                                    F.coalesce(F.max((label == 1).cast("int")), F.lit(0)).alias("survived"))
-    roots = connected(_party_links(merged, i), "parties")
+    roots = linked or linked_passengers(merged, spec)
     members = stored(people.join(roots, F.col(i) == F.col("node"), "left").select(
         i, F.coalesce("root", i).alias("party_id"), "known", "survived"), "party-members")
     parties = stored(members.groupBy("party_id").agg(
@@ -81,19 +87,20 @@ def travel_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ages -------------------------------------------------------------------
 
-def _known_age():
+def known_age():
+    """``Age`` where it is known and possible."""
     return F.when(~F.isnan("Age") & (F.col("Age") >= 0), F.col("Age"))
 
 
 def fill_ages(clean: DataFrame, medians: DataFrame) -> DataFrame:
     """Clean rows with ``age_filled`` and its ``source``, from kept medians."""
-    return fill_from_levels(clean, _known_age(), medians, AGE_LEVELS, "age_filled", "source")
+    return fill_from_levels(clean, known_age(), medians, AGE_LEVELS, "age_filled", "source")
 
 
 def imputed_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merged row's age, or the median age of the most similar passengers; the medians are kept."""
     m = Manifests(spark, data_dir)
-    medians = _saved(m, "age_medians", level_medians(m.clean, _known_age(), AGE_LEVELS))
+    medians = _saved(m, "age_medians", level_medians(m.clean, known_age(), AGE_LEVELS))
     return fill_ages(m.clean, medians).select(m.spec.id_col, m.spec.label, "Age", "age_filled", "source")
 
 

@@ -7,6 +7,8 @@ versions in places of their own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -14,11 +16,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions import keyed_split_label
+from keelson.functions import keyed_fold, keyed_split_label
+from keelson.operators.encoding import numeric_fill, vector_assembler
 from keelson.operators.evaluation import auc, error_rate
 from keelson.operators.frames import labelled
-from keelson.operators.trees import tree_classifier
+from keelson.operators.imputation import level_medians
+from keelson.operators.target_rates import ALL, encode_rates, value_rates
+from keelson.operators.trees import fit_tree, tree_classifier
 from keelson.plans import stages
+from keelson.plans.enrichment import AGE_LEVELS, fill_ages, find_parties, known_age, linked_passengers
 from keelson.plans.manifests import CSV_LINES, Manifests, tuned_model
 from keelson.sources import csv_lines
 from keelson.sources.models import save_model
@@ -79,6 +85,56 @@ def model_family_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, n_rows bigint, error_rate double, auc double, chosen boolean")
 
 
+def _enriched_rows(m: Manifests, fold: int, linked: DataFrame, medians: DataFrame) -> DataFrame:
+    """Labelled rows with plain and enriched features, made as if ``fold`` had no labels; ``label`` holds them."""
+    s = m.spec
+    own = keyed_fold(s.id_col, s.folds, s.seed)
+    hidden = m.merged.withColumns({"label": F.col(s.label).cast("double"), s.label: F.when(own != fold, F.col(s.label))})
+    clean = stages.clean(hidden, s)
+    rates = stored(value_rates(clean, s.categories, s.label, own, s.folds), "held-out-rates")
+    overall = rates.where((F.col("held") == ALL) & F.col("feature").isNull()).first()
+    parties = find_parties(hidden, s, linked).select(
+        s.id_col, "party_size", F.coalesce(F.try_divide("others_survived", "others_known"),
+                                           F.lit(overall["rate"] if overall else None).cast("double")).alias("others_rate"))
+    rows = clean.where("label IS NOT NULL").withColumn("fold", own)
+    rows = encode_rates(rows, rates, s.categories, F.when(F.col("fold") == fold, ALL).otherwise(F.col("fold")))
+    rows = fill_ages(rows, medians).join(parties, s.id_col)
+    return stored(stages.discretize(rows, s, m.indexer)[0], "enriched-rows")
+
+
+def enriched_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and AUC of the tuned settings with filled ages, survival rates and companions' fates among the features.
+
+    Every fold is predicted by a tree fitted on the others, and none of its
+    outcomes reaches any feature.  ``plain`` has the ten features of the tuned tree.
+    """
+    m = Manifests(spark, data_dir)
+    s, best = m.spec, tuned_model(m).report(spark).first()
+    rates = {s.index_col(c): f"{c}_rate" for c in s.categories}
+    companions = ("party_size", "others_rate")
+    sets = {
+        "plain": s.features,
+        "ages": [{"Age": "age_filled"}.get(c, c) for c in s.features],
+        "rates": [rates.get(c, c) for c in s.features],
+        "parties": [*s.features, *companions],
+        "all": [*[({"Age": "age_filled"} | rates).get(c, c) for c in s.features], *companions],
+    }
+    linked, medians = linked_passengers(m.merged, s), stored(level_medians(m.clean, known_age(), AGE_LEVELS), "age-medians")
+    parts = []
+    for fold in range(s.folds):
+        rows = _enriched_rows(m, fold, linked, medians)
+        for name, features in sets.items():
+            points = PipelineModel(stages=[numeric_fill(features, s.fill), vector_assembler(features)]).transform(rows).select("label", "features", "fold")
+            tree = fit_tree(points.where(F.col("fold") != fold), best["impurity"], best["max_bins"], best["max_depth"], s.seed)
+            parts.append(tree.transform(points.where(F.col("fold") == fold)).select(
+                F.lit(name).alias("feature_set"), "fold", "label", "prediction", vector_to_array("rawPrediction")[1].alias("survivors")))
+    predicted = stored(reduce(DataFrame.union, parts), "unseen-predictions")
+    areas = auc(predicted, "label", "survivors", ["feature_set", "fold"]).groupBy("feature_set").agg(
+        F.when(F.count("auc") == s.folds, F.avg("auc")).alias("mean_auc"))
+    errors = predicted.groupBy("feature_set").agg(F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("error_rate"))
+    return areas.join(errors, "feature_set")
+
+
 def retrain_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a new tree with the outcomes in the CSV exports as well, and release it if it beats the saved one.
 

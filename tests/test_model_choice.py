@@ -34,6 +34,15 @@ def test_best_family_is_saved_and_used(spark, folder):
     assert tuple(sent.agg(F.count(F.lit(1)), F.sum(F.col("Survived").cast("double"))).first()) == tuple(wanted)
 
 
+def test_companions_and_rates_are_weighed_without_the_predicted_outcomes(spark, folder):
+    rows = {r.feature_set: r for r in model_choice.enriched_feature_gain(spark, folder).collect()}
+    tuned = tuned_model(Manifests(spark, folder)).report(spark).first()
+    assert set(rows) == {"plain", "ages", "rates", "parties", "all"}
+    assert abs(rows["plain"].mean_auc - tuned.mean_auc) < 0.01
+    # Passengers are ranked by the number of survivors in their leaf, as in tuning, so small pure leaves rank low.
+    assert all(0.55 < r.mean_auc < 1 and r.error_rate < 0.3 for r in rows.values())
+
+
 def test_better_model_is_released_and_the_tuned_one_stays(spark, folder):
     m = Manifests(spark, folder)
     before = tuned_model(m).folder
