@@ -5,6 +5,10 @@ they become equal once each loses at most one character.  So every name is filed
 under itself and under itself without each of its characters, and only names that
 share an entry are compared.  Distinct names are compared once, however many rows
 carry them.
+
+A name has as many entries as characters, which Spark's size estimates don't
+foresee.  So the joins ask for a merge join; otherwise Spark may take the entries
+of all names for a small table and collect them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ def similar_names(asked: DataFrame, known: DataFrame, name: str) -> DataFrame:
         return df.where(F.col(name).isNotNull()).select(F.col(name).alias(out)).distinct().select(
             out, F.explode(_entries(F.col(out))).alias("entry"))
 
-    pairs = filed(asked, "asked").join(filed(known, "known"), "entry").select("asked", "known").distinct()
+    pairs = filed(asked, "asked").join(filed(known, "known").hint("merge"), "entry").select("asked", "known").distinct()
     return pairs.where(F.levenshtein("asked", "known", 1) >= 0)
 
 
@@ -41,11 +45,11 @@ def match_records(records: DataFrame, passengers: DataFrame, key: str, name: str
     names = stored(similar_names(records, passengers, name), "similar-names")
     held = passengers.groupBy(F.col(name).alias("known"), F.col(ticket).alias("_held")).agg(
         F.count(F.lit(1)).alias("n"), F.min(key).alias("one"))
-    found = names.join(held, "known")
+    found = names.join(held.hint("merge"), "known")
     totals = stored(found.groupBy("asked").agg(F.sum("n").alias("n_candidates")), "candidates")
     exact = stored(found.groupBy(F.col("asked").alias("_asked"), "_held").agg(F.sum("n").alias("n"), F.min("one").alias("one"))
                    .where("n = 1").drop("n"), "matches")
     same = (F.col(name) == F.col("_asked")) & F.col(ticket).eqNullSafe(F.col("_held"))
-    return (records.join(totals, F.col(name) == F.col("asked"), "left").join(exact, same, "left")
+    return (records.join(totals.hint("merge"), F.col(name) == F.col("asked"), "left").join(exact.hint("merge"), same, "left")
             .select(*[records[c] for c in records.columns], F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
                     F.col("one").alias("matched_id")))
