@@ -8,7 +8,7 @@ def test_lists_every_job(capsys):
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
     assert {"train_tuned_tree", "score_unlabelled", "stream_ingest_boarding", "ingest_manifest_csv"} <= listed
     assert listed == set(jobs())
-    assert len(listed) == 56
+    assert len(listed) == 57
 
 
 def test_runs_a_job(spark, sf0001, capsys):
