@@ -1,13 +1,14 @@
 """Tree fitting, the nested-depth grid search, rules and saved models."""
 
+import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import functions as F
 
 from keelson.operators import tree_nodes
-from keelson.operators.trees import cross_validate, fit_tree, fold_aucs, grid_search
+from keelson.operators.trees import binned_points, cross_validate, fit_tree, fold_aucs, grid_search, search_tables, split_points, tree_classifier
 from keelson.plans import stages
 from keelson.plans.manifests import Manifests
 from keelson.plans.spec import PASSENGERS, GridPoint
@@ -82,3 +83,40 @@ def test_saved_pipeline_scores_unseen_values_like_the_fitted_one(spark, sf0001,
 def test_bounded_search_still_scores_every_row(points):
     aucs, rows = fold_aucs(points, [GridPoint(1, "gini", 8, 2)], "fold", 4, search_rows=400)
     assert sum(rows) == points.count() and all(0 <= a <= 1 for a in aucs[0])
+
+
+def test_counts_of_binned_rows_give_the_same_trees(points):
+    grid = [GridPoint(i, impurity, bins, depth) for i, (impurity, bins, depth) in enumerate(
+        [("gini", 4, 3), ("entropy", 8, 4), ("gini", 32, 5)])]
+    binned = binned_points(points, "fold", [4, 8, 32])
+    for bins, table in binned.items():
+        assert table.agg(F.sum("n")).first()[0] == points.count()
+        assert table.select(F.max(F.array_max(vector_to_array("features")))).first()[0] < bins
+    assert binned[4].count() < binned[32].count() <= points.count()
+    for g in grid:
+        direct = tree_nodes.from_model(fit_tree(points, g.impurity, g.max_bins, g.max_depth))
+        counted = tree_nodes.from_model(tree_classifier(g.impurity, g.max_bins, g.max_depth).setWeightCol("n").fit(binned[g.max_bins]))
+        assert [leaf.counts for leaf in counted.leaves()] == [leaf.counts for leaf in direct.leaves()]
+    assert fold_aucs(points, grid, "fold", 4, direct_rows=0)[1] == fold_aucs(points, grid, "fold", 4)[1]
+
+
+def test_split_points_are_those_of_spark(spark, points):
+    # A tree of depth one on one feature splits at a threshold among ours, whatever feature it is.
+    values = np.array([r[0] for r in points.select(vector_to_array("features")).collect()])
+    for i in range(values.shape[1]):
+        one = VectorSlicer(inputCol="features", outputCol="one", indices=[i]).transform(points).select(
+            "label", F.col("one").alias("features", metadata={}))
+        root = tree_nodes.from_model(fit_tree(one, "gini", 8, 5))
+        stack, used = [root], set()
+        while stack:
+            node = stack.pop()
+            if not node.is_leaf:
+                used.add(node.threshold)
+                stack += [node.left, node.right]
+        assert used <= set(split_points(values[:, i], 8))
+
+
+def test_counted_points_stand_for_all_their_rows(points):
+    counted = binned_points(points, "fold", [8])[8]
+    assert search_tables(counted, "fold", [8], direct_rows=0)[8] is counted
+    assert sum(fold_aucs(counted, [GridPoint(1, "gini", 8, 2)], "fold", 4)[1]) == points.count()
