@@ -18,6 +18,12 @@ def test_merge_and_clean_need_no_shuffle_and_no_python(spark, sf0001):
     assert "EvalPython" not in plan
 
 
+def test_each_text_is_searched_once_per_row(spark, sf0001):
+    # A union has one such projection for each of its two manifests.
+    plan = Manifests(spark, sf0001).clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 2 and plan.count("regexp_replace(") == 2
+
+
 def test_scoring_is_map_only(spark, sf0001):
     m = Manifests(spark, sf0001)
     model, _ = stages.fit_fixed(m.clean, m.indexer, PASSENGERS, "gini", 8, 3)

@@ -90,7 +90,7 @@ def test_counts_of_binned_rows_give_the_same_trees(points):
         [("gini", 4, 3), ("entropy", 8, 4), ("gini", 32, 5)])]
     binned = binned_points(points, "fold", [4, 8, 32])
     for bins, table in binned.items():
-        assert table.agg(F.sum("n")).first()[0] == points.count()
+        assert table.is_cached and table.agg(F.sum("n")).first()[0] == points.count()
         assert table.select(F.max(F.array_max(vector_to_array("features")))).first()[0] < bins
     assert binned[4].count() < binned[32].count() <= points.count()
     for g in grid:
@@ -116,6 +116,12 @@ def test_split_points_are_those_of_spark(spark, points):
         assert used <= set(split_points(values[:, i], 8))
 
 
+def test_cells_between_all_thresholds_add_up_to_the_bins_of_each_set(points):
+    together, alone = binned_points(points, "fold", [4, 7, 32]), binned_points(points, "fold", [7])
+    rows = [t[7].select("fold", "label", vector_to_array("features").alias("bins"), "n") for t in (together, alone)]
+    assert rows[0].exceptAll(rows[1]).count() == rows[1].exceptAll(rows[0]).count() == 0
+
+
 def test_counted_points_stand_for_all_their_rows(points):
     counted = binned_points(points, "fold", [8])[8]
     assert search_tables(counted, "fold", [8], direct_rows=0)[8] is counted
