@@ -59,26 +59,47 @@ def linked_passengers(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
     return connected(_party_links(merged, spec.id_col), "parties")
 
 
-def find_parties(merged: DataFrame, spec: PipelineSpec, linked: DataFrame | None = None) -> DataFrame:
+def party_members(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
+    """One row per passenger with their ``party_id``, and 0 or 1 for whether their fate is ``known`` and they ``survived``."""
+    i, label = spec.id_col, F.col(spec.label)
+    people = merged.groupBy(i).agg(F.max(label.isNotNull().cast("int")).alias("known"),
+                                   F.coalesce(F.max((label == 1).cast("int")), F.lit(0)).alias("survived"))
+    return stored(people.join(linked_passengers(merged, spec), F.col(i) == F.col("node"), "left").select(
+        i, F.coalesce("root", i).alias("party_id"), "known", "survived"), "party-members")
+
+
+def find_parties(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
     """One row per passenger with their party and how its other members fared.
 
     Passengers are linked by a shared ticket, or by surname and fare; a party is
     everyone whom links connect.  It is named after its lowest passenger number.
-    ``linked`` are the :func:`linked_passengers`, if they are known already.
     """
-    i, label = spec.id_col, F.col(spec.label)
-    people = merged.groupBy(i).agg(F.max(label.isNotNull().cast("int")).alias("known"),
-                                   F.coalesce(F.max((label == 1).cast("int")), F.lit(0)).alias("survived"))
-    roots = linked or linked_passengers(merged, spec)
-    members = stored(people.join(roots, F.col(i) == F.col("node"), "left").select(
-        i, F.coalesce("root", i).alias("party_id"), "known", "survived"), "party-members")
+    members = party_members(merged, spec)
     parties = stored(members.groupBy("party_id").agg(
         F.count(F.lit(1)).alias("party_size"), F.sum("known").alias("all_known"), F.sum("survived").alias("all_survived")), "parties")
     return members.join(parties, "party_id").select(
-        i, "party_id", "party_size", (F.col("all_known") - F.col("known")).alias("others_known"),
+        spec.id_col, "party_id", "party_size", (F.col("all_known") - F.col("known")).alias("others_known"),
         (F.col("all_survived") - F.col("survived")).alias("others_survived"))
 
 
+def companion_rates(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
+    """Per passenger ``party_size`` and, for every fold, the survival share of known companions outside that fold.
+
+    The shares are ``others_rate_0`` and so on; null where no such companion is known.
+    """
+    folds = range(spec.folds)
+    members = party_members(merged, spec).withColumn("fold", keyed_fold(spec.id_col, spec.folds, spec.seed))
+
+    def seen(c: str, k: int):
+        return F.when(F.col("fold") != k, F.col(c)).otherwise(0)
+
+    parties = stored(members.groupBy("party_id").agg(F.count(F.lit(1)).alias("party_size"), *[
+        F.sum(seen(c, k)).alias(f"{c}_{k}") for c in ("known", "survived") for k in folds]), "parties")
+    return members.join(parties, "party_id").select(spec.id_col, "party_size", *[
+        F.try_divide(F.col(f"survived_{k}") - seen("survived", k), F.col(f"known_{k}") - seen("known", k)).alias(f"others_rate_{k}")
+        for k in folds])
+
+
 def travel_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who travelled together, and how many of each passenger's known companions survived."""
     m = Manifests(spark, data_dir)

@@ -24,7 +24,7 @@ from keelson.operators.imputation import level_medians
 from keelson.operators.target_rates import ALL, encode_rates, value_rates
 from keelson.operators.trees import fit_tree, tree_classifier
 from keelson.plans import stages
-from keelson.plans.enrichment import AGE_LEVELS, fill_ages, find_parties, known_age, linked_passengers
+from keelson.plans.enrichment import AGE_LEVELS, companion_rates, fill_ages, known_age
 from keelson.plans.manifests import CSV_LINES, Manifests, tuned_model
 from keelson.sources import csv_lines
 from keelson.sources.models import save_model
@@ -85,20 +85,23 @@ def model_family_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, n_rows bigint, error_rate double, auc double, chosen boolean")
 
 
-def _enriched_rows(m: Manifests, fold: int, linked: DataFrame, medians: DataFrame) -> DataFrame:
-    """Labelled rows with plain and enriched features, made as if ``fold`` had no labels; ``label`` holds them."""
+def _training_rows(m: Manifests) -> DataFrame:
+    """Labelled clean rows with filled ages and, for every fold, their companions' fates without that fold's outcomes."""
     s = m.spec
-    own = keyed_fold(s.id_col, s.folds, s.seed)
-    hidden = m.merged.withColumns({"label": F.col(s.label).cast("double"), s.label: F.when(own != fold, F.col(s.label))})
-    clean = stages.clean(hidden, s)
-    rates = stored(value_rates(clean, s.categories, s.label, own, s.folds), "held-out-rates")
+    medians = stored(level_medians(m.clean, known_age(), AGE_LEVELS), "age-medians")
+    rows = labelled(m.clean, s.label).withColumns(
+        {"label": F.col(s.label).cast("double"), "fold": keyed_fold(s.id_col, s.folds, s.seed)})
+    return stored(fill_ages(rows, medians).join(companion_rates(m.merged, s), s.id_col), "training-rows")
+
+
+def _enriched_rows(m: Manifests, training: DataFrame, fold: int) -> DataFrame:
+    """Training rows with plain and enriched features, made as if ``fold`` had no labels; ``label`` holds them."""
+    s = m.spec
+    hidden = training.withColumn(s.label, F.when(F.col("fold") != fold, F.col(s.label)))
+    rates = stored(value_rates(hidden, s.categories, s.label, F.col("fold"), s.folds), "held-out-rates")
     overall = rates.where((F.col("held") == ALL) & F.col("feature").isNull()).first()
-    parties = find_parties(hidden, s, linked).select(
-        s.id_col, "party_size", F.coalesce(F.try_divide("others_survived", "others_known"),
-                                           F.lit(overall["rate"] if overall else None).cast("double")).alias("others_rate"))
-    rows = clean.where("label IS NOT NULL").withColumn("fold", own)
-    rows = encode_rates(rows, rates, s.categories, F.when(F.col("fold") == fold, ALL).otherwise(F.col("fold")))
-    rows = fill_ages(rows, medians).join(parties, s.id_col)
+    rows = encode_rates(hidden, rates, s.categories, F.when(F.col("fold") == fold, ALL).otherwise(F.col("fold"))).withColumn(
+        "others_rate", F.coalesce(f"others_rate_{fold}", F.lit(overall["rate"] if overall else None).cast("double")))
     return stored(stages.discretize(rows, s, m.indexer)[0], "enriched-rows")
 
 
@@ -119,13 +122,14 @@ def enriched_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         "parties": [*s.features, *companions],
         "all": [*[({"Age": "age_filled"} | rates).get(c, c) for c in s.features], *companions],
     }
-    linked, medians = linked_passengers(m.merged, s), stored(level_medians(m.clean, known_age(), AGE_LEVELS), "age-medians")
-    parts = []
+    training, parts = _training_rows(m), []
     for fold in range(s.folds):
-        rows = _enriched_rows(m, fold, linked, medians)
+        rows = _enriched_rows(m, training, fold)
         for name, features in sets.items():
             points = PipelineModel(stages=[numeric_fill(features, s.fill), vector_assembler(features)]).transform(rows).select("label", "features", "fold")
-            tree = fit_tree(points.where(F.col("fold") != fold), best["impurity"], best["max_bins"], best["max_depth"], s.seed)
+            seen = points.where(F.col("fold") != fold).persist(StorageLevel.MEMORY_AND_DISK)
+            tree = fit_tree(seen, best["impurity"], best["max_bins"], best["max_depth"], s.seed)
+            seen.unpersist()
             parts.append(tree.transform(points.where(F.col("fold") == fold)).select(
                 F.lit(name).alias("feature_set"), "fold", "label", "prediction", vector_to_array("rawPrediction")[1].alias("survivors")))
     predicted = stored(reduce(DataFrame.union, parts), "unseen-predictions")

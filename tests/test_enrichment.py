@@ -39,6 +39,20 @@ def plain_parties(rows):
     return Counter((i, p, len(ids), len((ids & known) - {i}), len((ids & survived) - {i})) for p, ids in party.items() for i in ids)
 
 
+def test_companions_of_all_folds_are_found_at_once(spark):
+    # Invented passengers: parties of up to three by ticket, some without an outcome.
+    rows = [(i, f"T{i // 3}", None if i % 5 == 0 else i % 2, "No Family", 1.0) for i in range(60)]
+    merged = spark.createDataFrame(rows, "PassengerId bigint, Ticket string, Survived int, Name string, Fare double")
+    s = Manifests(spark, "").spec
+    own = enrichment.keyed_fold(s.id_col, s.folds, s.seed)
+    found = {r.PassengerId: r for r in enrichment.companion_rates(merged, s).collect()}
+    for fold in range(2):
+        hidden = merged.withColumn("Survived", F.when(own != fold, F.col("Survived")))
+        for r in enrichment.find_parties(hidden, s).collect():
+            rate = r.others_survived / r.others_known if r.others_known else None
+            assert (found[r.PassengerId].party_size, found[r.PassengerId][f"others_rate_{fold}"]) == (r.party_size, rate)
+
+
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_travel_parties(spark, data_root, which):
     folder = f"{data_root}/{which}"
