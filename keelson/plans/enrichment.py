@@ -7,7 +7,9 @@ per data folder; :func:`saved_table` finds the newest one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import keyed_fold
@@ -41,31 +43,53 @@ def saved_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # --- travel parties ---------------------------------------------------------
 
-def _party_links(merged: DataFrame, id_col: str) -> DataFrame:
-    """Links from every passenger to the first with the same ticket, and with the same surname and fare."""
+def _shared_groups(merged: DataFrame, id_col: str) -> DataFrame:
+    """``id`` and ``first``: every passenger who shares a ticket, or surname and fare, and the first who has the same."""
     surname = F.when(F.instr("Name", ",") > 1, F.substring_index("Name", ",", 1))
     fare = F.when((F.col("Fare") > 0) & ~F.isnan("Fare"), F.col("Fare"))
+    # Only the ticket has no fare, so a family never meets a ticket.
     shared = F.array(
-        F.when(F.col("Ticket").isNotNull(), F.struct(F.lit("ticket").alias("kind"), F.col("Ticket").alias("text"), F.lit(0.0).alias("fare"))),
-        F.when(surname.isNotNull() & fare.isNotNull(), F.struct(F.lit("family").alias("kind"), surname.alias("text"), fare.alias("fare"))))
-    rows = merged.select(id_col, F.explode(shared).alias("shared")).where("shared is not null").select(id_col, "shared.*")
+        F.when(F.col("Ticket").isNotNull(), F.struct(F.col("Ticket").alias("text"), F.lit(0.0).alias("fare"))),
+        F.when(surname.isNotNull() & fare.isNotNull(), F.struct(surname.alias("text"), fare.alias("fare"))))
+    rows = merged.select(F.col(id_col).alias("id"), F.explode(shared).alias("shared")).where("shared is not null").select("id", "shared.*")
     # Written before it is joined, so that Spark can split a ticket that very many passengers share.
-    first = stored(rows.groupBy("kind", "text", "fare").agg(F.min(id_col).alias("first")), "party-links")
-    return rows.join(first, ["kind", "text", "fare"]).select(F.col(id_col).alias("a"), F.col("first").alias("b"))
+    first = stored(rows.groupBy("text", "fare").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                   .where("first < last").drop("last"), "party-groups")
+    return stored(rows.join(first, ["text", "fare"]).select("id", "first"), "party-groups")
 
 
 def linked_passengers(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
-    """``node`` and ``root``: every linked passenger and the lowest passenger number of their party."""
-    return connected(_party_links(merged, spec.id_col), "parties")
+    """``node`` and ``root``: every linked passenger and the lowest passenger number of their party.
+
+    A group is known by its first passenger.  Only passengers in several groups
+    connect these, so the graph that is searched has no others.
+    """
+    groups = _shared_groups(merged, spec.id_col)
+    people = stored(groups.groupBy("id").agg(F.min("first").alias("low"), F.max("first").alias("high")), "party-groups")
+    links = groups.join(people.where("low < high"), "id").where("first > low").select(F.col("first").alias("a"), F.col("low").alias("b"))
+    roots = stored(connected(links, "parties"), "party-roots")
+    return people.join(roots, F.col("low") == F.col("node"), "left").select(F.col("id").alias("node"), F.coalesce("root", "low").alias("root"))
 
 
 def party_members(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
-    """One row per passenger with their ``party_id``, and 0 or 1 for whether their fate is ``known`` and they ``survived``."""
+    """One row per passenger with 0 or 1 for whether their fate is ``known`` and they ``survived``.
+
+    ``party_id`` is null for those who travel alone.
+    """
     i, label = spec.id_col, F.col(spec.label)
     people = merged.groupBy(i).agg(F.max(label.isNotNull().cast("int")).alias("known"),
                                    F.coalesce(F.max((label == 1).cast("int")), F.lit(0)).alias("survived"))
     return stored(people.join(linked_passengers(merged, spec), F.col(i) == F.col("node"), "left").select(
-        i, F.coalesce("root", i).alias("party_id"), "known", "survived"), "party-members")
+        i, F.col("root").alias("party_id"), "known", "survived"), "party-members")
+
+
+def with_party_sums(members: DataFrame, id_col: str, sums: Mapping[str, Column]) -> DataFrame:
+    """``members`` with each of ``sums`` added up over their party; only those in company are joined to one."""
+    company = members.where("party_id IS NOT NULL")
+    parties = stored(company.groupBy("party_id").agg(*[F.sum(c).alias(name) for name, c in sums.items()]), "parties")
+    alone = members.where("party_id IS NULL").withColumn("party_id", F.col(id_col)).withColumns(
+        {name: c.cast("bigint") for name, c in sums.items()})
+    return company.join(parties, "party_id").unionByName(alone)
 
 
 def find_parties(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
@@ -75,9 +99,8 @@ def find_parties(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
     everyone whom links connect.  It is named after its lowest passenger number.
     """
     members = party_members(merged, spec)
-    parties = stored(members.groupBy("party_id").agg(
-        F.count(F.lit(1)).alias("party_size"), F.sum("known").alias("all_known"), F.sum("survived").alias("all_survived")), "parties")
-    return members.join(parties, "party_id").select(
+    sums = {"party_size": F.lit(1), "all_known": F.col("known"), "all_survived": F.col("survived")}
+    return with_party_sums(members, spec.id_col, sums).select(
         spec.id_col, "party_id", "party_size", (F.col("all_known") - F.col("known")).alias("others_known"),
         (F.col("all_survived") - F.col("survived")).alias("others_survived"))
 
@@ -93,9 +116,8 @@ def companion_rates(merged: DataFrame, spec: PipelineSpec) -> DataFrame:
     def seen(c: str, k: int):
         return F.when(F.col("fold") != k, F.col(c)).otherwise(0)
 
-    parties = stored(members.groupBy("party_id").agg(F.count(F.lit(1)).alias("party_size"), *[
-        F.sum(seen(c, k)).alias(f"{c}_{k}") for c in ("known", "survived") for k in folds]), "parties")
-    return members.join(parties, "party_id").select(spec.id_col, "party_size", *[
+    sums = {"party_size": F.lit(1)} | {f"{c}_{k}": seen(c, k) for c in ("known", "survived") for k in folds}
+    return with_party_sums(members, spec.id_col, sums).select(spec.id_col, "party_size", *[
         F.try_divide(F.col(f"survived_{k}") - seen("survived", k), F.col(f"known_{k}") - seen("known", k)).alias(f"others_rate_{k}")
         for k in folds])
 

@@ -53,6 +53,17 @@ def test_companions_of_all_folds_are_found_at_once(spark):
             assert (found[r.PassengerId].party_size, found[r.PassengerId][f"others_rate_{fold}"]) == (r.party_size, rate)
 
 
+def test_only_passengers_between_groups_are_links(spark, monkeypatch):
+    # Invented families: the first two share ticket, surname and fare; the last passenger has family in both.
+    rows = [(i, f"T{i // 3}", None, f"Family{i // 3}, Mr. A", 5.0 + i // 3) for i in range(6)] + [(9, "T0", 1, "Family1, Mr. B", 6.0), (10, "T9", 1, None, 1.0)]
+    merged = spark.createDataFrame(rows, "PassengerId bigint, Ticket string, Survived int, Name string, Fare double")
+    links, connected = [], enrichment.connected
+    monkeypatch.setattr(enrichment, "connected", lambda df, purpose: links.extend(df.collect()) or connected(df, purpose))
+    found = {r.PassengerId: tuple(r)[1:] for r in enrichment.find_parties(merged, Manifests(spark, "").spec).collect()}
+    assert [tuple(r) for r in links] == [(3, 0)]
+    assert found == {i: (0, 7, 1, 1) for i in range(6)} | {9: (0, 7, 0, 0), 10: (10, 1, 0, 0)}
+
+
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_travel_parties(spark, data_root, which):
     folder = f"{data_root}/{which}"
