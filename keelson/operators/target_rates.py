@@ -24,10 +24,11 @@ def value_rates(df: DataFrame, cols: Sequence[str], label: str, fold: Column, fo
     Null is a value.  The rows without a feature hold that overall share, for
     values not seen yet.
     """
-    values = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cols]))
-    known = F.col("_label").isNotNull()
-    counts = df.select(F.col(label).alias("_label"), fold.alias("fold"), values).groupBy("feature", "value", "fold").agg(
-        F.count_if(known).alias("n"), F.count_if(F.col("_label") == 1).alias("s"))
+    # Rows that agree in all columns are counted first, so that few of them are unpivoted.
+    alike = df.select(F.col(label).alias("_label"), fold.alias("fold"), *[F.col(c).cast("string").alias(f"_{i}") for i, c in enumerate(cols)]).groupBy(
+        "fold", *[f"_{i}" for i in range(len(cols))]).agg(F.count("_label").alias("n"), F.count_if(F.col("_label") == 1).alias("s"))
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_{i}").alias("value")) for i, c in enumerate(cols)]))
+    counts = alike.select("fold", "n", "s", values).groupBy("feature", "value", "fold").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     held = counts.select("*", F.explode(F.sequence(F.lit(ALL), F.lit(folds - 1))).alias("held"))
     counted = F.col("fold") != F.col("held")
     seen = held.groupBy("feature", "value", "held").agg(

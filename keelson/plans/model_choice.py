@@ -8,10 +8,12 @@ versions in places of their own.
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from keelson.operators.evaluation import auc, error_rate
 from keelson.operators.frames import labelled
 from keelson.operators.imputation import level_medians
 from keelson.operators.target_rates import ALL, encode_rates, value_rates
-from keelson.operators.trees import fit_tree, tree_classifier
+from keelson.operators.trees import search_tables, tree_classifier
 from keelson.plans import stages
 from keelson.plans.enrichment import AGE_LEVELS, companion_rates, fill_ages, known_age
 from keelson.plans.manifests import CSV_LINES, Manifests, tuned_model
@@ -85,6 +87,11 @@ def model_family_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, n_rows bigint, error_rate double, auc double, chosen boolean")
 
 
+def _error_share():
+    """Share of the rows, each standing for ``n``, whose prediction is wrong."""
+    return F.sum(F.when(F.col("prediction") != F.col("label"), F.col("n")).otherwise(0.0)) / F.sum("n")
+
+
 def _training_rows(m: Manifests) -> DataFrame:
     """Labelled clean rows with filled ages and, for every fold, their companions' fates without that fold's outcomes."""
     s = m.spec
@@ -94,15 +101,15 @@ def _training_rows(m: Manifests) -> DataFrame:
     return stored(fill_ages(rows, medians).join(companion_rates(m.merged, s), s.id_col), "training-rows")
 
 
-def _enriched_rows(m: Manifests, training: DataFrame, fold: int) -> DataFrame:
-    """Training rows with plain and enriched features, made as if ``fold`` had no labels; ``label`` holds them."""
+def _enriched_rows(m: Manifests, training: DataFrame, fold: int, features: list[str]) -> DataFrame:
+    """Training rows with plain and enriched ``features``, made as if ``fold`` had no labels; ``label`` holds them."""
     s = m.spec
     hidden = training.withColumn(s.label, F.when(F.col("fold") != fold, F.col(s.label)))
     rates = stored(value_rates(hidden, s.categories, s.label, F.col("fold"), s.folds), "held-out-rates")
     overall = rates.where((F.col("held") == ALL) & F.col("feature").isNull()).first()
     rows = encode_rates(hidden, rates, s.categories, F.when(F.col("fold") == fold, ALL).otherwise(F.col("fold"))).withColumn(
         "others_rate", F.coalesce(f"others_rate_{fold}", F.lit(overall["rate"] if overall else None).cast("double")))
-    return stored(stages.discretize(rows, s, m.indexer)[0], "enriched-rows")
+    return stored(stages.discretize(rows, s, m.indexer)[0].select("label", "fold", *features), "enriched-rows")
 
 
 def enriched_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +129,29 @@ def enriched_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         "parties": [*s.features, *companions],
         "all": [*[({"Age": "age_filled"} | rates).get(c, c) for c in s.features], *companions],
     }
+    every = list(dict.fromkeys(c for features in sets.values() for c in features))
     training, parts = _training_rows(m), []
     for fold in range(s.folds):
-        rows = _enriched_rows(m, training, fold)
-        for name, features in sets.items():
-            points = PipelineModel(stages=[numeric_fill(features, s.fill), vector_assembler(features)]).transform(rows).select("label", "features", "fold")
-            seen = points.where(F.col("fold") != fold).persist(StorageLevel.MEMORY_AND_DISK)
-            tree = fit_tree(seen, best["impurity"], best["max_bins"], best["max_depth"], s.seed)
-            seen.unpersist()
-            parts.append(tree.transform(points.where(F.col("fold") == fold)).select(
-                F.lit(name).alias("feature_set"), "fold", "label", "prediction", vector_to_array("rawPrediction")[1].alias("survivors")))
-    predicted = stored(reduce(DataFrame.union, parts), "unseen-predictions")
-    areas = auc(predicted, "label", "survivors", ["feature_set", "fold"]).groupBy("feature_set").agg(
+        points = PipelineModel(stages=[numeric_fill(every, s.fill), vector_assembler(every)]).transform(
+            _enriched_rows(m, training, fold, every)).select("label", "features", "fold")
+        # Rows are binned and counted once for all sets of features.
+        rows = search_tables(points, "fold", [best["max_bins"]], s.seed)[best["max_bins"]].persist()
+
+        def predicted_fold(name: str) -> DataFrame:
+            kept = VectorSlicer(inputCol="features", outputCol="kept", indices=[every.index(c) for c in sets[name]])
+            part = kept.transform(rows).select("label", "fold", "n", F.col("kept").alias("features", metadata={}))
+            tree = tree_classifier(best["impurity"], best["max_bins"], best["max_depth"], s.seed).setWeightCol("n").fit(
+                part.where(F.col("fold") != fold))
+            return tree.transform(part.where(F.col("fold") == fold)).select(
+                F.lit(name).alias("feature_set"), "fold", "label", "n", "prediction", vector_to_array("rawPrediction")[1].alias("survivors"))
+
+        with ThreadPool(max(1, s.parallelism)) as pool:
+            parts.append(stored(reduce(DataFrame.union, pool.map(predicted_fold, sets)), "unseen-predictions"))
+        rows.unpersist()
+    predicted = reduce(DataFrame.union, parts)
+    areas = auc(predicted, "label", "survivors", ["feature_set", "fold"], "n").groupBy("feature_set").agg(
         F.when(F.count("auc") == s.folds, F.avg("auc")).alias("mean_auc"))
-    errors = predicted.groupBy("feature_set").agg(F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("error_rate"))
+    errors = predicted.groupBy("feature_set").agg(_error_share().alias("error_rate"))
     return areas.join(errors, "feature_set")
 
 

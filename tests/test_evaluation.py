@@ -49,3 +49,10 @@ def test_auc_brute_force(spark):
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     got = auc(spark.createDataFrame(rows, "y int, s double").repartition(5), "y", "s").first().auc
     assert abs(got - want) < 1e-12
+
+
+def test_weighted_rows_count_like_equal_ones(spark):
+    rows = [(1.0, 0.9, 3), (0.0, 0.9, 2), (1.0, 0.2, 1), (0.0, 0.1, 4)]
+    counted = spark.createDataFrame(rows, "label double, score double, n int")
+    alone = spark.createDataFrame([r[:2] for r in rows for _ in range(r[2])], "label double, score double")
+    assert tuple(auc(counted, "label", "score", weight="n").first()) == tuple(auc(alone, "label", "score").first())
