@@ -24,10 +24,11 @@ from keelson.operators.evaluation import auc, error_rate
 from keelson.operators.frames import labelled
 from keelson.operators.imputation import level_medians
 from keelson.operators.target_rates import ALL, encode_rates, value_rates
-from keelson.operators.trees import search_tables, tree_classifier
+from keelson.operators.trees import DIRECT_ROWS, bin_stages, binned_points, sampled_cuts, search_tables, spread, tree_classifier
 from keelson.plans import stages
 from keelson.plans.enrichment import AGE_LEVELS, companion_rates, fill_ages, known_age
 from keelson.plans.manifests import CSV_LINES, Manifests, tuned_model
+from keelson.plans.spec import PipelineSpec
 from keelson.sources import csv_lines
 from keelson.sources.models import save_model
 from keelson.sources.tables import stored
@@ -44,18 +45,50 @@ def _families(m: Manifests) -> dict:
     }
 
 
-def _unseen_predictions(points: DataFrame, families: dict, folds: int) -> DataFrame:
-    """Every training row, predicted once per family by a model fitted on the other folds."""
+def _family_tables(points: DataFrame, families: dict, features: PipelineModel, s: PipelineSpec) -> tuple[dict, dict]:
+    """Per family, the rows it is fitted on, with their weight ``n``, and the pipeline that makes such rows.
+
+    Many rows are counted by their bins first, so that forests and boosted trees
+    don't pass over all of them again for every level of every tree.
+    """
+    if points.count() <= DIRECT_ROWS:
+        return dict.fromkeys(families, points.withColumn("n", F.lit(1.0))), dict.fromkeys(families, features.stages)
+    bins = {family: classifier.getMaxBins() for family, classifier in families.items()}
+    cuts = sampled_cuts(points, list(bins.values()), s.seed)
+    counted = binned_points(points, "fold", list(bins.values()), s.seed, cuts)
+    filled = [f"{c}__num" for c in s.features]
+    return ({family: counted[b].withColumnRenamed("features", "bins") for family, b in bins.items()},
+            {family: [*features.stages, *bin_stages(filled, cuts[b], "bins")] for family, b in bins.items()})
+
+
+def _fit_family(classifier, rows: DataFrame):
+    """Fit on weighted rows; a forest draws rows at random for each tree, so none of them may weigh much."""
+    if "bins" in rows.columns:
+        classifier = classifier.copy().setFeaturesCol("bins")
+        rows = spread(rows) if isinstance(classifier, RandomForestClassifier) else rows
+    return classifier.setWeightCol("n").fit(rows)
+
+
+def _unseen_predictions(tables: dict, families: dict, s: PipelineSpec) -> DataFrame:
+    """Every training row, predicted once per family by a model fitted on the other folds; ``n`` equal rows are one."""
+    def predicted(task):
+        family, fold = task
+        rows = tables[family]
+        model = _fit_family(families[family], rows.where(F.col("fold") != fold))
+        return model.transform(rows.where(F.col("fold") == fold)).select(
+            F.lit(family).alias("family"), "fold", "label", "n", "prediction", vector_to_array("probability")[1].alias("survival"))
+
     parts = []
-    for family, classifier in families.items():
-        for fold in range(folds):
-            model = classifier.fit(points.where(F.col("fold") != fold))
-            parts.append(model.transform(points.where(F.col("fold") == fold)).select(
-                F.lit(family).alias("family"), "fold", "label", "prediction", vector_to_array("probability")[1].alias("survival")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return stored(out, "unseen-predictions")
+    for family in families:
+        # A forest keeps every cached row's draws for all its trees, so its folds take turns.
+        with ThreadPool(1 if family == "forest" else max(1, s.parallelism)) as pool:
+            parts += pool.map(predicted, [(family, fold) for fold in range(s.folds)])
+    return stored(reduce(DataFrame.union, parts), "unseen-predictions")
+
+
+def _error_share():
+    """Share of the rows, each standing for ``n``, whose prediction is wrong."""
+    return F.sum(F.when(F.col("prediction") != F.col("label"), F.col("n")).otherwise(0.0)) / F.sum("n")
 
 
 def model_family_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +102,16 @@ def model_family_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     features = stages.feature_pipeline(m.indexer, s)
     points = stages.training_points(m.clean, features, s).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        predicted = _unseen_predictions(points, families, s.folds)
-        errors = predicted.groupBy("family").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(
-            (F.col("prediction") != F.col("label")).cast("double")).alias("error_rate"))
-        areas = auc(predicted, "label", "survival", ["family", "fold"]).groupBy("family").agg(
+        tables, before = _family_tables(points, families, features, s)
+        predicted = _unseen_predictions(tables, families, s)
+        errors = predicted.groupBy("family").agg(F.sum("n").cast("bigint").alias("n_rows"), _error_share().alias("error_rate"))
+        areas = auc(predicted, "label", "survival", ["family", "fold"], "n").groupBy("family").agg(
             F.when(F.count("auc") == s.folds, F.avg("auc")).alias("auc"))
         found = {r["family"]: r for r in errors.join(areas, "family").collect()}
         best = min(families, key=lambda f: found[f]["error_rate"])
-        model = PipelineModel(stages=[*features.stages, families[best].fit(points)])
+        model = PipelineModel(stages=[*before[best], _fit_family(families[best], tables[best])])
+        for table in tables.values():
+            table.unpersist()
     finally:
         points.unpersist()
     version = new_version(spark, shared_dir(spark, "chosen_model", path_key(spark, data_dir)))
@@ -87,11 +122,6 @@ def model_family_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, n_rows bigint, error_rate double, auc double, chosen boolean")
 
 
-def _error_share():
-    """Share of the rows, each standing for ``n``, whose prediction is wrong."""
-    return F.sum(F.when(F.col("prediction") != F.col("label"), F.col("n")).otherwise(0.0)) / F.sum("n")
-
-
 def _training_rows(m: Manifests) -> DataFrame:
     """Labelled clean rows with filled ages and, for every fold, their companions' fates without that fold's outcomes."""
     s = m.spec

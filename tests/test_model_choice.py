@@ -3,11 +3,16 @@
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from keelson.plans import catalog, model_choice
+from keelson.operators.frames import labelled
+from keelson.operators.trees import spread
+from keelson.plans import catalog, model_choice, stages
 from keelson.plans.manifests import Manifests, tuned_model
-from keelson.sources.models import load_model
+from keelson.sources.models import load_model, save_model
 from keelson.workspace import latest_version, path_key, shared_dir
 
 
@@ -54,3 +59,26 @@ def test_better_model_is_released_and_the_tuned_one_stays(spark, folder):
     assert tuned_model(m).folder == before
     version = latest_version(spark, shared_dir(spark, "released_model", path_key(spark, folder)))
     assert load_model(f"{version}/model").transform(m.clean).where("prediction IS NULL").count() == 0
+
+
+def test_families_fitted_on_counted_bins_score_plain_rows(spark, folder, monkeypatch, tmp_path):
+    monkeypatch.setattr(model_choice, "DIRECT_ROWS", 0)
+    m = Manifests(spark, folder)
+    features = stages.feature_pipeline(m.indexer, m.spec)
+    points = stages.training_points(m.clean, features, m.spec).cache()
+    families = {"forest": RandomForestClassifier(numTrees=3, maxBins=8, seed=1), "boosted": GBTClassifier(maxIter=2, maxBins=8, seed=1)}
+    tables, before = model_choice._family_tables(points, families, features, m.spec)
+    for family, classifier in families.items():
+        rows = tables[family]
+        assert rows.count() < points.count() == rows.agg(F.sum("n")).first()[0]
+        model = model_choice._fit_family(classifier, rows)
+        save_model(PipelineModel(stages=[*before[family], model]), str(tmp_path / family))
+        plain = load_model(str(tmp_path / family)).transform(labelled(m.clean, m.spec.label))
+        survival = F.round(vector_to_array("probability")[1], 9).alias("survival")
+        wanted = {r[0]: r[1] for r in model.transform(rows).groupBy(survival).agg(F.sum("n")).collect()}
+        assert {r[0]: r[1] for r in plain.groupBy(survival).count().collect()} == wanted
+
+
+def test_heavy_rows_are_spread(spark):
+    rows = spread(spark.createDataFrame([(1, 90.0), (2, 10.0)], "x int, n double"), 10).groupBy("x", "n").count()
+    assert sorted(map(tuple, rows.collect())) == [(1, 10.0, 9), (2, 10.0, 1)]
