@@ -1,5 +1,7 @@
 """Tree fitting, the nested-depth grid search, rules and saved models."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -8,7 +10,20 @@ from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import functions as F
 
 from keelson.operators import tree_nodes
-from keelson.operators.trees import binned_points, cross_validate, fit_tree, fold_aucs, grid_search, search_tables, split_points, tree_classifier
+from keelson.operators.tree_growth import GrowingTree, grow_trees, unseen_leaf_counts
+from keelson.operators.trees import (
+    all_cuts,
+    binned_points,
+    cross_validate,
+    fine_cells,
+    fit_tree,
+    fold_aucs,
+    grid_search,
+    sampled_cuts,
+    search_tables,
+    split_points,
+    tree_classifier,
+)
 from keelson.plans import stages
 from keelson.plans.manifests import Manifests
 from keelson.plans.spec import PASSENGERS, GridPoint
@@ -126,3 +141,46 @@ def test_counted_points_stand_for_all_their_rows(points):
     counted = binned_points(points, "fold", [8])[8]
     assert search_tables(counted, "fold", [8], direct_rows=0)[8] is counted
     assert sum(fold_aucs(counted, [GridPoint(1, "gini", 8, 2)], "fold", 4)[1]) == points.count()
+
+
+@pytest.mark.parametrize("impurity,bins,depth", [("gini", 8, 5), ("entropy", 4, 3), ("entropy", 32, 5)])
+def test_trees_grown_together_are_those_fitted_one_by_one(points, impurity, bins, depth):
+    cuts = sampled_cuts(points, [4, 8, 32])
+    every = all_cuts(cuts)
+    names = [f"cell_{i}" for i in range(len(every))]
+    cells = fine_cells(points, every, ["fold", "label"]).cache()
+    splits = [np.searchsorted(cut, own) for cut, own in zip(every, cuts[bins])]
+    grown = grow_trees(cells, "fold", names, [len(c) + 1 for c in every], [GrowingTree(k, impurity, splits, depth) for k in range(4)])
+    counted = binned_points(points, "fold", [bins], cuts={bins: cuts[bins]})[bins]
+    for k, tree in enumerate(grown):
+        alone = tree_nodes.from_model(tree_classifier(impurity, bins, depth).setWeightCol("n").fit(counted.where(F.col("fold") != k)))
+        assert tree_nodes.leaf_paths(tree) == tree_nodes.leaf_paths(alone)
+        assert [leaf.counts for leaf in tree.leaves()] == [leaf.counts for leaf in alone.leaves()]
+
+
+def test_large_searches_read_the_rows_once_per_level_for_all_trees(spark, points):
+    grid = [GridPoint(i, impurity, bins, 3) for i, (impurity, bins) in enumerate(product(["gini", "entropy"], [4, 6, 8, 10, 16, 32]))]
+    spark.sparkContext.setJobGroup("search", "trees grown together")
+    try:
+        aucs, rows = fold_aucs(points, grid, "fold", 4, direct_rows=0)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("search")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # 48 trees fitted one by one take several jobs each.
+    assert len(jobs) < 48 and sum(rows) == points.count()
+    counted = binned_points(points, "fold", sorted({g.max_bins for g in grid}))
+    for bins in (8, 32):
+        same = [i for i, g in enumerate(grid) if g.max_bins == bins]
+        alone = fold_aucs(counted[bins], [grid[i] for i in same], "fold", 4)[0]
+        assert np.allclose([aucs[i] for i in same], alone, atol=1e-9, rtol=0)
+
+
+def test_unseen_rows_are_counted_in_the_leaves_they_reach(points):
+    roots = [(k, tree_nodes.from_model(fit_tree(points.where(F.col("fold") != k), "gini", 16, 4))) for k in (0, 3)]
+    rows = points.select("fold", "label", F.lit(2.0).alias("n"), vector_to_array("features").alias("values"))
+    found = {(r.tree, r.leaf): (r.pos, r.neg) for r in unseen_leaf_counts(rows, "fold", roots).collect()}
+    for tree, (k, root) in enumerate(roots):
+        leaf = tree_nodes.leaf_index_expr(root, F.col("values")).alias("leaf")
+        wanted = rows.where(F.col("fold") == k).groupBy(leaf).agg(
+            F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).collect()
+        assert {leaf: c for (t, leaf), c in found.items() if t == tree} == {r.leaf: (2 * r.pos, 2 * r.neg) for r in wanted}
