@@ -167,3 +167,10 @@ def test_feature_importances(spark, data):
     assert all(r.importance >= 0 for r in rows)
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
     assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)
+
+
+def test_holdout_tree_is_fitted_on_rows_prepared_once(spark, data, monkeypatch):
+    kept, fit = [], catalog.fit_tree
+    monkeypatch.setattr(catalog, "fit_tree", lambda points, *settings: kept.append(points) or kept.append(points.is_cached) or fit(points, *settings))
+    row = catalog.holdout_error(spark, data[0]).first()
+    assert kept[1] and not kept[0].is_cached and row.n_test > 0
