match_boarding_names: file each name under eight entries

Symptom: Matching 320,000 names from 16 MB of input wrote 732 MB of shuffle data.
Evidence: A name had one entry per character, so 16.8 million entries (378 MB) were shuffled to find 327,653 pairs.
Fix: A name is filed without every third place, and without each of five groups of characters: eight entries at any length. The pairs found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 644 s, shuffle 9.89 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.15 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 235 -> 237 MB; at 6 GB of input CPU 4001 -> 2790 s, shuffle 60.56 -> 27.79 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 6.94 GB, longest task 84 -> 50 s, peak JVM execution memory of a task 640 -> 336 MB; with hot keys, at 1 GB of input CPU 769 -> 709 s, shuffle 9.89 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.15 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 237 MB.

@@ -1,14 +1,16 @@
 """Finding names that differ by one character.
 
-Two names are at most one inserted, missing or replaced character apart only if
-they become equal once each loses at most one character.  So every name is filed
-under itself and under itself without each of its characters, and only names that
-share an entry are compared.  Distinct names are compared once, however many rows
-carry them.
-
-A name has as many entries as characters, which Spark's size estimates don't
-foresee.  So the joins ask for a merge join; otherwise Spark may take the entries
-of all names for a small table and collect them on the driver to broadcast them.
+Two names with one character replaced are equal once both lose every third
+character from the right start.  Two names with one character inserted or missing
+are equal once both lose that character wherever it stands, with the others of its
+group; all characters are dealt over five groups.  So every name is filed under
+three entries for the places and five for the groups, however long it is, and only
+names that share an entry are compared.  Distinct names are compared once, however
+many rows carry them.
+
+Spark's size estimates don't foresee that a name has several entries.  So the joins
+ask for a merge join; otherwise Spark may take the entries of all names for a small
+table and collect them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -19,18 +21,29 @@ from pyspark.sql import functions as F
 from keelson.sources.tables import stored
 
 
-def _entries(name: Column) -> Column:
-    """Hashes of ``name`` and of ``name`` without each character in turn."""
-    places = F.sequence(F.lit(0), F.char_length(name))
-    return F.array_distinct(F.transform(places, lambda i: F.xxhash64(F.when(i == 0, name).otherwise(
-        F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))))))
+_PLACES = 3
+_GROUPS = 5
+
+
+def _entries(characters: Column) -> Column:
+    """Hashes of a name's ``characters`` without every third place, and without each group of characters."""
+    def other_places(part: int) -> Column:
+        return F.filter(characters, lambda _, place: place % _PLACES != part)
+
+    def other_groups(part: int) -> Column:
+        return F.filter(characters, lambda c: F.pmod(F.hash(c), F.lit(_GROUPS)) != part)
+
+    return F.array(*[F.xxhash64(F.lit(part), F.size(characters), other_places(part)) for part in range(_PLACES)],
+                   *[F.xxhash64(F.lit(_PLACES + part), other_groups(part)) for part in range(_GROUPS)])
 
 
 def similar_names(asked: DataFrame, known: DataFrame, name: str) -> DataFrame:
     """Pairs of distinct names ``asked`` and ``known`` that are equal or one character apart."""
     def filed(df: DataFrame, out: str) -> DataFrame:
-        return df.where(F.col(name).isNotNull()).select(F.col(name).alias(out)).distinct().select(
-            out, F.explode(_entries(F.col(out))).alias("entry"))
+        names = df.where(F.col(name).isNotNull()).select(F.col(name).alias(out)).distinct()
+        # Splitting an empty name gives one empty text.
+        split = names.withColumn("characters", F.array_remove(F.split(out, ""), ""))
+        return split.select(out, F.explode(_entries(F.col("characters"))).alias("entry"))
 
     pairs = filed(asked, "asked").join(filed(known, "known").hint("merge"), "entry").select("asked", "known").distinct()
     return pairs.where(F.levenshtein("asked", "known", 1) >= 0)

@@ -1,5 +1,10 @@
-"""Similar names are joined without collecting one side on the driver."""
+"""Similar names are found by few entries, and joined without collecting one side on the driver."""
 
+import random
+
+from pyspark.sql import functions as F
+
+from keelson.operators import name_matching
 from keelson.operators.name_matching import match_records, similar_names
 
 
@@ -18,3 +23,33 @@ def test_entries_of_names_are_not_broadcast(spark):
     assert "Broadcast" not in _plan(matched)
     assert {(r["name"], r["n_candidates"], r["matched_id"]) for r in matched.collect()} == {
         ("Doe, Mr. Jon", 1, 13), ("Doe, Mr. John", 1, 13), ("Roe, Ms. Ann", 1, 12)}
+
+
+def _one_apart(a, b):
+    """Whether two texts are equal or differ by one inserted, missing or replaced character."""
+    if len(a) > len(b):
+        a, b = b, a
+    same = next((i for i, c in enumerate(a) if c != b[i]), len(a))
+    return len(b) - len(a) < 2 and (a[same:] == b[same + 1:] or a[same + 1:] == b[same + 1:])
+
+
+def test_similar_names_match_brute_force(spark):
+    rng = random.Random(5)
+    # Names made up for the test: short ones of few characters, and long ones with up to two changes.
+    names = {"", " ", "a", "é", "😀", "😀a", "a😀", "\n"} | {"".join(rng.choices("aAbé😀 ", k=rng.randint(1, 5))) for _ in range(150)}
+    for _ in range(100):
+        text = list("Roe-Doe, Mrs. Ann (Müller) 12")
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randint(0, 1)] = rng.choices("aeR, 7é", k=rng.randint(0, 1))
+        names.add("".join(text))
+    known = sorted(names)[::2]
+    tables = [spark.createDataFrame([(n,) for n in (*some, *some[:9], None)], "name string") for some in (sorted(names), known)]
+    got = [tuple(r) for r in similar_names(*tables, "name").collect()]
+    assert sorted(got) == sorted((a, b) for a in names for b in known if _one_apart(a, b))
+
+
+def test_long_names_have_no_more_entries_than_short_ones(spark):
+    names = spark.createDataFrame([("Ann",), ("Ann " * 50,)], "name string")
+    entries = name_matching._entries(F.split("name", ""))
+    assert [r[0] for r in names.select(F.size(entries)).collect()] == [8, 8]
