match_boarding_names: look up only the tickets that records have

Symptom: With eight entries a name, matching names from 16 MB of input still wrote 497 MB of shuffle data, and join rows grew 16 times for 10 times the input.
Evidence: The job computed its two inputs five times, reading 33 MB of shuffle data each time. Every similar name was joined with all tickets held under it, twice, at 1,277,246 rows each.
Fix: Each input is read once and stored. Similar names are joined with the tickets of the records, and only those are looked up among the passengers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 644 s, shuffle 9.89 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.15 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 235 -> 237 MB; at 6 GB of input CPU 4001 -> 2790 s, shuffle 60.56 -> 27.79 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 6.94 GB, longest task 84 -> 50 s, peak JVM execution memory of a task 640 -> 336 MB; with hot keys, at 1 GB of input CPU 769 -> 709 s, shuffle 9.89 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.15 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 237 MB.

@@ -54,15 +54,20 @@ def match_records(records: DataFrame, passengers: DataFrame, key: str, name: str
 
     ``passengers`` has one row per ``key``.  ``matched_id`` is null if no candidate
     has the record's ticket, or several have it; two null tickets are the same.
+    Both tables are read once; what is needed of them again is stored.
     """
-    names = stored(similar_names(records, passengers, name), "similar-names")
-    held = passengers.groupBy(F.col(name).alias("known"), F.col(ticket).alias("_held")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(key).alias("one"))
-    found = names.join(held.hint("merge"), "known")
-    totals = stored(found.groupBy("asked").agg(F.sum("n").alias("n_candidates")), "candidates")
-    exact = stored(found.groupBy(F.col("asked").alias("_asked"), "_held").agg(F.sum("n").alias("n"), F.min("one").alias("one"))
-                   .where("n = 1").drop("n"), "matches")
-    same = (F.col(name) == F.col("_asked")) & F.col(ticket).eqNullSafe(F.col("_held"))
-    return (records.join(totals.hint("merge"), F.col(name) == F.col("asked"), "left").join(exact.hint("merge"), same, "left")
-            .select(*[records[c] for c in records.columns], F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
-                    F.col("one").alias("matched_id")))
+    records = stored(records, "records")
+    held = stored(passengers.groupBy(F.col(name).alias("known"), F.col(ticket).alias("_held")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(key).alias("one")), "held-tickets")
+    named = held.groupBy("known").agg(F.sum("n").alias("n_named"))
+    near = similar_names(records, held.withColumnRenamed("known", name), name).join(named.hint("merge"), "known")
+    # Only tickets of the records are looked up: a frequent name has many tickets and many similar names.
+    asked = records.select(F.col(name).alias("asked"), F.col(ticket).alias("_asked")).distinct()
+    candidates = asked.join(near.hint("merge"), "asked").withColumnRenamed("known", "_known")
+    holds = (F.col("_known") == F.col("known")) & F.col("_asked").eqNullSafe(F.col("_held"))
+    found = stored(candidates.join(held.hint("merge"), holds, "left").groupBy("asked", "_asked").agg(
+        F.sum("n_named").alias("n_candidates"), F.sum("n").alias("n"), F.min("one").alias("one")), "candidates")
+    same = (F.col(name) == F.col("asked")) & F.col(ticket).eqNullSafe(F.col("_asked"))
+    return records.join(found.hint("merge"), same, "left").select(
+        *[records[c] for c in records.columns], F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
+        F.when(found["n"] == 1, found["one"]).alias("matched_id"))

@@ -53,3 +53,23 @@ def test_long_names_have_no_more_entries_than_short_ones(spark):
     names = spark.createDataFrame([("Ann",), ("Ann " * 50,)], "name string")
     entries = name_matching._entries(F.split("name", ""))
     assert [r[0] for r in names.select(F.size(entries)).collect()] == [8, 8]
+
+
+def test_matches_equal_brute_force_and_read_each_input_once(spark):
+    rng = random.Random(8)
+    # Names and tickets made up for the test.
+    names, tickets = ["Roe, Ann", "Roe, Anne", "Roe, An", "Doe, Jon", "", "x", None], ["T1", "T2", "", None]
+    booked = [(rng.randint(1, 60), rng.choice(names), rng.choice(tickets)) for _ in range(70)]
+    asked = [(i, rng.choice([*names, "Poe, Tim"]), rng.choice([*tickets, "T9"])) for i in (*range(60), 3, 3)]
+    passengers = spark.createDataFrame(booked, "id long, name string, ticket string")
+    records = spark.createDataFrame(asked, "row long, name string, ticket string")
+    matched = match_records(records, passengers, "id", "name", "ticket")
+    want = []
+    for row, name, ticket in asked:
+        near = [(i, t) for i, n, t in booked if None not in (n, name) and _one_apart(n, name)]
+        same = [i for i, t in near if t == ticket]
+        want.append((row, name, ticket, len(near), same[0] if len(same) == 1 else None))
+    assert sorted(map(str, map(tuple, matched.collect()))) == sorted(map(str, want))
+    assert "ExistingRDD" not in _plan(matched)
+    assert match_records(records.limit(0), passengers, "id", "name", "ticket").count() == 0
+    assert {r.n_candidates for r in match_records(records, passengers.limit(0), "id", "name", "ticket").collect()} == {0}
