op6_license_scan: find the paragraphs to compare within each row

Symptom: Scanning 0.51 GB of documents wrote and read 394 MB of shuffle data, 0.77 times the input, to give 256,410 small rows.
Evidence: One stage wrote 304 MB of it: the paragraphs found for a text, with all their words, were sent to the row's own licence words. Counting the looked-up words per paragraph took another shuffle.
Fix: The postings, which grow with the licence templates only, are a map that each row looks its rarest words up in. Only scores are still shuffled, and the scanned rows once for the result.
Effect: at 0.6 GB of input CPU 756 -> 687 s, shuffle 0.04 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 236 -> 34 MB; at 6 GB of input CPU 6691 -> 6439 s, shuffle 3.73 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 6.31 GB, longest task 135 -> 136 s, peak JVM execution memory of a task 415 -> 35 MB; with hot keys, at 0.6 GB of input CPU 401 -> 330 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 138 -> 34 MB.

@@ -142,15 +142,29 @@ def word_weights(df: DataFrame) -> dict[str, float]:
     return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) + 1 for w in _vocabulary()}
 
 
-def _paragraphs(spark: SparkSession) -> DataFrame:
+def _template_paragraphs() -> list[dict]:
     """Paragraphs of the templates: ``paragraph``, ``label``, ``keys`` and the licence ``words`` with their places."""
     known, rows = set(_vocabulary()), []
     for label, text, keys in TEMPLATES:
         for paragraph in text.split("\n\n"):
             words = [{"word": w, "at": i} for i, w in enumerate(_words(paragraph)) if w in known]
             rows.append({"paragraph": len(rows), "label": label, "keys": [_words(k) for k in keys], "words": words})
+    return rows
+
+
+def _paragraphs(spark: SparkSession) -> DataFrame:
+    """One row per paragraph of the templates."""
     kind = "array<struct<paragraph:int,label:string,keys:array<array<string>>,words:array<struct<word:string,at:int>>>>"
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(_template_paragraphs())), kind)))
+
+
+def _postings() -> Column:
+    """Map from every licence word to the paragraphs that have it."""
+    held = {w: [] for w in _vocabulary()}
+    for row in _template_paragraphs():
+        for word in {w["word"] for w in row["words"]}:
+            held[word].append(row["paragraph"])
+    return F.from_json(F.lit(json.dumps(held)), "map<string,array<int>>")
 
 
 def match_templates(df: DataFrame, weights: dict[str, float], rare: int = 32, least: float = 0.6) -> DataFrame:
@@ -164,12 +178,13 @@ def match_templates(df: DataFrame, weights: dict[str, float], rare: int = 32, le
     by_weight = F.split(F.lit(" ".join(sorted(weights, key=lambda w: (-weights[w], w)))), " ")
     held = F.array_intersect(by_weight, F.transform("hits", lambda h: h["word"]))
     asked = df.where(F.size("hits") > 1).select("row", "hits", held.alias("held"))
-    # Both tables grow with the templates only, not with the data.
-    paragraphs = _paragraphs(df.sparkSession)
-    postings = paragraphs.select("paragraph", F.explode(F.array_distinct(F.transform("words", lambda w: w["word"]))).alias("word"))
-    looked_up = asked.select("row", F.explode(F.slice("held", 1, rare)).alias("word")).join(F.broadcast(postings), "word")
-    found = looked_up.groupBy("row", "paragraph").count().where("count > 1").drop("count")
-    pairs = found.join(F.broadcast(paragraphs), "paragraph").join(asked, "row")
+    # The postings and the table of paragraphs grow with the templates only, not with the data.
+    postings = _postings()
+    looked_up = F.flatten(F.transform(F.slice("held", 1, rare), lambda w: postings[w]))
+    found = asked.withColumn("found", F.sort_array(looked_up))
+    twice = F.array_distinct(F.filter("found", lambda p, i: p == F.get("found", i + 1)))
+    pairs = found.select("row", "hits", "held", F.explode(twice).alias("paragraph"))
+    pairs = pairs.join(F.broadcast(_paragraphs(df.sparkSession)), "paragraph")
     shared = F.filter("words", lambda w: F.array_contains("held", w["word"]))
     pairs = pairs.where(F.size(shared) >= F.size("words") * least)
 

@@ -47,5 +47,17 @@ def test_edited_notices_and_clashing_columns(spark):
     assert all((r.row, r.hits, r.word) == (i, "own", "own") for i, r in got.items())
 
 
+def test_licence_words_are_looked_up_without_moving_them(spark, tmp_path):
+    notice = "unencumbered software released into the public domain".split()
+    rows = [(0, None), (1, []), (2, [("software", 0)]), (3, [(w, i) for i, w in enumerate(notice)])]
+    path = str(tmp_path / "hits")
+    spark.createDataFrame(rows, "row long, hits array<struct<word:string,at:int>>").write.parquet(path)
+    found = licences.match_templates(spark.read.parquet(path), dict.fromkeys(licences._vocabulary(), 1.0))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Only scores move: first to the best of each label, then to one list per row.
+    assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" not in plan
+    assert [(r.row, [m.label for m in r.matches]) for r in found.collect()] == [(3, ["unlicense"])]
+
+
 def test_empty_table(documents, spark):
     assert licences.document_licences(spark, documents([])).count() == 0
